@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -63,6 +64,48 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
+def simple_shop(folder: Path, lines: Iterable[tuple], **tables: Sequence[Sequence]) -> str:
+    """An input folder from lines of (order, customer, product name, date, amount), all clean."""
+    lines = list(lines)
+    products = {name: number for number, name in enumerate(sorted({line[2] for line in lines}))}
+    customers = sorted({line[1] for line in lines})
+    derived = {
+        "fact_sales": [
+            (order, customer, products[name], 1, day, 1, amount)
+            for order, customer, name, day, amount in lines
+        ],
+        "dim_customers": [(number, f"C{number}", "Port", "North", None) for number in customers],
+        "dim_products": [(number, name, 1, 1) for name, number in products.items()],
+        "dim_store": [(1, "Port")],
+        "dim_category": [(1, "All")],
+    }
+    return write_tables(folder, {**derived, **tables})
+
+
+def values(df: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, in the frame's order."""
+    return [tuple(row) for row in df.collect()]
+
+
+def csv_rows(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and rows of an export, as a program other than Spark reads them."""
+    header, rows = [], []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            header, *body = csv.reader(text)
+        rows += body
+    return header, rows
+
+
+def lowest_reachable(links: Iterable[tuple]) -> dict:
+    """Each linked node's lowest node among those that chains of links reach."""
+    groups: dict[object, set] = {}
+    for one, two in links:
+        merged = groups.get(one, {one}) | groups.get(two, {two})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 def query(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB over an input folder's tables."""
     connection = duckdb.connect()

@@ -12,7 +12,6 @@ from tillsight.customers.rfm import clean_rfm, rfm_scores
 from tillsight.defaults import LONG_TAIL_COUNT, LONG_TAIL_SUPPORT, MIN_LIFT, MIN_SUPPORT, RUN_DATE
 from tillsight.operators.joins import lookup
 from tillsight.quality.cleaning import clean_lines, clean_summary, valid_lines
-from tillsight.sources.csv_files import export_csv
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
 
@@ -53,12 +52,6 @@ def approx_frequent_itemsets(
     return rules.sampled_itemsets(lines, star.products, min_support, min_count)
 
 
-def export_rules(baskets: Baskets, folder: str, min_support: float, min_lift: float) -> DataFrame:
-    """Write the rules as CSV to `<folder>/basket_rules`, and read them back."""
-    mined = rules.mine_rules(baskets, min_support, min_lift).drop("basket_count")
-    return export_csv(mined, f"{folder}/basket_rules", rules.CSV_HEADERS)
-
-
 def basket_rules(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +61,7 @@ def basket_rules(
 ) -> DataFrame:
     """Mine and export the rules on which products are bought together, with twelve measures."""
     folder = output_folder(spark, output_dir)
-    return export_rules(_baskets(spark, data_dir), folder, min_support, min_lift)
+    return rules.export_rules(_baskets(spark, data_dir), folder, min_support, min_lift)
 
 
 def long_tail_basket_rules(

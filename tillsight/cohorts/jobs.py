@@ -32,6 +32,16 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_counts(_activity(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each cohort's buyers as a percentage of the cohort, for the months that have any."""
+    return retention.cohort_retention(cohort_counts(spark, data_dir))
+
+
+def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the buyer counts out with one row per cohort and one column per month since joining."""
+    return retention.cohort_pivot(cohort_counts(spark, data_dir), "num_customers")
+
+
 def retention_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the cohort retention matrix as CSV, and return it cell by cell."""
     matrix = retention.retention_matrix(_activity(spark, data_dir))

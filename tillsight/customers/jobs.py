@@ -33,6 +33,12 @@ def rfm_metrics(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> D
     return rfm.clean_rfm(Star.from_folder(spark, data_dir), as_of)
 
 
+def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers who have a clean line, with name, city and state."""
+    star = Star.from_folder(spark, data_dir)
+    return clean_summary(star, lambda lines: lines.select("customer_id").distinct(), *CUSTOMER_DETAILS)
+
+
 def store_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Score and segment each store's customers against that store's own, for local campaigns."""
     by = ["store_id"]

@@ -12,6 +12,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    """The names of all statements: those of jobs, and of the steps that they share."""
+    return {file.stem for file in _PACKAGE.glob("*/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """The named statement, preceded by all those that it uses."""
     statements: dict[str, str] = {}

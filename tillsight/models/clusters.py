@@ -15,15 +15,17 @@ _AXES = ("double(recency)", "ln(frequency)", "ln(monetary)")
 
 def rfm_clusters(rfm: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Add each customer's k-means `cluster`, with the three measures weighted equally."""
-    moments = [f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES]
-    rfm, customers, *scales = materialize_measured(rfm, "count(*)", *moments)
-    if not customers:
-        return rfm.withColumn("cluster", F.lit(0))
-
+    moments = [
+        f"if(min({axis}) < max({axis}), array(avg({axis}), stddev_pop({axis})), NULL)"
+        for axis in _AXES
+    ]
+    rfm, *scales = materialize_measured(rfm, *moments)
     standardised = [
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(_AXES, scales)
+        (F.expr(axis) - scale[0]) / scale[1] for axis, scale in zip(_AXES, scales) if scale
     ]
+    if not standardised:
+        return rfm.withColumn("cluster", F.lit(0))
+
     points = rfm.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

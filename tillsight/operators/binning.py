@@ -1,7 +1,8 @@
 """Exact quantile bins, equal-width bins and the choice between them.
 
-Bins are numbered from 1 and closed on the right, so a value on an edge takes the lower bin.
-Integers and decimals never pass through floating point. A null value gets no bin and moves no edge.
+Every method comes down to a few cuts in the column's own type, and a value's bin is 1 plus the
+number of cuts below it. So a value on an edge takes the lower bin, and amounts are never compared
+in floating point. A null value gets no bin and moves no edge.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
-from tillsight.operators.joins import lookup
-from tillsight.operators.ordering import with_running_totals
+from tillsight.operators.joins import lookup, with_constants
+from tillsight.operators.ordering import rows_at_positions
 from tillsight.storage import materialize
 
 
@@ -21,26 +23,25 @@ def quantile_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
 
     Edge k is the linear interpolation at position k * (n - 1) / bins of the n sorted values.
     """
-    scale = _scale_of(column)
+    scale = _quantiles(df, [column], {}, (), bins).selectExpr(
+        f"{column}.value AS _cuts", f"transform({column}, q -> double(q.edge) / {bins}) AS _edges"
+    )
     return (
-        _with_scales(df, [column], {}, (), bins)
-        .selectExpr("*", f"{_quantile_bin(column, None, bins)} AS bin")
-        .selectExpr(
-            "*",
-            f"CAST({scale}.edges[bin - 1] AS DOUBLE) / {bins} AS lower_edge",
-            f"CAST({scale}.edges[bin] AS DOUBLE) / {bins} AS upper_edge",
-        )
-        .drop(scale)
+        with_constants(df, scale)
+        .selectExpr("*", f"1 + {_cuts_below(column, '_cuts', bins)} AS bin")
+        .selectExpr(*df.columns, "bin", "_edges[bin - 1] AS lower_edge", "_edges[bin] AS upper_edge")
     )
 
 
 def equal_width_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
     """Add `bin`, cutting the column's range evenly. A constant column takes the middle bin."""
-    extremes = df.selectExpr(f"struct(min({column}) AS low, max({column}) AS high)")
-    return (
-        df.withColumn("_range", extremes.scalar())
-        .selectExpr("*", f"{_equal_width_bin(column, '_range', bins)} AS bin")
-        .drop("_range")
+    low, high = f"min({column})", f"max({column})"
+    scale = df.selectExpr(
+        f"{_even_cuts(low, high, df.schema[column].dataType, bins)} AS _cuts",
+        f"{_lowest_bin(low, high, bins)} AS _lowest",
+    )
+    return with_constants(df, scale).selectExpr(
+        *df.columns, f"_lowest + {_cuts_below(column, '_cuts', bins)} AS bin"
     )
 
 
@@ -55,101 +56,81 @@ def adaptive_bins(
 
     The method is 'quantile' if all edges differ, else 'equal_width'. A column with a tie-breaker
     (a unique integer column) is binned on each row's position instead of its value, so equal
-    values may fall in different bins.
+    values may fall in different bins. Rows with a null in `by` get no bins.
     """
     tie_breakers = tie_breakers or {}
-    added = []
+    scales, added = [], []
     for column in columns:
-        scale = _scale_of(column)
-        by_quantile = _quantile_bin(column, tie_breakers.get(column), bins)
-        by_width = _equal_width_bin(column, scale, bins)
+        low, high, scale = f"{column}[0].value", f"{column}[{bins}].value", f"_{column}_scale"
+        edges = column if column in tie_breakers else f"{column}.edge"
+        differ = f"size(array_distinct({edges})) > {1 if column in tie_breakers else bins}"
+        even_cuts = _even_cuts(low, high, df.schema[column].dataType, bins)
+        scales.append(f"""struct(
+            if({differ}, 'quantile', 'equal_width') AS method,
+            if({differ}, 1, {_lowest_bin(low, high, bins)}) AS lowest,
+            if({differ}, {column}.value, {even_cuts}) AS cuts,
+            {column}.tie AS ties) AS {scale}""")
+        ties = (tie_breakers[column], f"{scale}.ties") if column in tie_breakers else None
         added += [
-            f"if({scale}.edges_differ, {by_quantile}, {by_width}) AS {column}_bin",
-            f"if({scale}.edges_differ, 'quantile', 'equal_width') AS {column}_method",
+            f"{scale}.lowest + {_cuts_below(column, f'{scale}.cuts', bins, ties)} AS {column}_bin",
+            f"{scale}.method AS {column}_method",
         ]
-    scaled = _with_scales(df, columns, tie_breakers, by, bins)
-    return scaled.selectExpr("*", *added).drop(*map(_scale_of, columns))
+    table = _quantiles(df, columns, tie_breakers, by, bins).selectExpr(*by, *scales)
+    scaled = lookup(df, materialize(table), by, "left") if by else with_constants(df, table)
+    return scaled.selectExpr(*df.columns, *added)
 
 
 def approximate_bins(
     df: DataFrame, columns: Sequence[str], bins: int = 5, rank_error: float = 0.001
 ) -> DataFrame:
-    """Add `<column>_bin` from cut points sketched in one pass, without sorting.
+    """Add `<column>_bin` from cuts sketched in one pass, without sorting.
 
     Each cut lies within `rank_error` times the row count of its true position.
     """
-    shares = ", ".join(f"{k / bins}D" for k in range(1, bins))
-    sketches = ", ".join(
-        f"percentile_approx({column}, array({shares}), {int(1 / rank_error)}) AS {column}"
-        for column in columns
-    )
-    added = [
-        _bin([f"{column} > _cuts.{column}[{k}]" for k in range(bins - 1)]) + f" AS {column}_bin"
+    shares = ", ".join(f"{k / bins}D" for k in range(bins + 1))
+    cuts = [
+        f"percentile_approx({column}, array({shares}), {int(1 / rank_error)}) AS _{column}_cuts"
         for column in columns
     ]
-    cuts = df.selectExpr(f"struct({sketches})").scalar()
-    return df.withColumn("_cuts", cuts).selectExpr("*", *added).drop("_cuts")
-
+    added = [f"1 + {_cuts_below(name, f'_{name}_cuts', bins)} AS {name}_bin" for name in columns]
+    return with_constants(df, df.selectExpr(*cuts)).selectExpr(*df.columns, *added)
 
-def _scale_of(column: str) -> str:
-    return f"_{column}_scale"
 
+def _cuts_below(column: str, cuts: str, bins: int, ties: tuple[str, str] | None = None) -> str:
+    """SQL that counts the inner cuts below a value. `ties` names a tie-breaker and its cuts."""
+    tests = []
+    for k in range(1, bins):
+        test = f"{column} > {cuts}[{k}]"
+        if ties:
+            test += f" OR {column} = {cuts}[{k}] AND {ties[0]} > {ties[1]}[{k}]"
+        tests.append(f"int({test})")
+    return " + ".join(tests) or f"if({column} IS NULL, NULL, 0)"
 
-def _bin(edges_passed: Sequence[str]) -> str:
-    return "1" + "".join(f" + int({passed})" for passed in edges_passed)
 
-
-def _quantile_bin(column: str, tie_breaker: str | None, bins: int) -> str:
-    # No row lies between an edge and the last row at or below it, so passing that row is enough.
-    cuts = [f"{_scale_of(column)}.cuts[{k}]" for k in range(1, bins)]
-    if tie_breaker is None:
-        return _bin([f"{column} > {cut}.value" for cut in cuts])
-    return _bin(
-        [
-            f"if({column} = {cut}.value, {tie_breaker} > {cut}.tie, {column} > {cut}.value)"
-            for cut in cuts
-        ]
-    )
+def _even_cuts(low: str, high: str, kind: DataType, bins: int) -> str:
+    """SQL for evenly spaced cuts, each lowered to the nearest value that the type can hold."""
+    cuts = [f"({bins - k}L * {low} + {k}L * {high}) / {bins}" for k in range(bins + 1)]
+    if not isinstance(kind, (DoubleType, FloatType)):
+        cuts = [f"floor({cut}, {getattr(kind, 'scale', 0)})" for cut in cuts]
+    bounded = ", ".join(f"greatest({cut}, {low})" for cut in cuts)
+    return f"CAST(array({bounded}) AS ARRAY<{kind.simpleString()}>)"
 
 
-def _equal_width_bin(column: str, extremes: str, bins: int) -> str:
-    low, high = f"{extremes}.low", f"{extremes}.high"
-    passed = [f"{bins}L * {column} > {bins - k}L * {low} + {k}L * {high}" for k in range(1, bins)]
-    return f"if({column} = {low} AND {low} = {high}, {(bins + 1) // 2}, {_bin(passed)})"
+def _lowest_bin(low: str, high: str, bins: int) -> str:
+    return f"if({low} = {high}, {(bins + 1) // 2}, 1)"
 
 
-def _with_scales(
+def _quantiles(
     df: DataFrame,
     columns: Sequence[str],
     tie_breakers: Mapping[str, str],
     by: Sequence[str],
     bins: int,
 ) -> DataFrame:
-    """Add each column's scale within the row's group, as made by `_scales`."""
-    scales = _scales(df, columns, tie_breakers, by, bins)
-    side_by_side = [
-        f"first(scale) FILTER (WHERE measure = {index}) AS {_scale_of(column)}"
-        for index, column in enumerate(columns)
-    ]
-    if not by:
-        only_row = scales.selectExpr(f"struct({', '.join(side_by_side)})").scalar()
-        return df.withColumn("_scales", only_row).select(*df.columns, "_scales.*")
-    group = F.struct(*by).alias("_group")
-    table = materialize(scales.groupBy(group).agg(*map(F.expr, side_by_side)))
-    return lookup(df.select("*", group), table, "_group", "left").drop("_group")
-
+    """For each group, each column's `bins + 1` quantiles, from one sort of the distinct values.
 
-def _scales(
-    df: DataFrame,
-    columns: Sequence[str],
-    tie_breakers: Mapping[str, str],
-    by: Sequence[str],
-    bins: int,
-) -> DataFrame:
-    """One `scale` per group and `measure` (the column's index), from one distributed sort.
-
-    A scale holds the `low` and `high` values; the `edges`, multiplied by `bins` to keep them
-    exact; whether the `edges_differ`; and in `cuts` the last row at or below each edge.
+    A quantile has its `edge`, multiplied by `bins` to keep it exact, and the `value` and `tie` of
+    the last row at or below it. No row lies between the two, so that row serves as the cut.
     """
     measures = ", ".join(
         f"struct({index} AS measure, {column} AS value, {tie_breakers.get(column, '0L')} AS tie)"
@@ -161,33 +142,22 @@ def _scales(
         .groupBy(*by, "measure", "value", "tie")
         .count()
     )
-    placed = with_running_totals(
-        histogram,
-        ["value", "tie"],
-        {"through": F.col("count")},
-        by=[*by, "measure"],
-        grand_totals={"n": "through"},
-    )
 
-    # Edge k lies `step / bins` of the way from the row at position `below` to the next one.
-    at_edges = (
-        placed.selectExpr("*", f"explode(sequence(0, {bins})) AS k")
-        .selectExpr("*", f"k * (n - 1) DIV {bins} AS below", f"int(k * (n - 1) % {bins}) AS step")
-        .where("through > below AND through - count <= below + sign(step)")
-    )
-    by_position = " OR ".join(f"measure = {columns.index(column)}" for column in tie_breakers)
-    edges = at_edges.groupBy(*by, "measure", "k", "n", "step").agg(
-        F.expr("min(struct(value, tie)) AS cut"),
-        F.expr(
-            f"if({by_position or 'false'}, k * (n - 1),"
-            f" min(value) * ({bins} - step) + max(value) * step) AS edge"
-        ),
-    )
-    return edges.groupBy(*by, "measure").agg(
-        F.expr(f"""struct(
-            min(cut.value) AS low,
-            max(cut.value) AS high,
-            sort_array(collect_list(edge)) AS edges,
-            size(collect_set(edge)) = {bins + 1} AS edges_differ,
-            sort_array(collect_list(cut)) AS cuts) AS scale""")
-    )
+    # Slots 2k and 2k + 1 hold the rows on either side of edge k, which lies `step / bins` between.
+    around_edges = F.expr(f"""transform(
+        sequence(0, {2 * bins + 1}),
+        slot -> ((slot DIV 2) * (n - 1) + slot % 2 * {bins - 1}) DIV {bins})""")
+    picked = rows_at_positions(histogram, ["value", "tie"], around_edges, [*by, "measure"])
+    rows, quantiles = [], []
+    for index, column in enumerate(columns):
+        value = f"CAST(value AS {df.schema[column].dataType.simpleString()}) AS value"
+        row = f"struct(slot, {value}, tie, (slot DIV 2) * (n - 1) % {bins} AS step)"
+        rows.append(f"sort_array(collect_list({row}) FILTER (WHERE measure = {index})) AS {column}")
+        quantiles.append(f"""if(size({column}) = 0, NULL, transform(
+            filter({column}, row -> row.slot % 2 = 0),
+            row -> struct(
+                row.value AS value,
+                row.tie AS tie,
+                row.value * ({bins} - row.step) + {column}[row.slot + 1].value * row.step AS edge)
+        )) AS {column}""")
+    return picked.groupBy(*by).agg(*map(F.expr, rows)).selectExpr(*by, *quantiles)

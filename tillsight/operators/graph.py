@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.storage import materialize, materialize_measured
 
 
@@ -35,9 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             merged.where("node != other").distinct(), "count(*)"
         )
 
-    leaders = merges.pop()
-    while merges:
-        leaders = materialize(_relabel(merges.pop(), "leader", leaders))
+    leaders = merges[0]
+    for later in merges[1:]:
+        leaders = _relabel(leaders, "leader", later)
+        # Later passes have ever fewer nodes, and those that are broadcast can share one stage.
+        if later is merges[-1] or not fits_broadcast(later):
+            leaders = materialize(leaders)
     lowest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(leaders, lowest, "leader").select("node", "component")
 
@@ -48,36 +51,54 @@ def page_rank(
     """Each `node` with its number of `neighbours` and its `score`.
 
     `links` holds each pair of nodes once, with a `weight`. The scores add up to 1, and together
-    lie within `tolerance` of their limits.
+    lie within `tolerance` of their limits. As links go both ways, the walk's equations are
+    symmetric, and conjugate gradients solve them in far fewer passes than following the walk.
     """
     edges = both_ways(links)
     degrees = edges.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    nodes, size, linked, total_strength = materialize_measured(
-        nodes.select("node").join(degrees, "node", "left").fillna(0),
-        "count(*)",
-        "count_if(neighbours > 0)",
-        "double(sum(strength))",
+    nodes, size, unlinked = materialize_measured(
+        nodes.select("node").join(degrees, "node", "left"), "count(*)", "count_if(strength IS NULL)"
     )
-
     # An unlinked node only ever receives jumps, so the share of jumps per node is known up front.
-    jump = (1 - damping) / ((size - damping * (size - linked)) or 1)
-    by_strength = (1 - jump * size) / (total_strength or 1)
-    scores = nodes.withColumn("score", jump + by_strength * F.col("strength"))
-    change = 1.0 if linked else 0.0
-    while change * damping / (1 - damping) > tolerance:
-        outflow = scores.where("neighbours > 0").selectExpr("node", "score / strength AS flow")
-        inflow = (
-            lookup(edges, outflow, "node")
-            .groupBy(F.col("other").alias("node"))
-            .agg(F.expr("sum(flow * weight) AS inflow"))
+    jump = (1 - damping) / ((size - damping * unlinked) or 1)
+
+    state = nodes.where("strength IS NOT NULL").selectExpr(
+        "*", "0D AS score", f"{jump}D AS residual", "0D AS direction", "0D AS direction_image"
+    )
+    step, last_norm = 1.0, float("inf")
+    while True:
+        state, error, norm, curvature = materialize_measured(
+            _with_residual_image(state, edges, damping),
+            "coalesce(sum(abs(residual)), 0)",
+            "sum(residual * residual / strength)",
+            "sum(residual * image / strength)",
         )
-        updated = scores.join(inflow, "node", "left").selectExpr(
-            *nodes.columns, "score AS before", f"{jump}D + {damping}D * nvl(inflow, 0) AS score"
+        if error <= tolerance * (1 - damping):
+            break
+        carry = norm / last_norm
+        step, last_norm = norm / (curvature - carry * norm / step), norm
+        state = state.selectExpr(
+            *nodes.columns,
+            f"score + {step}D * (residual + {carry}D * direction) AS score",
+            f"residual - {step}D * (image + {carry}D * direction_image) AS residual",
+            f"residual + {carry}D * direction AS direction",
+            f"image + {carry}D * direction_image AS direction_image",
         )
-        scores, change = materialize_measured(updated, "sum(abs(score - before))")
-    return scores.select("node", "neighbours", "score")
+    alone = nodes.where("strength IS NULL").selectExpr("node", "0L", f"{jump}D")
+    return state.select("node", "neighbours", "score").union(alone)
+
+
+def _with_residual_image(state: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Add `image`: each node's residual less what one step of the walk would bring it."""
+    inflow = (
+        lookup(edges, state.selectExpr("node", "residual / strength AS flow"), "node")
+        .groupBy(F.expr("other AS node"))
+        .agg(F.expr("sum(flow * weight) AS inflow"))
+    )
+    image = f"residual - {damping}D * inflow AS image"
+    return state.join(inflow, "node").selectExpr(*state.columns, image)
 
 
 def _relabel(

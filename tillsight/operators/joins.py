@@ -47,6 +47,13 @@ def lookup(
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece", "_pieces")
 
 
+def with_constants(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the columns of a one-row summary to every row, as literals that Spark can fold."""
+    (encoded,) = summary.selectExpr("to_json(struct(*))").first()
+    constants = F.from_json(F.lit(encoded), summary.schema).alias("_constants")
+    return rows.select("*", constants).selectExpr("* EXCEPT (_constants)", "_constants.*")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}

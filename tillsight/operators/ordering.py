@@ -102,6 +102,38 @@ def with_ranks(
     return ranked.drop("_value")
 
 
+def rows_at_positions(
+    histogram: DataFrame, order: Order, positions: Column, by: Sequence[str]
+) -> DataFrame:
+    """The row at each of some positions of each sorted group, with the position's index as `slot`.
+
+    A row of the histogram fills `count` positions, numbered from 0. `positions` is an array that
+    may depend on `n`, the group's number of positions. Only slices that hold one are sorted.
+    """
+    slices = _slices(histogram, [*by, *order])
+    group, part = f"PARTITION BY {', '.join(by)}", [*by, "_slice"]
+    wanted = materialize(
+        slices.groupBy(*part)
+        .agg(F.expr("sum(count) AS size"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({group}) AS n",
+            f"sum(size) OVER ({group} ORDER BY _slice) - size AS _start",
+        )
+        .withColumn("_positions", positions)
+        .where("exists(_positions, position -> position - _start BETWEEN 0 AND size - 1)")
+    )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        slices.join(wanted, part, "left_semi")
+        .withColumn("_through", F.sum("count").over(so_far))
+        .join(wanted, part)
+        .selectExpr("*", "posexplode(_positions) AS (slot, _position)")
+        .where("_position - _start BETWEEN _through - count AND _through - 1")
+        .select(*histogram.columns, "n", "slot")
+    )
+
+
 def with_neighbours(df: DataFrame, key: str, order: Order, columns: Sequence[str]) -> DataFrame:
     """Add `previous` and `next`: structs with the `columns` of the key's adjacent rows, or null.
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.quality import audits, cleaning
 from tillsight.sources import schema
 from tillsight.sources.star import Star
-from tillsight.storage import output_folder, save
-
-log = logging.getLogger(__name__)
+from tillsight.storage import output_folder
 
 _CANDIDATE_KEYS = (
     (schema.SALES, ("order_id", "product_id")),
@@ -31,22 +27,9 @@ _LINKS = (
 )
 
 
-def store_clean_sales(star: Star, folder: str) -> DataFrame:
-    """Store the clean lines as `<folder>/clean_sales`, and log what cleaning met on the way."""
-    enriched = cleaning.enriched_sales(star)
-    before, after = Observation(), Observation()
-    cleaned = cleaning.clean(enriched.observe(before, *audits.missing_counts(enriched)))
-    stored = save(cleaned.observe(after, F.count("*").alias("rows")), f"{folder}/clean_sales")
-    missing = dict(before.get)
-    log.info("rows before cleaning: %d", missing.pop("row_count"))
-    log.info("missing values before cleaning: %s", missing)
-    log.info("rows after cleaning: %d", after.get["rows"])
-    return stored
-
-
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the cleaned, enriched sales lines that the analyses share."""
-    return store_clean_sales(Star.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    return audits.store_clean_sales(enriched_sales(spark, data_dir), output_folder(spark, output_dir))
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.baskets.encoding import Baskets
-from tillsight.customers.rfm import clean_rfm, segment_customers
+from tillsight.customers.rfm import clean_rfm, lifetime_values, segment_customers
+from tillsight.customers.value import customer_spend
 from tillsight.defaults import RUN_DATE
 from tillsight.functions.dates import month_start, quarter_label
 from tillsight.operators.binning import quantile_bins
-from tillsight.quality.cleaning import clean_lines
+from tillsight.quality.cleaning import clean_lines, clean_summary
 from tillsight.revenue import buyers, dashboard, returns, slices
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
@@ -34,6 +35,44 @@ def summary_report(
     return dashboard.write_summary(clean_lines(star, "order_id"), _segments(star, as_of), folder)
 
 
+def segment_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Count the customers of each segment, largest first."""
+    return dashboard.segment_counts(_segments(Star.from_folder(spark, data_dir), as_of))
+
+
+def segment_shares(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Give each segment's customers with their percentage of all."""
+    return dashboard.segment_shares(_segments(Star.from_folder(spark, data_dir), as_of))
+
+
+def score_distribution(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Count the customers at each total score."""
+    return dashboard.score_distribution(_segments(Star.from_folder(spark, data_dir), as_of))
+
+
+def recency_spend_points(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Give every customer's recency and spend with their segment, to spot churn risks."""
+    return dashboard.recency_spend_points(_segments(Star.from_folder(spark, data_dir), as_of))
+
+
+def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the revenue from each city's customers, highest first."""
+    spend = clean_summary(Star.from_folder(spark, data_dir), customer_spend, "city")
+    return dashboard.city_revenue(spend)
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str, limit: int = 7) -> DataFrame:
+    """List the highest spenders."""
+    spend = clean_summary(Star.from_folder(spark, data_dir), customer_spend, "customer_name")
+    return dashboard.top_customers(spend, "monetary", limit)
+
+
+def top_customers_by_clv(spark: SparkSession, data_dir: str, limit: int = 7) -> DataFrame:
+    """List the customers with the highest projected lifetime value."""
+    rfm = clean_rfm(Star.from_folder(spark, data_dir), RUN_DATE, "customer_name")
+    return dashboard.top_customers(lifetime_values(rfm), "clv_projected", limit)
+
+
 def segment_scatter_sample(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, size: int = 200
 ) -> DataFrame:
@@ -83,4 +122,4 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _segments(star: Star, as_of: date) -> DataFrame:
-    return materialize(segment_customers(clean_rfm(star, as_of, "customer_name", "city")))
+    return segment_customers(clean_rfm(star, as_of, "customer_name", "city"))

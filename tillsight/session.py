@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams reuse more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

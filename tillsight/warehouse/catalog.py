@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class Warehouse:
         """Create the database if it is missing. An existing one keeps its folder by default."""
         name = qualified(database)
         if location is None and spark.catalog.databaseExists(name):
-            location = spark.catalog.getDatabase(name).locationUri
+            location = unquote(spark.catalog.getDatabase(name).locationUri)
         location = output_folder(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
         return cls(spark, database, location)
@@ -39,6 +40,18 @@ class Warehouse:
         """The full SQL name of a table, view or function in this database."""
         return qualified(self.database, member)
 
+    def session(self) -> SparkSession:
+        """A session with the same settings in which this is the current database.
+
+        Spark finds a stored table function only there, and only if no temporary one hides it.
+        """
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        session.sql(f"USE {qualified(self.database)}")
+        return session
+
     def star(self) -> Star:
         """The stored tables."""
         return Star.from_database(self.spark, self.database)

@@ -1,11 +1,5 @@
-WITH totals AS (
-    SELECT customer_name, sum(total_amount)::DECIMAL(20, 2) AS total_spent,
-           count(DISTINCT order_id) AS total_orders
-    FROM fact_sales
-    JOIN dim_customers USING (customer_id)
-    GROUP BY customer_name
-)
+-- uses: spend_by_name
 SELECT *, rank() OVER by_spend AS spend_rank, dense_rank() OVER by_spend AS spend_dense_rank,
        rank() OVER (ORDER BY total_orders DESC) AS frequency_rank
-FROM totals
+FROM spend_by_name
 WINDOW by_spend AS (ORDER BY total_spent DESC NULLS LAST)

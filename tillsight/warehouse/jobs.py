@@ -18,7 +18,7 @@ from tillsight.warehouse.published import Publisher
 
 
 def star_schema_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "tillsight"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "star_schema"
 ) -> DataFrame:
     """Create the six typed tables in a database, load them and count what they hold."""
     return Warehouse.open(spark, database, output_dir).rebuild(Star.from_folder(spark, data_dir))
@@ -51,6 +51,11 @@ def rfm_report(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> Da
     return Publisher.in_session(Star.from_folder(spark, data_dir)).rfm_report(as_of)
 
 
+def spend_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each customer name's spend and orders, merging namesakes."""
+    return reports.spend_by_name(Star.from_folder(spark, data_dir))
+
+
 def customer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers, by name, on total spend and on number of orders."""
     return reports.customer_rankings(Star.from_folder(spark, data_dir))
@@ -66,6 +71,11 @@ def labelled_rfm(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
     return reports.labelled_rfm(Star.from_folder(spark, data_dir), as_of)
 
 
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each product's revenue and lines, with its category."""
+    return reports.product_revenue(Star.from_folder(spark, data_dir))
+
+
 def product_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the league table of products by revenue within each category."""
     return reports.product_revenue_ranks(Star.from_folder(spark, data_dir))

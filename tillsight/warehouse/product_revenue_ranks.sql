@@ -1,11 +1,4 @@
-WITH totals AS (
-    SELECT category_id, category_name, product_name,
-           sum(total_amount)::DECIMAL(20, 2) AS total_revenue, count(*) AS times_sold
-    FROM fact_sales
-    JOIN dim_products USING (product_id)
-    JOIN dim_category USING (category_id)
-    GROUP BY ALL
-)
+-- uses: product_revenue
 SELECT *, (rank() OVER league)::INT AS rank_in_category
-FROM totals
+FROM product_revenue
 WINDOW league AS (PARTITION BY category_id ORDER BY total_revenue DESC NULLS LAST)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.dates import date_sql
 from tillsight.functions.labels import threshold_segment_sql
 from tillsight.sources.schema import CUSTOMERS, SALES
-from tillsight.sources.star import Star, qualified
+from tillsight.sources.star import Star
 from tillsight.warehouse.catalog import PROFILE_VIEW, Warehouse
 
 RFM_FUNCTION = "rfm_report"
@@ -76,16 +76,8 @@ class Publisher:
         """Replace the function behind `SELECT * FROM rfm_report(<run date>)` and call it."""
         definition = _RFM_REPORT.format(segment=threshold_segment_sql(), **self._inputs)
         self._replace("FUNCTION", RFM_FUNCTION, definition)
-
-        # Spark finds a stored table function only in the current database.
-        catalog = self._spark.catalog
-        current = catalog.currentDatabase()
-        if self._warehouse:
-            catalog.setCurrentDatabase(qualified(self._warehouse.database))
-        try:
-            return self._spark.sql(f"SELECT * FROM {RFM_FUNCTION}({date_sql(as_of)})")
-        finally:
-            catalog.setCurrentDatabase(current)
+        caller = self._warehouse.session() if self._warehouse else self._spark
+        return caller.sql(f"SELECT * FROM {RFM_FUNCTION}({date_sql(as_of)})")
 
     def _replace(self, kind: str, name: str, definition: str) -> str:
         if self._warehouse:
