@@ -14,7 +14,6 @@ from tillsight.baskets.jobs import approx_frequent_itemsets
 from tillsight.baskets.rules import sampled_itemsets
 from tillsight.cohorts.jobs import approx_cohort_counts
 from tillsight.customers.jobs import approx_rfm_scores
-from tillsight.quality.cleaning import clean_lines
 from tillsight.revenue.jobs import approx_buyer_rollup, segment_scatter_sample
 
 
@@ -98,8 +97,7 @@ def test_approximate_itemsets(spark, folder):
 
 def test_itemsets_from_a_true_sample(spark):
     folder = data_folder("sf0.1")
-    star = Star.from_folder(spark, folder)
-    sampled = sampled_itemsets(clean_lines(star, "order_id", "product_name"), star.products, 0.2, 1)
+    sampled = sampled_itemsets(Star.from_folder(spark, folder), min_support=0.2, min_count=1)
     baskets = [row["items"] for row in defined_rows(folder, "order_baskets")]
     found, supports = assert_itemsets_estimated(sampled, baskets, 0.2)
     assert any(abs(estimate - supports[items]) > 1e-6 for items, estimate in found.items())

@@ -110,17 +110,19 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def matrix_columns(lines: DataFrame) -> DataFrame:
-    """The distinct product names with their `column_number`, from 0 in code point order."""
-    numbered = with_position(lines.select("product_name").distinct(), ["product_name"], "position")
+def matrix_columns(baskets: Baskets) -> DataFrame:
+    """The baskets' product names with their `column_number`, from 0 in code point order."""
+    names = baskets.catalogue.names.join(baskets.item_counts(), "item", "left_semi")
+    numbered = with_position(names, ["product_name"], "position")
     return numbered.selectExpr("int(position - 1) AS column_number", "product_name")
 
 
-def sparse_matrix(lines: DataFrame, columns: DataFrame) -> DataFrame:
+def sparse_matrix(baskets: Baskets, columns: DataFrame) -> DataFrame:
     """Each order's `true_columns` in the order-by-product matrix, with the matrix's `width`."""
     width = columns.selectExpr("int(count(*))").scalar()
+    held = baskets.table.selectExpr("order_id", "explode(items) AS item")
     return (
-        lookup(lines, columns, "product_name")
+        lookup(held, columns.select(item_code(), "column_number"), "item")
         .groupBy("order_id")
         .agg(F.expr("sort_array(collect_set(column_number)) AS true_columns"))
         .select("order_id", width.alias("width"), "true_columns")

@@ -25,9 +25,9 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the baskets as a sparse order-by-product matrix, beside the list of its columns."""
     folder = output_folder(spark, output_dir)
-    lines = clean_lines(Star.from_folder(spark, data_dir), "order_id", "product_name")
-    columns = save(encoding.matrix_columns(lines), f"{folder}/basket_matrix_columns")
-    return save(encoding.sparse_matrix(lines, columns), f"{folder}/basket_matrix")
+    baskets = _baskets(spark, data_dir)
+    columns = save(encoding.matrix_columns(baskets), f"{folder}/basket_matrix_columns")
+    return save(encoding.sparse_matrix(baskets, columns), f"{folder}/basket_matrix")
 
 
 def frequent_itemsets(
@@ -47,9 +47,7 @@ def approx_frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = 0.01, min_count: int = 20
 ) -> DataFrame:
     """Explore frequent combinations on a sample of orders, with supports within a tenth."""
-    star = Star.from_folder(spark, data_dir)
-    lines = clean_lines(star, "order_id", "product_name")
-    return rules.sampled_itemsets(lines, star.products, min_support, min_count)
+    return rules.sampled_itemsets(Star.from_folder(spark, data_dir), min_support, min_count)
 
 
 def basket_rules(

@@ -13,7 +13,7 @@ from tillsight.customers.rfm import clean_rfm
 from tillsight.defaults import MODEL_CUTOFF, RUN_DATE
 from tillsight.models import clusters, dropout, forecast, recommendations
 from tillsight.models.outlook import Outlook
-from tillsight.quality.cleaning import clean_lines, clean_summary, purchase_days, valid_lines
+from tillsight.quality.cleaning import clean_amounts, clean_summary, purchase_days, valid_lines
 from tillsight.sources.star import Star
 from tillsight.storage import materialize_measured
 
@@ -62,7 +62,7 @@ def store_revenue_forecast(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = 28
 ) -> DataFrame:
     """Forecast every store's daily revenue for the last weeks before the run date, as a test."""
-    lines = clean_lines(Star.from_folder(spark, data_dir), "store_id", "order_date", "total_amount")
+    lines = clean_amounts(Star.from_folder(spark, data_dir), "store_id", "order_date")
     predictions = forecast.forecast_revenue(lines, as_of - timedelta(days=days), days)
     return _tested(predictions, "predicted_revenue", "double(actual_revenue)")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.session import shuffle_partitions
 from tillsight.storage import materialize
 
 # The most items of one array that a single row may set against another array.
@@ -63,7 +64,7 @@ def meetings(rows: DataFrame, left: str, right: str, longest: int) -> DataFrame:
         oversized = F.size(left) > BLOCK_ITEMS
         starts = f"sequence(1, size({left}), {BLOCK_ITEMS})"
         cut = F.expr(f"explode(transform({starts}, start -> slice({left}, start, {BLOCK_ITEMS})))")
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         spread = rows.where(oversized).withColumn("_block", cut).repartition(partitions)
         blocks = blocks.where(~oversized).union(spread)
     return (

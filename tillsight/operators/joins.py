@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import shuffle_partitions
 from tillsight.storage import materialize
 
 # Hot keys are found in this share of the rows. The sample affects balance only, never results.
@@ -73,7 +74,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Shares add up to 1, so there are at most `_PIECES_PER_PARTITION` rows per shuffle partition,
     whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).cast("int")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.session import shuffle_partitions
 from tillsight.storage import concurrently, materialize
 
 Order = Sequence[Column | str]
@@ -54,7 +55,7 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        slices.unionByName(openings, allowMissingColumns=True)
+        _task_per_slice(slices.unionByName(openings, allowMissingColumns=True))
         .withColumns(
             {name: F.sum(name).over(so_far) for name in totals}
             | {name: F.first(name).over(so_far) for name in grand_totals}
@@ -134,38 +135,40 @@ def rows_at_positions(
     )
 
 
-def with_neighbours(df: DataFrame, key: str, order: Order, columns: Sequence[str]) -> DataFrame:
+def with_neighbours(
+    df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Add `previous` and `next`: structs with the `columns` of the key's adjacent rows, or null.
 
-    `order` names ascending columns that identify a row within its key.
+    `order` names ascending columns that identify a row within its key. The result is sorted.
     """
     slices = _slices(df, [key, *order])
-    row = F.struct(key, *order, *[column for column in columns if column not in order])
+    place, row = F.struct(key, *order), F.struct(key, F.struct(*columns).alias("values"))
 
+    # There is one row of borders per shuffle partition.
     across = Window.orderBy("_slice")
     borders = (
         slices.groupBy("_slice")
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"))
+        .agg(F.min_by(row, place).alias("first"), F.max_by(row, place).alias("last"))
         .select(
             "_slice",
             F.lag("last").over(across).alias("_before"),
             F.lead("first").over(across).alias("_after"),
         )
     )
-
-    def of_same_key(name: str) -> Column:
-        values = F.struct(*[F.col(name)[column].alias(column) for column in columns])
-        return F.when(F.col(name).isNotNull() & F.col(name)[key].eqNullSafe(F.col(key)), values)
-
-    within = Window.partitionBy("_slice").orderBy(key, *order)
+    within = Window.partitionBy("_slice", key).orderBy(*order)
+    neighbours = [
+        F.coalesce(
+            inside(F.struct(*columns)).over(within),
+            F.expr(f"if({border}.{key} <=> {key}, {border}.values, NULL)"),
+        ).alias(name)
+        for name, inside, border in [("previous", F.lag, "_before"), ("next", F.lead, "_after")]
+    ]
     return (
-        # There is one border row per shuffle partition.
-        slices.withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
+        _task_per_slice(slices)
+        .sortWithinPartitions("_slice", key, *order)
         .join(F.broadcast(borders), "_slice")
-        .withColumns(
-            {"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")}
-        )
-        .select(*df.columns, *[of_same_key(name).alias(name) for name in ("previous", "next")])
+        .select(*df.columns, *neighbours)
     )
 
 
@@ -184,3 +187,8 @@ def _slices(df: DataFrame, order: Order) -> DataFrame:
     Range boundaries come from a sample, so the result is stored to give every reader the same ones.
     """
     return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _task_per_slice(slices: DataFrame) -> DataFrame:
+    """Put slice n in partition n. Hashing would leave some tasks idle and give others several."""
+    return slices.repartitionById(shuffle_partitions(slices.sparkSession), "_slice")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import money_sum
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.sources.star import Star
 
 CUSTOMER_DETAILS = ("customer_name", "city", "state")
@@ -95,6 +95,19 @@ def clean_summary(
     return summarize(valid_lines(star)).join(customers, "customer_id")
 
 
+def clean_amounts(star: Star, *columns: str) -> DataFrame:
+    """The clean lines' `customer_id`, `total_amount` and named columns, for further aggregation.
+
+    If checking the customers takes a shuffle, lines that differ only in amount are summed first.
+    """
+    customers = complete_customers(star).select("customer_id")
+    rows = valid_lines(star).select("customer_id", *columns, "total_amount")
+    if not fits_broadcast(customers):
+        spend = money_sum("total_amount").alias("total_amount")
+        rows = rows.groupBy("customer_id", *columns).agg(spend)
+    return lookup(rows, customers, "customer_id", skewed_like=star.sales)
+
+
 def purchase_days(star: Star) -> DataFrame:
     """Clean sales summed per `customer_id` and `order_date`.
 

@@ -11,8 +11,9 @@ from tillsight.customers.rfm import clean_rfm, lifetime_values, segment_customer
 from tillsight.customers.value import customer_spend
 from tillsight.defaults import RUN_DATE
 from tillsight.functions.dates import month_start, quarter_label
+from tillsight.functions.numbers import money_sum
 from tillsight.operators.binning import quantile_bins
-from tillsight.quality.cleaning import clean_lines, clean_summary
+from tillsight.quality.cleaning import clean_amounts, clean_summary
 from tillsight.revenue import buyers, dashboard, returns, slices
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
@@ -32,7 +33,7 @@ def summary_report(
     """Report customers, orders, revenue, the leading customers and each segment's share."""
     star = Star.from_folder(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    return dashboard.write_summary(clean_lines(star, "order_id"), _segments(star, as_of), folder)
+    return dashboard.write_summary(clean_amounts(star, "order_id"), _segments(star, as_of), folder)
 
 
 def segment_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -82,30 +83,28 @@ def segment_scatter_sample(
 
 def order_value_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
     """Split all orders into value bands at exact quantiles."""
-    lines = clean_lines(Star.from_folder(spark, data_dir), "order_id", "total_amount")
-    return quantile_bins(materialize(slices.order_values(lines)), "order_value", bins)
+    lines = clean_amounts(Star.from_folder(spark, data_dir), "order_id")
+    orders = lines.groupBy("order_id").agg(money_sum("total_amount").alias("order_value"))
+    return quantile_bins(materialize(orders), "order_value", bins)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store revenue, units, orders and customers for every slice by month, city and category."""
-    columns = "order_id customer_id order_date city category_id total_amount quantity".split()
-    cube = slices.revenue_cube(clean_lines(Star.from_folder(spark, data_dir), *columns))
+    cube = slices.revenue_cube(Star.from_folder(spark, data_dir))
     return save(cube, f"{output_folder(spark, output_dir)}/revenue_cube")
 
 
 def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each store's monthly revenue against its own past and the other stores."""
     star = Star.from_folder(spark, data_dir)
-    lines = clean_lines(star, "store_id", "store_city", "order_date", "total_amount")
-    return slices.store_monthly_trend(lines)
+    return slices.store_monthly_trend(clean_amounts(star, "store_id", "store_city", "order_date"))
 
 
 def approx_buyer_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a buyer sketch per store and month, and estimate buyers by city and quarter from them."""
-    star = Star.from_folder(spark, data_dir)
-    lines = clean_lines(star, "store_id", "store_city", "order_date", "customer_id", "total_amount")
+    lines = clean_amounts(Star.from_folder(spark, data_dir), "store_id", "store_city", "order_date")
     by = ["store_id", "store_city", month_start("order_date").alias("month")]
     stored = save(
         buyers.buyer_summaries(lines, by, "total_amount"),

@@ -2,51 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_label, month_start
 from tillsight.functions.numbers import money_sum
+from tillsight.quality.cleaning import clean_lines, clean_summary
+from tillsight.sources.star import Star
 
 _DIMENSIONS = ("month", "city", "category_id")
 
-
-def order_values(lines: DataFrame) -> DataFrame:
-    """Each order's `order_value`."""
-    return lines.groupBy("order_id").agg(money_sum("total_amount").alias("order_value"))
+# Every non-empty subset of the dimensions begins exactly one of these orderings.
+_ORDERINGS = (_DIMENSIONS, ("city", "category_id"), ("category_id", "month"))
+_SUBSETS = {order[: n + 1]: order for order in _ORDERINGS for n in range(len(order))}
 
 
-def revenue_cube(lines: DataFrame) -> DataFrame:
+def revenue_cube(star: Star) -> DataFrame:
     """Revenue, units and exact distinct orders and customers by month, city and category.
 
     There is a row for every subset of the three, with null meaning all. A plain cube with two
-    distinct counts would shuffle 24 copies of each line. Here rows are brought together by order,
-    or by customer, and only then copied to their slices, so the copies never leave their task.
+    distinct counts would make 24 copies of each line. Here each order and customer is counted in
+    just one finest cell of each slice that they are in, after which all counts simply add up.
     """
-    cells = lines.withColumn("month", month_start("order_date"))
-    totals = [money_sum("total_amount").alias("total_amount"), F.sum("quantity").alias("quantity")]
-
-    by_customer = cells.groupBy("customer_id", *_DIMENSIONS).agg(*totals)
-    customers = (
-        _in_every_slice(by_customer.repartition("customer_id"), _DIMENSIONS)
-        .groupBy("customer_id", *_DIMENSIONS)
-        .agg(*totals)
+    month = month_start("order_date").alias("month")
+    totals = [F.expr("sum(total_amount) AS total_amount"), F.expr("sum(quantity) AS quantity")]
+    by_customer = clean_summary(
+        star, lambda lines: lines.groupBy("customer_id", month, "category_id").agg(*totals), "city"
+    )
+    lines = clean_lines(star, "order_id", "order_date", "city", "category_id")
+    by_order = lines.select("order_id", month, "city", "category_id").distinct()
+    cells = _counted_once(by_customer, "customer_id", *totals).join(
+        _counted_once(by_order, "order_id"), list(_DIMENSIONS)
     )
-    by_order = cells.select("order_id", *_DIMENSIONS).distinct()
-    orders = _in_every_slice(by_order.repartition("order_id"), _DIMENSIONS).distinct()
+
+    slices = []
+    for index, subset in enumerate([(), *_SUBSETS]):
+        kept = ", ".join(f"{name if name in subset else 'NULL'} AS {name}" for name in _DIMENSIONS)
+        slices.append(f"struct({kept}, order_id_{index} AS orders, customer_id_{index} AS buyers)")
     return (
-        customers.unionByName(orders, allowMissingColumns=True)
-        .groupBy(*_DIMENSIONS)
+        cells.selectExpr("total_amount", "quantity", f"inline(array({', '.join(slices)}))")
+        .groupBy(month_label("month").alias("order_month"), "city", "category_id")
         .agg(
             money_sum("total_amount").alias("revenue"),
             F.sum("quantity").alias("units"),
-            F.count("order_id").alias("order_count"),
-            F.count("customer_id").alias("customer_count"),
+            F.sum("orders").alias("order_count"),
+            F.sum("buyers").alias("customer_count"),
         )
-        .select(month_label("month").alias("order_month"), "*")
-        .drop("month")
     )
 
 
@@ -54,7 +55,7 @@ def store_monthly_trend(lines: DataFrame) -> DataFrame:
     """Each store's monthly revenue beside that of a month and a year before, and its rank."""
     calendar = Window.partitionBy("store_id").orderBy(F.year("month") * 12 + F.month("month"))
 
-    def revenue_before(months: int):
+    def revenue_before(months: int) -> Column:
         return F.max("revenue").over(calendar.rangeBetween(-months, -months))
 
     return (
@@ -76,8 +77,22 @@ def store_monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def _in_every_slice(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Copy each row for every subset of the dimensions, with the others set to null."""
-    for dimension in dimensions:
-        rows = rows.withColumn(dimension, F.expr(f"stack(2, {dimension}, NULL)"))
-    return rows
+def _counted_once(rows: DataFrame, entity: str, *totals: Column) -> DataFrame:
+    """Per finest cell and numbered subset, the entities whose first cell in that slice it is.
+
+    `rows` holds each entity once per cell, so the size of the cube bounds every window.
+    """
+
+    def before(name: str, order: tuple[str, ...]) -> str:
+        return f"lag({name}) OVER (PARTITION BY {entity} ORDER BY {', '.join(order)})"
+
+    is_first = [f"{before('month', _DIMENSIONS)} IS NULL"] + [
+        " OR ".join(f"{name} IS DISTINCT FROM {before(name, order)}" for name in subset)
+        for subset, order in _SUBSETS.items()
+    ]
+    flags = {f"{entity}_{index}": test for index, test in enumerate(is_first)}
+    return (
+        rows.selectExpr("*", *[f"int({test}) AS {name}" for name, test in flags.items()])
+        .groupBy(*_DIMENSIONS)
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in flags], *totals)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,13 @@ from tillsight.sources.schema import Table
 from tillsight.sources.star import Star
 from tillsight.storage import materialize
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keep state in RocksDB, where it may outgrow memory, and upload only what each batch changes.
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+_SETTINGS_LOCK = threading.Lock()
 
 
 class LiveTable(ABC):
@@ -79,12 +85,14 @@ class LiveTable(ABC):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen a store, keep state in RocksDB, where it may outgrow memory."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    """Apply those state store settings that the session leaves open, while a query starts."""
+    wanted = {f"spark.sql.streaming.stateStore.{key}": value for key, value in _STATE_STORE.items()}
+    with _SETTINGS_LOCK:
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -72,19 +72,16 @@ def order_sequence(star: Star) -> DataFrame:
         money_sum("total_amount").alias("total_amount")
     )
     named = sales_with_customer(orders, star)
-    return (
-        with_neighbours(named, "customer_id", sequence, ["order_date", "total_amount"])
-        .selectExpr(
-            "customer_id",
-            "order_id",
-            "customer_name",
-            "order_date",
-            "total_amount",
-            "previous.total_amount AS previous_order_amount",
-            "next.total_amount AS next_order_amount",
-            "datediff(order_date, previous.order_date) AS days_since_last_order",
-        )
-        .orderBy("customer_id", *sequence)
+    sequenced = with_neighbours(named, "customer_id", sequence, ["order_date", "total_amount"])
+    return sequenced.selectExpr(
+        "customer_id",
+        "order_id",
+        "customer_name",
+        "order_date",
+        "total_amount",
+        "previous.total_amount AS previous_order_amount",
+        "next.total_amount AS next_order_amount",
+        "datediff(order_date, previous.order_date) AS days_since_last_order",
     )
 
 
