@@ -102,13 +102,14 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     messages = [message(n) for n in range(300)]
     changes = [(n, moment(), *account(rng.randrange(90, 140))) for n in range(80)]
-    changes += [(80, moment(), None, "No id", "", "", None), (81, moment(), 2, "", "y" * 51, "", None)]
+    changes.append((80, moment(), None, "No id", "", "", None))
+    changes.append((81, moment(), 2, "", "y" * 51, "", None))
     return {
         "fact_sales": sales,
         "dim_customers": customers,
         "dim_products": products,
         "dim_store": [(1, "Port"), (2, "Port"), (3, "port"), (4, ""), (5, "z" * 51), (0, None)],
-        "dim_category": [(1, "Food"), (2, "Food"), (3, None), (4, "c" * 51), (5, "Toys"), (9, "Idle")],
+        "dim_category": [(1, "Food"), (2, "Food"), (3, None), (4, "c" * 51), (5, ""), (9, "Idle")],
         "order_returns": returns,
         "sales_feed": messages + rng.choices(messages, k=40),
         "customer_feed": changes + rng.choices(changes, k=15),

@@ -126,7 +126,7 @@ def defined_rows(folder: str, name: str) -> list[dict]:
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
     """The result has the columns, types and rows of its SQL definition."""
     expected = query(folder, sql_definition(name))
-    assert result.dtypes == [(column, _spark_type(kind)) for column, kind, *_ in expected.description]
+    assert result.dtypes == [(title, _spark_type(kind)) for title, kind, *_ in expected.description]
     assert_same_rows(result.collect(), expected.fetchall())
 
 

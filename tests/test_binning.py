@@ -55,7 +55,8 @@ def test_adaptive_bins_in_many_random_groups(sharded, bins):
         )
 
     df = frame(sharded, "shop int, id bigint, whole int, cents decimal(20,2), visits bigint", rows)
-    found = binning.adaptive_bins(df, ["whole", "cents", "visits"], {"visits": "id"}, ["shop"], bins)
+    measures = ["whole", "cents", "visits"]
+    found = binning.adaptive_bins(df, measures, {"visits": "id"}, ["shop"], bins)
     columns = ("shop", "id", "whole_bin", "cents_bin", "visits_bin")
     assert_same_rows(found.select(*columns).collect(), expected)
 

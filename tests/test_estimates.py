@@ -47,7 +47,7 @@ def assert_itemsets_estimated(result, baskets, threshold):
         for items, copies in reduced.items():
             for subset in combinations(items, size):
                 supports[subset] += copies / len(baskets)
-    assert {items for items, support in supports.items() if support >= 1.2 * threshold} <= set(found)
+    assert {items for items, share in supports.items() if share >= 1.2 * threshold} <= set(found)
     for items, estimate in found.items():
         assert supports[items] >= 0.8 * threshold
         assert estimate == pytest.approx(supports[items], rel=0.1)
@@ -69,7 +69,8 @@ def test_approximate_scores(spark, folder):
 
 
 def test_cohort_buyers_per_state(spark, folder):
-    states = {row["customer_id"]: row["state"] for row in defined_rows(folder, "customer_attributes")}
+    customers = defined_rows(folder, "customer_attributes")
+    states = {row["customer_id"]: row["state"] for row in customers}
     cells = defaultdict(list)
     for line in defined_rows(folder, "cohort_offsets"):
         cell = states[line["customer_id"]], line["cohort_month"], line["months_since_join"]

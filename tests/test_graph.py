@@ -21,7 +21,8 @@ def solved_page_rank(nodes, links):
     neighbours = (weights > 0).sum(axis=0)
     weights[:, neighbours == 0] = 1
     moves = weights / weights.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.full(len(nodes), 0.15 / len(nodes)))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, jumps)
     return {node: (neighbours[place], scores[place]) for node, place in index.items()}
 
 

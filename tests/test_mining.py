@@ -33,7 +33,7 @@ def test_pair_counts_are_exact_with_oversized_sets(sharded, min_count):
     sets = [rng.sample(range(300), size) for size in sizes]
     sets += [rng.sample(range(25), rng.randrange(6)) for _ in range(200)]
     rows = [(n % 7 == 0, items) for n, items in enumerate(sets)]
-    counts = Counter((group, *pair) for group, items in rows for pair in combinations(sorted(items), 2))
+    counts = Counter((key, *pair) for key, items in rows for pair in combinations(sorted(items), 2))
 
     df = frame(sharded, "member boolean, items array<bigint>", rows)
     found = pair_counts(df, max(sizes), min_count, by=["member"])

@@ -45,7 +45,7 @@ def around_cutoff(folder):
 def test_clusters_are_tighter_than_the_segments(spark, folder):
     result = jobs.rfm_clusters(spark, folder)
     assert_matches_definition(result.drop("cluster"), folder, "rfm_metrics")
-    segments = pd.DataFrame(defined_rows(folder, "recency_spend_points"))[["customer_id", "segment"]]
+    segments = pd.DataFrame(defined_rows(folder, "customer_segments"))[["customer_id", "segment"]]
     table = result.toPandas().merge(segments)
     points = table[["recency", "frequency", "monetary"]].astype(float)
     points[["frequency", "monetary"]] = np.log(points[["frequency", "monetary"]])
@@ -99,7 +99,8 @@ def test_store_forecast(spark, folder):
     result = jobs.store_revenue_forecast(spark, folder).collect()
     assert_same_rows([row[:3] for row in result], [(*cell, revenue[cell]) for cell in cells])
     actual, predicted = np.array([row[2:] for row in result], float).T
-    repeated = np.array([revenue[store, day - timedelta(days=28)] for store, day, *_ in result], float)
+    earlier = [revenue[store, day - timedelta(days=28)] for store, day, *_ in result]
+    repeated = np.array(earlier, float)
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     if len(lines) >= 50_000:
         assert ((predicted - actual) ** 2).mean() < ((repeated - actual) ** 2).mean()

@@ -25,7 +25,8 @@ def rows(sharded):
 @pytest.mark.parametrize("by", [(), ("key",)])
 def test_running_totals(rows, by):
     totals = {"position": F.lit(1), "spent": F.col("amount")}
-    found = ordering.with_running_totals(rows, [F.desc("amount"), "id"], totals, by, {"all": "spent"})
+    order = [F.desc("amount"), "id"]
+    found = ordering.with_running_totals(rows, order, totals, by, {"all": "spent"})
     group = "PARTITION BY key" if by else ""
     expected = rows.selectExpr(
         "*",

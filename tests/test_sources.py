@@ -132,7 +132,8 @@ def test_input_check_names_every_difference(spark, tmp_path):
 
 
 def test_dates_given_as_text_are_converted_or_refused(spark):
-    assert values(normalize_dates(spark.sql("SELECT '2024-03-01' order_date"))) == [(date(2024, 3, 1),)]
+    converted = normalize_dates(spark.sql("SELECT '2024-03-01' AS order_date"))
+    assert values(converted) == [(date(2024, 3, 1),)]
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         normalize_dates(spark.sql("SELECT 'soon' AS order_date")).collect()
 

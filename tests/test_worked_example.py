@@ -180,7 +180,8 @@ def test_threshold_segments_come_highest_spend_first(spark, example):
 
 
 def test_order_sequence_comes_by_customer_and_date(spark, example):
-    sequence = warehouse.order_sequence(spark, example).drop("customer_id", "order_id", "order_date")
+    keys = ("customer_id", "order_id", "order_date")
+    sequence = warehouse.order_sequence(spark, example).drop(*keys)
     assert values(sequence)[:6] == [
         ("C1", 60000, None, 4000, None),
         ("C1", 4000, 60000, 20000, 36),

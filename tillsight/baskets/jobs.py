@@ -85,7 +85,8 @@ def cross_sell_offers(
     """Apply the long-tail rules to each customer's purchases and pick three new products."""
     star = Star.from_folder(spark, data_dir)
     owned = clean_summary(star, lambda lines: item_sets(lines, "customer_id"))
-    return offers.cross_sell_offers(owned, Baskets.of_orders(star), min_support, min_count, min_lift)
+    baskets = Baskets.of_orders(star)
+    return offers.cross_sell_offers(owned, baskets, min_support, min_count, min_lift)
 
 
 def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,9 @@ def cross_sell_offers(
         .agg(F.min("weakness").alias("weakness"), F.max("confidence").alias("confidence"))
     )
     chosen = top_per_group(strongest, ["customer_id"], ["weakness", "product_name"], limit)
+    backing = materialize(chosen).join(fired, "customer_id")
     return (
-        lookup(materialize(chosen).join(fired, "customer_id"), rules, ["rule_group", "item"], "left_semi")
+        lookup(backing, rules, ["rule_group", "item"], "left_semi")
         .groupBy("customer_id", "product_name", "position", "confidence")
         .agg(F.count("*").alias("rule_count"))
     )
@@ -74,8 +75,9 @@ def _rule_groups(itemsets: DataFrame, baskets: Baskets, min_lift: float) -> Data
         .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     )
     singles = itemsets.where("size(items) = 1").selectExpr("items[0] AS item", "count")
+    members = itemsets.selectExpr("items AS antecedents", "explode(items) AS item")
     rarest = (
-        lookup(itemsets.selectExpr("items AS antecedents", "explode(items) AS item"), singles, "item")
+        lookup(members, singles, "item")
         .groupBy("antecedents")
         .agg(F.expr("min(struct(count, item)).item AS rarest"))
     )

@@ -56,7 +56,9 @@ def category_adoptions(lines: DataFrame) -> DataFrame:
     )
 
 
-def adoption_paths(adoptions: DataFrame, min_support: float = 0.01, min_count: int = 10) -> DataFrame:
+def adoption_paths(
+    adoptions: DataFrame, min_support: float = 0.01, min_count: int = 10
+) -> DataFrame:
     """The lists of two or more categories that many customers took up on strictly rising dates."""
     sequences, customers = materialize_measured(
         adoptions.selectExpr("items", "times", "1L AS weight"), "count(*)"

@@ -42,7 +42,9 @@ def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_pivot(cohort_counts(spark, data_dir), "num_customers")
 
 
-def retention_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retention_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the cohort retention matrix as CSV, and return it cell by cell."""
     matrix = retention.retention_matrix(_activity(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/retention_matrix"

@@ -86,7 +86,8 @@ def cell_changes(customers: DataFrame) -> DataFrame:
 
 def cohort_retention(counts: DataFrame) -> DataFrame:
     """Each cell's buyers as `retention_pct` of the cohort, to one decimal with halves to even."""
-    return counts.selectExpr(*CELL, "rint(num_customers / cohort_size * 1000) / 10 AS retention_pct")
+    percentage = "rint(num_customers / cohort_size * 1000) / 10 AS retention_pct"
+    return counts.selectExpr(*CELL, percentage)
 
 
 def cohort_pivot(

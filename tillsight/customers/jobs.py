@@ -12,7 +12,13 @@ from tillsight.customers import matching, rfm, segments, value
 from tillsight.defaults import RUN_DATE
 from tillsight.functions.dates import month_start, shift_month
 from tillsight.operators import binning
-from tillsight.quality.cleaning import CUSTOMER_DETAILS, clean_summary, purchase_days, valid_lines
+from tillsight.quality.cleaning import (
+    CUSTOMER_DETAILS,
+    clean_summary,
+    complete_customers,
+    purchase_days,
+    valid_lines,
+)
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
@@ -36,7 +42,8 @@ def rfm_metrics(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> D
 def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who have a clean line, with name, city and state."""
     star = Star.from_folder(spark, data_dir)
-    return clean_summary(star, lambda lines: lines.select("customer_id").distinct(), *CUSTOMER_DETAILS)
+    buyers = valid_lines(star).select("customer_id").distinct()
+    return complete_customers(star).join(buyers, "customer_id", "left_semi")
 
 
 def store_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -158,6 +165,13 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.duplicate_groups(Star.from_folder(spark, data_dir).customers)
 
 
+def merged_customer_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Score and segment people instead of accounts, pooling the sales of probable duplicates."""
+    star = Star.from_folder(spark, data_dir)
+    groups = matching.duplicate_groups(star.customers)
+    return rfm.rfm_scores(matching.pooled_rfm(star, groups, as_of))
+
+
 def lookalike_customers(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, threshold: float = 0.5
 ) -> DataFrame:

@@ -35,11 +35,12 @@ def segment_revenue(segments: DataFrame) -> DataFrame:
 def rule_agreement(raw_rfm: DataFrame, scores: DataFrame) -> DataFrame:
     """Count customers by their threshold segment and their score segment, or 'Unscored'."""
     by_threshold = raw_rfm.select("customer_id", threshold_segment().alias("threshold_segment"))
+    share = "customers / sum(customers) OVER (PARTITION BY threshold_segment) AS share"
     return (
         by_threshold.join(scores.select("customer_id", "segment"), "customer_id", "left")
         .groupBy("threshold_segment", F.expr("coalesce(segment, 'Unscored') AS score_segment"))
         .agg(F.count("*").alias("customers"))
-        .selectExpr("*", "customers / sum(customers) OVER (PARTITION BY threshold_segment) AS share")
+        .selectExpr("*", share)
     )
 
 

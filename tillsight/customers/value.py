@@ -21,7 +21,9 @@ def customer_spend(lines: DataFrame) -> DataFrame:
     return lines.groupBy("customer_id").agg(money_sum("total_amount").alias("monetary"))
 
 
-def revenue_concentration(spend: DataFrame, tier_a_pct: int = 80, tier_b_pct: int = 95) -> DataFrame:
+def revenue_concentration(
+    spend: DataFrame, tier_a_pct: int = 80, tier_b_pct: int = 95
+) -> DataFrame:
     """Order customers by spend, and tier them by the share of revenue that those ahead hold."""
     running = with_running_totals(
         spend,

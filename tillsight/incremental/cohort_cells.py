@@ -23,7 +23,7 @@ class CohortCells:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.activity = BatchTable(spark, f"{folder}/active_months", "customer_id bigint, month date")
+        self.activity = BatchTable(spark, f"{folder}/activity", "customer_id bigint, month date")
         self.cells = cell_table(spark, f"{folder}/cohort_counts")
 
     def merge(self, activity: DataFrame) -> None:

@@ -27,5 +27,6 @@ def rfm_clusters(rfm: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
         return rfm.withColumn("cluster", F.lit(0))
 
     points = rfm.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    model = k_means.fit(points)
     return model.transform(points).drop("features")

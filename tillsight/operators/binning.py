@@ -29,7 +29,8 @@ def quantile_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
     return (
         with_constants(df, scale)
         .selectExpr("*", f"1 + {_cuts_below(column, '_cuts', bins)} AS bin")
-        .selectExpr(*df.columns, "bin", "_edges[bin - 1] AS lower_edge", "_edges[bin] AS upper_edge")
+        .selectExpr("*", "_edges[bin - 1] AS lower_edge", "_edges[bin] AS upper_edge")
+        .drop(*scale.columns)
     )
 
 

@@ -29,7 +29,8 @@ _LINKS = (
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the cleaned, enriched sales lines that the analyses share."""
-    return audits.store_clean_sales(enriched_sales(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return audits.store_clean_sales(enriched_sales(spark, data_dir), folder)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,14 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for child, parent in _LINKS
     ]
     return reduce(DataFrame.union, reports)
+
+
+def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List orders whose lines disagree on customer, store or date, and so count more than once."""
+    return audits.inconsistent_orders(schema.SALES.read(spark, data_dir))
+
+
+def overcharged_lines(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
+    """List amounts far above the list price: likely typing slips, which cleaning lets through."""
+    star = Star.from_folder(spark, data_dir)
+    return audits.overcharged_lines(star.sales, star.products, factor)

@@ -103,7 +103,7 @@ def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_buyer_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a buyer sketch per store and month, and estimate buyers by city and quarter from them."""
+    """Store a buyer sketch per store and month, and roll them up by store city and quarter."""
     lines = clean_amounts(Star.from_folder(spark, data_dir), "store_id", "store_city", "order_date")
     by = ["store_id", "store_city", month_start("order_date").alias("month")]
     stored = save(

@@ -37,6 +37,11 @@ class Table:
         """Scan the table with its declared schema."""
         return spark.read.schema(self.ddl).parquet(self.path(folder))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of `rows`, converted to their declared types."""
+        typed = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()]
+        return rows.selectExpr(*typed)
+
     def schema_problems(self, spark: SparkSession, folder: str) -> list[str]:
         """The declared columns that the stored files lack or hold in another type."""
         found = dict(spark.read.parquet(self.path(folder)).dtypes)

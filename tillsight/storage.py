@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -51,7 +55,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     `spark`, by default the frame's own session.
     """
     spark = spark or df.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
+    path = _new_scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -66,6 +70,20 @@ def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[DataFrame, *t
     return table, *[values[name] for name in named]
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it afterwards, as endless jobs must."""
+    folder = _new_scratch_path(spark)
+    file_system, path = _hadoop_path(spark.sparkContext, folder)
+    file_system.mkdirs(path)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        file_system.delete(path, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system Spark can read."""
     file_system, path = _hadoop_path(spark.sparkContext, pattern)
@@ -75,10 +93,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 
+def _new_scratch_path(spark: SparkSession) -> str:
+    folder = _block_folder.get() or _scratch_folder(spark.sparkContext, shared_root(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 @cache
 def _scratch_folder(context: SparkContext, root: str) -> str:
     """Create this application's own scratch folder, to be removed when the application exits."""

@@ -35,7 +35,7 @@ class CustomerRfm(LiveTable):
     @cached_property
     def totals(self) -> BatchTable:
         schema = f"customer_id bigint, last_purchase date, frequency bigint, monetary {MONEY}"
-        return BatchTable(self.spark, f"{self.folder}/totals", schema, latest_by("customer_id"))
+        return self.table("totals", schema, latest_by("customer_id"))
 
     def updates(self) -> DataFrame:
         lines = self.stream(SALES).where("customer_id IS NOT NULL")
@@ -96,7 +96,7 @@ class LapseAlerts(LiveTable):
     @cached_property
     def gaps(self) -> BatchTable:
         schema = "customer_id bigint, gaps array<struct<last_purchase: date, came_back_on: date>>"
-        return BatchTable(self.spark, f"{self.folder}/gaps", schema, latest_by("customer_id"))
+        return self.table("gaps", schema, latest_by("customer_id"))
 
     def updates(self) -> DataFrame:
         # The calendar bounds a customer's purchase days.

@@ -68,7 +68,9 @@ def stream_return_matching(
     return _caught_up(ReturnMatches, spark, data_dir, output_dir).current()
 
 
-def _caught_up(kind: type[Live], spark: SparkSession, data_dir: str, output_dir: str | None) -> Live:
+def _caught_up(
+    kind: type[Live], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> Live:
     table = kind(spark, data_dir, output_folder(spark, output_dir))
     table.catch_up()
     return table

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.sources.batch_table import BatchTable, Merge
 from tillsight.sources.schema import Table
 from tillsight.sources.star import Star
-from tillsight.storage import materialize
+from tillsight.storage import materialize, short_lived_scratch
 
 # Keep state in RocksDB, where it may outgrow memory, and upload only what each batch changes.
 _STATE_STORE = {
@@ -77,10 +78,15 @@ class LiveTable(ABC):
         pattern = f"{self._data_dir}/{{{table.name}}}.parquet"
         return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(pattern)
 
+    def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
+        """A table that this stream writes."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+
     def _on_batch(self, updates: DataFrame, batch: int) -> None:
         # Stateful steps must run to their end exactly once, whatever `apply` does with their rows.
         # Reading these in the caller's session also restores adaptive execution.
-        self.apply(materialize(updates, self.spark), batch)
+        with short_lived_scratch(self.spark):
+            self.apply(materialize(updates, self.spark), batch)
 
 
 @contextmanager

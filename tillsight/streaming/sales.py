@@ -29,11 +29,11 @@ class CleanSales(LiveTable):
     def lines(self) -> BatchTable:
         types = {column: kind for table in SALES_TABLES for column, kind in table.columns.items()}
         columns = ", ".join(f"{column} {types[column]}" for column in SALES_COLUMNS)
-        return BatchTable(self.spark, f"{self.folder}/lines", f"feed_id bigint, {columns}")
+        return self.table("lines", f"feed_id bigint, {columns}")
 
     @cached_property
     def quarantine(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/quarantine", f"{SALES_FEED.ddl}, reason string")
+        return self.table("quarantine", f"{SALES_FEED.ddl}, reason string")
 
     def updates(self) -> DataFrame:
         return first_seen(self.stream(SALES_FEED), ["feed_id"])
@@ -75,7 +75,7 @@ class DailyCityRevenue(LiveTable):
     @cached_property
     def days(self) -> BatchTable:
         schema = f"order_date date, city string, revenue {MONEY}, units bigint, line_count bigint"
-        return BatchTable(self.spark, f"{self.folder}/days", schema, latest_by("order_date", "city"))
+        return self.table("days", schema, latest_by("order_date", "city"))
 
     def updates(self) -> DataFrame:
         columns = ("order_date", "city", "total_amount", "quantity")
@@ -104,9 +104,8 @@ class BasketPairs(LiveTable):
 
     @cached_property
     def pairs(self) -> BatchTable:
-        return BatchTable(
-            self.spark,
-            f"{self.folder}/pairs",
+        return self.table(
+            "pairs",
             "product_a string, product_b string, basket_count bigint",
             summed_by("product_a", "product_b", count="basket_count"),
         )
@@ -144,7 +143,7 @@ class ReturnMatches(LiveTable):
     @cached_property
     def orders(self) -> BatchTable:
         schema = f"order_id bigint, order_date date, order_amount {MONEY}"
-        return BatchTable(self.spark, f"{self.folder}/orders", schema, latest_by("order_id"))
+        return self.table("orders", schema, latest_by("order_id"))
 
     @cached_property
     def matches(self) -> BatchTable:
@@ -152,7 +151,7 @@ class ReturnMatches(LiveTable):
             "return_id bigint, order_id bigint, return_date date, order_date date,"
             f" order_amount {MONEY}, days_to_return int, status string"
         )
-        return BatchTable(self.spark, f"{self.folder}/matches", schema, latest_by("return_id"))
+        return self.table("matches", schema, latest_by("return_id"))
 
     def updates(self) -> DataFrame:
         orders = (
@@ -175,7 +174,8 @@ class ReturnMatches(LiveTable):
 
         identity = ("return_id", "order_id", "return_date")
         outdated = self.matches.read(batch - 1, only=of_orders(changed_orders)).select(*identity)
-        pending = materialize(updates.where("return_id IS NOT NULL").select(*identity).union(outdated))
+        arrived = updates.where("return_id IS NOT NULL").select(*identity)
+        pending = materialize(arrived.union(outdated))
         orders = self.orders.read(batch, only=of_orders(pending)).selectExpr("*", "true AS found")
         status = """
             CASE

@@ -81,8 +81,7 @@ class Warehouse:
 
     def load_table(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
         """Append rows by position, converting their values to the declared types."""
-        typed = [F.col(column).cast(kind) for column, kind in table.columns.items()]
-        rows.toDF(*table.columns).select(*typed).write.insertInto(self.name_of(table.name), replace)
+        table.conform(rows.toDF(*table.columns)).write.insertInto(self.name_of(table.name), replace)
 
     def _reload(self, table: Table, rows: DataFrame) -> DataFrame:
         checked = with_rejection(rows, table)
@@ -91,12 +90,13 @@ class Warehouse:
             checked.where("rejection IS NOT NULL"), f"{self.location}/rejected/{table.name}"
         )
         null_cells = " + ".join(f"count_if({column} IS NULL)" for column in table.columns)
-        return self.spark.table(self.name_of(table.name)).selectExpr(
+        counts = self.spark.table(self.name_of(table.name)).selectExpr(
             f"'{table.name}' AS table_name",
             "count(*) AS row_count",
             f"count(DISTINCT {table.key}) AS distinct_keys",
             f"{null_cells} AS null_cells",
-        ).withColumn("rejected_rows", rejected.selectExpr("count(*)").scalar())
+        )
+        return counts.withColumn("rejected_rows", rejected.selectExpr("count(*)").scalar())
 
 
 def with_rejection(rows: DataFrame, table: Table) -> DataFrame:
