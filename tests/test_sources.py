@@ -6,9 +6,11 @@ import logging
 import math
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_shop import ODD_TEXTS
 from tests.support import (
@@ -101,7 +103,10 @@ def test_extract_is_the_same_however_the_read_is_split(
     monkeypatch.setenv("TILLSIGHT_JDBC_URL", database_url)
     monkeypatch.setenv("TILLSIGHT_JDBC_CONNECTIONS", str(connections))
     lines = read_jdbc(spark, JdbcSource.from_settings(spark), SALES)
-    assert lines.rdd.getNumPartitions() == connections
+    # Nearly all of the odd shop's order ids lie in the last of the evenly wide ranges.
+    loads = [load for _, load in values(lines.groupBy(F.spark_partition_id()).count())]
+    assert len(loads) <= connections
+    assert max(loads) <= 2.5 * sum(loads) / connections
 
     with caplog.at_level(logging.INFO, "tillsight"):
         extract = extract_sales(spark)
@@ -148,6 +153,18 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert storage.shared_root(spark).removeprefix("file:") in file
 
 
+def test_a_relative_output_folder_is_made_absolute(spark):
+    assert storage.output_folder(spark, "out/") == f"file:{Path.cwd()}/out"
+
+
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = storage.materialize(spark.range(1))
+    with storage.short_lived_scratch(spark):
+        (passing,) = storage.concurrently(spark, [lambda: storage.materialize(spark.range(1))])
+    assert not storage.matching_paths(spark, passing.inputFiles()[0])
+    assert lasting.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.storage import matching_paths
 
@@ -97,10 +98,11 @@ class BatchTable:
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def _read(self, kind: str, batches: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if batches:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[f"{self.path}/{kind}/batch={batch}" for batch in batches])
+        schema, folder = f"{self.schema}, batch bigint", f"{self.path}/{kind}"
+        if not batches:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*[f"{folder}/batch={batch}" for batch in batches])
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         writer = self._conform(rows).write.mode("overwrite")
@@ -108,5 +110,6 @@ class BatchTable:
         writer.parquet(f"{self.path}/{kind}/batch={batch}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        declared = self._read("changes", []).drop("batch").dtypes
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in declared])
+        types = {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
+        typed = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in types.items()]
+        return rows.selectExpr(*typed)

@@ -5,6 +5,7 @@ Nothing here lives on an executor, so losing one never loses a result.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,8 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -36,10 +39,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder the caller chose, or else a new one in shared storage."""
+    """The full address of the folder the caller chose, or else of a new one in shared storage."""
     if chosen:
-        return str(chosen).rstrip("/")
-    return f"{shared_root(spark)}/tillsight-output-{uuid.uuid4().hex}"
+        file_system, path = _hadoop_path(spark.sparkContext, str(chosen))
+        return file_system.makeQualified(path).toString()
+    folder = f"{shared_root(spark)}/tillsight-output-{uuid.uuid4().hex}"
+    log.info("writing outputs to %s", folder)
+    return folder
 
 
 def save(df: DataFrame, path: str) -> DataFrame:
@@ -84,6 +90,12 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder if it is missing, on any file system Spark can write."""
+    file_system, path = _hadoop_path(spark.sparkContext, folder)
+    file_system.mkdirs(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system Spark can read."""
     file_system, path = _hadoop_path(spark.sparkContext, pattern)

@@ -13,7 +13,14 @@ from tillsight.operators.joins import lookup
 from tillsight.quality.audits import key_violations
 from tillsight.sources.schema import STAR_TABLES, Table
 from tillsight.sources.star import Star, qualified
-from tillsight.storage import concurrently, materialize, materialize_measured, output_folder, save
+from tillsight.storage import (
+    concurrently,
+    make_folder,
+    materialize,
+    materialize_measured,
+    output_folder,
+    save,
+)
 
 PROFILE_VIEW = "customer_profile"
 
@@ -75,9 +82,12 @@ class Warehouse:
         for table in STAR_TABLES:
             limited = {column: f"varchar({limit})" for column, limit in table.text_limits.items()}
             columns = ", ".join(map(" ".join, {**table.columns, **limited}.items()))
-            name, folder = self.name_of(table.name), _quoted(f"{self.location}/{table.name}")
+            name, folder = self.name_of(table.name), f"{self.location}/{table.name}"
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
+            make_folder(self.spark, folder)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(folder)}"
+            )
 
     def load_table(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
         """Append rows by position, converting their values to the declared types."""
