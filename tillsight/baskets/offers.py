@@ -34,12 +34,11 @@ def cross_sell_offers(
 
     # Looking a group up by its rarest antecedent keeps the customers tested against it few.
     triggers = groups.selectExpr("rarest", "rule_group", "antecedents", "rules.item AS offers")
+    unowned = f"array_except(slice(offers, 1, size(items) + {limit:d}), items)"
     fired = materialize(
         lookup(materialize(owned).selectExpr("*", "explode(items) AS rarest"), triggers, "rarest")
         .where("size(array_except(antecedents, items)) = 0")
-        .selectExpr(
-            "customer_id", "rule_group", f"slice(array_except(offers, items), 1, {limit}) AS best"
-        )
+        .selectExpr("customer_id", "rule_group", f"slice({unowned}, 1, {limit:d}) AS best")
         .where("size(best) > 0")
     )
 

@@ -1,10 +1,12 @@
 """The business rules that turn measures and scores into named bands and segments.
 
-In every rule the first match wins, and a null measure meets no test.
+In every list of rules the first match wins, and a null measure meets no test.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,57 +21,68 @@ MID_SPEND = 10_000
 # Orders that make a repeat buyer.
 REPEAT_ORDERS = 2
 
-THRESHOLD_SEGMENTS = ("Champion", "Loyal Customer", "Recent Customer", "Churn Risk", "Average")
-
+# The bands of recency and of spend, each with its test.
+RECENCY_BANDS = {
+    "Recent buyer": "recency <= {recent}",
+    "Moderate": "recency <= {lapsed}",
+    "Lapsed": "true",
+}
+SPEND_BANDS = {
+    "High value": "monetary >= {high}",
+    "Mid value": "monetary >= {mid}",
+    "Low value": "true",
+}
+
+# The segments by fixed thresholds. A repeat buyer is never a churn risk.
+THRESHOLD_SEGMENTS = {
+    "Champion": "recency <= {recent} AND frequency >= {repeat}",
+    "Loyal Customer": "frequency >= {repeat}",
+    "Recent Customer": "recency <= {recent}",
+    "Churn Risk": "recency > {lapsed}",
+    "Average": "true",
+}
+
+# The segments by recency and frequency score. The spend score plays no part.
 CHAMPIONS = "Champions"
+SCORE_SEGMENTS = {
+    CHAMPIONS: "r >= 4 AND f >= 4",
+    "Loyal Customers": "r >= 3 AND f >= 3",
+    "New Customers": "r >= 4",
+    "At Risk": "r <= 2 AND f >= 3",
+    "Churn Risk": "r <= 2",
+    "Average": "true",
+}
 
 
-def recency_label(recent: int = RECENT_DAYS, moderate: int = LAPSED_DAYS) -> Column:
+def recency_label(recent: int = RECENT_DAYS, lapsed: int = LAPSED_DAYS) -> Column:
     """The band of the `recency` column."""
-    days = F.col("recency")
-    return (
-        F.when(days <= recent, "Recent buyer")
-        .when(days <= moderate, "Moderate")
-        .otherwise("Lapsed")
-    )
+    return F.expr(_first_match(RECENCY_BANDS, recent=recent, lapsed=lapsed))
 
 
 def monetary_label(high: int = HIGH_SPEND, mid: int = MID_SPEND) -> Column:
     """The band of the `monetary` column."""
-    spend = F.col("monetary")
-    return (
-        F.when(spend >= high, "High value").when(spend >= mid, "Mid value").otherwise("Low value")
-    )
+    return F.expr(_first_match(SPEND_BANDS, high=high, mid=mid))
+
+
+def threshold_segment(
+    recent: int = RECENT_DAYS, lapsed: int = LAPSED_DAYS, repeat: int = REPEAT_ORDERS
+) -> Column:
+    """The segment that the columns `recency` and `frequency` give."""
+    return F.expr(threshold_segment_sql(recent, lapsed, repeat))
 
 
 def threshold_segment_sql(
     recent: int = RECENT_DAYS, lapsed: int = LAPSED_DAYS, repeat: int = REPEAT_ORDERS
 ) -> str:
     """`threshold_segment` as SQL text, for reports that are stored in the catalog."""
-    return f"""
-        CASE
-            WHEN frequency >= {repeat:d}
-                THEN if(recency <= {recent:d}, 'Champion', 'Loyal Customer')
-            WHEN recency <= {recent:d} THEN 'Recent Customer'
-            WHEN recency > {lapsed:d} THEN 'Churn Risk'
-            ELSE 'Average'
-        END"""
+    return _first_match(THRESHOLD_SEGMENTS, recent=recent, lapsed=lapsed, repeat=repeat)
 
 
-def threshold_segment(
-    recent: int = RECENT_DAYS, lapsed: int = LAPSED_DAYS, repeat: int = REPEAT_ORDERS
-) -> Column:
-    """One of five segments from `recency` and `frequency`. A repeat buyer is never a churn risk."""
-    return F.expr(threshold_segment_sql(recent, lapsed, repeat))
+def score_segment() -> Column:
+    """The segment that the score columns `r` and `f` give."""
+    return F.expr(_first_match(SCORE_SEGMENTS))
 
 
-def score_segment() -> Column:
-    """One of six segments from the scores `r` and `f`. The spend score plays no part."""
-    return F.expr("""
-        CASE
-            WHEN least(r, f) >= 4 THEN 'Champions'
-            WHEN least(r, f) >= 3 THEN 'Loyal Customers'
-            WHEN r >= 4 THEN 'New Customers'
-            WHEN r <= 2 THEN if(f >= 3, 'At Risk', 'Churn Risk')
-            ELSE 'Average'
-        END""")
+def _first_match(rules: Mapping[str, str], **thresholds: int) -> str:
+    cases = [f"WHEN {test.format(**thresholds)} THEN '{label}'" for label, test in rules.items()]
+    return f"CASE {' '.join(cases)} END"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days_since, month_start, utc_date
 from tillsight.functions.numbers import MONEY
-from tillsight.operators.joins import join_null_safe, lookup
+from tillsight.operators.joins import join_null_safe
 from tillsight.sources.batch_table import BatchTable
 from tillsight.storage import materialize_measured
 
@@ -25,7 +25,10 @@ class CustomerTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = BatchTable(
-            spark, f"{folder}/counted_orders", "customer_id bigint, order_id bigint, feed_id bigint"
+            spark,
+            f"{folder}/ledger",
+            f"customer_id bigint, order_id bigint, order_date date, total_amount {MONEY},"
+            " feed_id bigint",
         )
         self.totals = BatchTable(
             spark,
@@ -38,9 +41,9 @@ class CustomerTotals:
     def initialize(self, sales: DataFrame) -> None:
         """Build the totals from the whole history, unless an earlier run has."""
         if not self.totals.batches():
-            lines = sales.selectExpr("*", "bigint(NULL) AS feed_id")
-            self.ledger.write(0, lines.select(*_ORDER, "feed_id").distinct())
-            self.totals.write(0, _add_up(_orders(lines).withColumn("frequency", F.lit(1))))
+            self.ledger.write(0, _orders(sales).selectExpr("*", "NULL AS feed_id"))
+            orders = self.ledger.read_batch(0).selectExpr("*", "1 AS frequency", "0 AS added_lines")
+            self.totals.write(0, _totals_of(orders))
 
     def merge(self, lines: DataFrame) -> None:
         """Add the feed's typed lines that aren't counted yet, one batch per month of sending."""
@@ -67,23 +70,27 @@ class CustomerTotals:
 
     def _merge_batch(self, lines: DataFrame) -> None:
         last = self.totals.last_batch()
-        touched = lines.select("order_id").distinct()
-        continued = lookup(self.ledger.read(last), touched, "order_id", "left_semi")
+        continued = self.ledger.read(last, only=lines.select("order_id"))
         # An order that earlier batches have counted adds nothing to the frequency.
         counted = continued.selectExpr(*_ORDER, "0 AS frequency").distinct()
         orders = join_null_safe(_orders(lines), counted, _ORDER, "left").fillna({"frequency": 1})
         self.ledger.write(last + 1, lines)
-        self.totals.write(last + 1, _add_up(orders))
+        self.totals.write(last + 1, _totals_of(orders))
 
 
 def _orders(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_ORDER).agg(
-        F.max("order_date").alias("last_purchase"),
-        F.sum("total_amount").alias("monetary"),
-        F.count("feed_id").alias("added_lines"),
+        F.max("order_date").alias("order_date"),
+        F.sum("total_amount").alias("total_amount"),
+        F.count("*").alias("added_lines"),
     )
 
 
+def _totals_of(orders: DataFrame) -> DataFrame:
+    names = {"order_date": "last_purchase", "total_amount": "monetary"}
+    return _add_up(orders.withColumnsRenamed(names))
+
+
 def _add_up(totals: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("frequency", "monetary", "added_lines")]
     return totals.groupBy("customer_id").agg(F.max("last_purchase").alias("last_purchase"), *sums)

@@ -175,7 +175,8 @@ def with_neighbours(
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Each group's first `limit` rows, numbered in `position`.
 
-    Spark applies the limit in every task before the shuffle, so large groups cost nothing extra.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a large group is
+    never gathered.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("position", position).where(F.col("position") <= limit)

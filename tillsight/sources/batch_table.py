@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.operators.joins import lookup
 from tillsight.storage import matching_paths
 
 # Combines the rows of several batches, told apart by a `batch` column, into the current rows.
@@ -61,23 +62,21 @@ class BatchTable:
         self.write(last + 1, rows)
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store one batch's rows."""
+        """Store one batch's rows. If batches are merged, it must hold each key once."""
         self._write("changes", batch, rows)
-        if self.merge and sum(map(len, self._parts(batch).values())) > self.snapshot_every:
+        if self.merge and sum(map(len, self._parts(batch))) > self.snapshot_every:
             self._write("snapshots", batch, self.read(batch))
 
-    def read(self, through: int | None = None, only: Merge | None = None) -> DataFrame:
+    def read(self, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of batch `through`.
 
-        `only` narrows the stored rows to some keys before they are merged.
+        `only`, a single column of ids, narrows the rows to those ids before they are merged.
         """
-        parts = self._parts(through)
-        rows = self._read("snapshots", parts["snapshots"]).union(
-            self._read("changes", parts["changes"])
-        )
-        if only:
-            rows = only(rows)
-        if self.merge and parts["changes"]:
+        snapshot, changes = self._parts(through)
+        rows = self._read("snapshots", snapshot).union(self._read("changes", changes))
+        if only is not None and snapshot + changes:
+            rows = _with_ids(rows, only)
+        if self.merge and len(snapshot + changes) > 1:
             rows = self.merge(rows)
         return self._conform(rows)
 
@@ -85,13 +84,12 @@ class BatchTable:
         """The rows that one batch wrote."""
         return self._conform(self._read("changes", [batch]))
 
-    def _parts(self, through: int | None) -> dict[str, list[int]]:
+    def _parts(self, through: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches after it."""
         last = float("inf") if through is None else through
-        snapshots = [batch for batch in self._complete("snapshots") if batch <= last][-1:]
-        covered = max(snapshots, default=-1)
-        changes = [batch for batch in self.batches() if covered < batch <= last]
-        return {"snapshots": snapshots, "changes": changes}
+        snapshot = [batch for batch in self._complete("snapshots") if batch <= last][-1:]
+        covered = max(snapshot, default=-1)
+        return snapshot, [batch for batch in self.batches() if covered < batch <= last]
 
     def _complete(self, kind: str) -> list[int]:
         markers = matching_paths(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS")
@@ -113,3 +111,10 @@ class BatchTable:
         types = {field.name: field.dataType for field in StructType.fromDDL(self.schema)}
         typed = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in types.items()]
         return rows.selectExpr(*typed)
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    # Ids mostly rise with time, so their range alone keeps most of the history out of the join.
+    (column,) = ids.columns
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    return lookup(rows.where(F.col(column).between(low, high)), ids.distinct(), column, "left_semi")

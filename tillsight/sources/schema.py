@@ -34,8 +34,8 @@ class Table:
         return f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Scan the table with its declared schema."""
-        return spark.read.schema(self.ddl).parquet(self.path(folder))
+        """Scan the table with its declared schema, however its folder is partitioned."""
+        return spark.read.schema(self.ddl).parquet(self.path(folder)).selectExpr(*self.columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, converted to their declared types."""

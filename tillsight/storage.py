@@ -127,6 +127,6 @@ def _scratch_folder(context: SparkContext, root: str) -> str:
     return folder
 
 
-def _hadoop_path(context: SparkContext, location: str):
+def _hadoop_path(context: SparkContext, location: str) -> tuple[Any, Any]:
     path = context._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

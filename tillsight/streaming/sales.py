@@ -121,6 +121,7 @@ class BasketPairs(LiveTable):
         gains = materialize(
             meetings(orders, "added", "items", longest)
             .where("item_a < item_b OR array_contains(known, item_b)")
+            .selectExpr("least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b")
             .groupBy("item_a", "item_b")
             .agg(F.count("*").alias("basket_count"))
         )
@@ -168,15 +169,11 @@ class ReturnMatches(LiveTable):
         changed_orders = updates.where("return_id IS NULL")
         self.orders.write(batch, changed_orders)
 
-        def of_orders(rows: DataFrame):
-            ids = rows.select("order_id").distinct()
-            return lambda stored: lookup(stored, ids, "order_id", "left_semi")
-
         identity = ("return_id", "order_id", "return_date")
-        outdated = self.matches.read(batch - 1, only=of_orders(changed_orders)).select(*identity)
+        outdated = self.matches.read(batch - 1, only=changed_orders.select("order_id"))
         arrived = updates.where("return_id IS NOT NULL").select(*identity)
-        pending = materialize(arrived.union(outdated))
-        orders = self.orders.read(batch, only=of_orders(pending)).selectExpr("*", "true AS found")
+        pending = materialize(arrived.union(outdated.select(*identity)))
+        orders = self.orders.read(batch, only=pending.select("order_id"))
         status = """
             CASE
                 WHEN found IS NULL THEN 'no_order'
@@ -184,10 +181,12 @@ class ReturnMatches(LiveTable):
                 WHEN days_to_return < 0 THEN 'before_order'
                 ELSE 'matched'
             END AS status"""
-        matched = lookup(pending, orders, "order_id", "left").withColumn(
-            "days_to_return", F.datediff("return_date", "order_date")
+        matched = (
+            lookup(pending, orders.selectExpr("*", "true AS found"), "order_id", "left")
+            .selectExpr("*", "datediff(return_date, order_date) AS days_to_return")
+            .selectExpr("*", status)
         )
-        self.matches.write(batch, matched.selectExpr("*", status))
+        self.matches.write(batch, matched)
 
     def current(self) -> DataFrame:
         return self.matches.read()
