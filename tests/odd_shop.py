@@ -100,6 +100,7 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
         spoiled((n, 2**32 + rng.randrange(-1, 530, 7), day(), rng.choice(reasons)), chance=0.08)
         for n in range(90)
     ]
+    returns += [(90 + n, 2**32 - 1, day(), f"own words {n}") for n in range(5)]
     messages = [message(n) for n in range(300)]
     changes = [(n, moment(), *account(rng.randrange(90, 140))) for n in range(80)]
     changes.append((80, moment(), None, "No id", "", "", None))

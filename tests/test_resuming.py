@@ -6,6 +6,7 @@ after its first write, and then started again.
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pytest
@@ -133,10 +134,15 @@ def test_a_late_line_withdraws_an_alert_from_a_running_stream(spark, tmp_path):
         query.stop()
 
 
-def test_a_backlog_is_read_in_limited_batches(spark, tmp_path):
+def test_a_backlog_is_read_in_limited_batches_and_an_old_file_still_counts(spark, tmp_path):
     folder = simple_shop(tmp_path / "in", [(1, 1, "a", "2024-01-01", 1)])
     add_rows(folder, SALES, [(2, 1, 0, 1, "2024-01-01", 1, 2)])
     live = DailyCityRevenue(spark, folder, str(tmp_path), files_per_batch=1)
     live.catch_up()
     assert live.days.batches() == [0, 1]
     assert values(live.current().select("revenue", "line_count")) == [(3, 2)]
+
+    add_rows(folder, SALES, [(3, 1, 0, 1, "2024-01-01", 1, 4)])
+    os.utime(f"{SALES.path(folder)}/part-002.parquet", (1e9, 1e9))
+    live.catch_up()
+    assert values(live.current().select("revenue", "line_count")) == [(7, 3)]

@@ -10,9 +10,10 @@ from tillsight.sources.batch_table import BatchTable, summed_by
 
 
 def cell_table(spark: SparkSession, path: str) -> BatchTable:
-    """Buyers per cohort cell, stored as the sum of each batch's changes."""
+    """Buyers per cohort cell. The table is small, so every batch's changes are merged at once."""
     schema = "cohort_month string, months_since_join int, num_customers bigint"
-    return BatchTable(spark, path, schema, summed_by(*CELL, count="num_customers"))
+    merge = summed_by(*CELL, count="num_customers")
+    return BatchTable(spark, path, schema, merge, snapshot_every=1)
 
 
 class CohortCells:

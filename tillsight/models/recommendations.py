@@ -9,6 +9,7 @@ from tillsight.baskets.encoding import Baskets
 from tillsight.operators.cooccurrence import item_counts
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import top_per_group, with_position
+from tillsight.session import shuffle_partitions
 from tillsight.storage import materialize, materialize_measured
 
 # An affinity needs this many shared baskets, and is damped as if the product had this many more.
@@ -43,6 +44,8 @@ def recommend(owned: DataFrame, baskets: Baskets, limit: int = 10) -> DataFrame:
         .where(F.col("affinity") >= _MIN_AFFINITY)
     )
 
+    # Customers are placed once, so that their many candidates are scored without a shuffle.
+    owned = owned.repartition(shuffle_partitions(owned.sparkSession), "customer_id")
     related = lookup(owned.selectExpr("*", "explode(items) AS cue"), affinities, "cue")
     # Without an affinity, only the most popular products that the customer lacks can place.
     ranks = owned.selectExpr("*", f"explode(sequence(1L, size(items) + {limit:d})) AS rank")

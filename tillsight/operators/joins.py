@@ -39,9 +39,11 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     hot = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
-    dealt = join_null_safe(rows, hot, keys, "left").withColumn(
-        "_piece", F.expr("spark_partition_id() % coalesce(_pieces, 1)")
-    )
+    # Other values spread a key's rows, and the input partition spreads identical copies. Neither
+    # changes when a lost task is run again.
+    others = [column for column in rows.columns if column not in keys][:2]
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *others), F.coalesce("_pieces", F.lit(1)))
+    dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", piece.cast("int"))
     copied = join_null_safe(table, hot, keys, "left").withColumn(
         "_piece", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
     )

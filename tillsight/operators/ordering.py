@@ -126,7 +126,7 @@ def rows_at_positions(
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        slices.join(wanted, part, "left_semi")
+        _task_per_slice(slices.join(wanted, part, "left_semi"))
         .withColumn("_through", F.sum("count").over(so_far))
         .join(wanted, part)
         .selectExpr("*", "posexplode(_positions) AS (slot, _position)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.baskets.encoding import Baskets
 from tillsight.operators.cooccurrence import item_counts
 from tillsight.operators.joins import lookup
+from tillsight.storage import materialize
 
 
 def product_return_rates(baskets: Baskets, returns: DataFrame) -> DataFrame:
@@ -16,11 +17,10 @@ def product_return_rates(baskets: Baskets, returns: DataFrame) -> DataFrame:
     A return names no product, so it counts for all of its order's. Reasons ignore case and outer
     spaces, and count once per order. The baskets must have their `order_id`.
     """
-    # Every returned order gets a row without a reason, beside one for each reason given.
-    marks = returns.where("order_id IS NOT NULL").selectExpr(
-        "order_id", "stack(2, NULL, nullif(lower(trim(reason)), '')) AS reason"
-    )
-    returned = lookup(marks.distinct(), baskets.table, "order_id")
+    returns = returns.where("order_id IS NOT NULL")
+    # Every returned order gets a row without a reason, beside those for its reasons.
+    marks = returns.selectExpr("order_id", "string(NULL) AS reason").distinct()
+    returned = lookup(materialize(marks.union(_contending(returns))), baskets.table, "order_id")
     outcomes = (
         item_counts(returned, by=["reason"])
         .groupBy("item")
@@ -37,3 +37,18 @@ def product_return_rates(baskets: Baskets, returns: DataFrame) -> DataFrame:
         "returned_orders / count AS return_rate",
         "usual.reason AS top_reason",
     )
+
+
+def _contending(returns: DataFrame) -> DataFrame:
+    """Each order's distinct reasons that could be a product's usual one.
+
+    Reasons are free text, so one order may have any number that no other order has. Only the first
+    of those can win a tie, and the rest needn't be set against the order's products.
+    """
+    given = returns.selectExpr("order_id", "lower(trim(reason)) AS reason").where("reason != ''")
+    usage = given.groupBy("reason").agg(
+        F.expr("min(order_id) AS only_order"), F.expr("min(order_id) < max(order_id) AS recurs")
+    )
+    recurring = lookup(given, usage.where("recurs"), "reason", "left_semi")
+    one_off = usage.where("NOT recurs").groupBy("only_order").agg(F.min("reason"))
+    return recurring.select("order_id", "reason").distinct().union(one_off)

@@ -73,10 +73,11 @@ class LiveTable(ABC):
 
     def stream(self, table: Table) -> DataFrame:
         """An input table as a stream, with its declared schema."""
-        reader = self.spark.readStream.schema(table.ddl)
+        # By default Spark would skip a file that arrives with a timestamp over a week old.
+        options = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
         # As a pattern, the path may be one file as well as a folder that files are added to.
         pattern = f"{self._data_dir}/{{{table.name}}}.parquet"
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
         """A table that this stream writes."""
