@@ -150,6 +150,10 @@ def test_rerunning_one_snapshot_replaces_only_that_one(spark, tmp_path):
         (1, "Average"),
     ]
 
+    emptied = monthly_segment_history(spark, corrected, str(tmp_path), date(2024, 2, 1), months=1)
+    assert values(emptied) == []
+    assert spark.read.parquet(str(tmp_path / "segment_snapshots")).count() == 2
+
 
 def test_command_line_passes_options_and_saves_the_result(spark, tmp_path, capsys):
     folder = simple_shop(tmp_path / "in", [(1, 1, "a", "2024-01-01", 10)])

@@ -98,13 +98,13 @@ def substitutes(
 
     A product's context is the companions that it has at least `companion_lift` with, which leaves
     out the staples. `similarity` is the Jaccard index of two contexts. Pairs that share baskets
-    as often as chance predicts, or more, are complements and don't qualify.
+    as often as chance predicts, or more, are complements and don't qualify. Fewer than `min_count`
+    shared baskets are evidence of neither.
     """
     total = f"{baskets.count}L"
-    together = materialize(baskets.companions(1))
+    together = materialize(baskets.companions(min_count))
     contexts, longest = materialize_measured(
-        together.where(F.col("count") >= min_count)
-        .where(lift_at_least("count", "item_count", "other_count", total, companion_lift))
+        together.where(lift_at_least("count", "item_count", "other_count", total, companion_lift))
         .groupBy("other")
         .agg(F.collect_list("item").alias("items")),
         "coalesce(max(size(items)), 0)",

@@ -17,7 +17,7 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_position
 from tillsight.quality.cleaning import clean_lines
 from tillsight.sources.star import Star
-from tillsight.storage import materialize, materialize_measured
+from tillsight.storage import materialize_all, materialize_measured
 
 
 def item_code() -> Column:
@@ -85,8 +85,8 @@ class Baskets:
 
     def pairs(self, min_count: int, by: Sequence[str] = ()) -> DataFrame:
         """`pair_counts` with each item's own count, as `count_a` and `count_b`."""
-        singles = materialize(self.item_counts(by))
-        pairs = counted = materialize(self.pair_counts(min_count, by))
+        singles, counted = materialize_all(self.item_counts(by), self.pair_counts(min_count, by))
+        pairs = counted
         for side in ("a", "b"):
             own = singles.toDF(*by, f"item_{side}", f"count_{side}")
             pairs = lookup(pairs, own, [*by, f"item_{side}"], skewed_like=counted)

@@ -11,7 +11,7 @@ from tillsight.operators.cooccurrence import item_counts, meetings
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_neighbours
 from tillsight.operators.patterns import frequent_sequences
-from tillsight.storage import materialize, materialize_measured
+from tillsight.storage import materialize_all, materialize_measured
 
 
 def next_order_transitions(lines: DataFrame, catalogue: Catalogue, min_steps: int = 5) -> DataFrame:
@@ -27,16 +27,15 @@ def next_order_transitions(lines: DataFrame, catalogue: Catalogue, min_steps: in
         .selectExpr("customer_id", "items", "next.items AS next_items"),
         "coalesce(max(size(items)), 0)",
     )
-    transitions = materialize(
+    transitions, departures = materialize_all(
         meetings(steps, "items", "next_items", longest)
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
-        .where(F.col("step_count") >= min_steps)
+        .where(F.col("step_count") >= min_steps),
+        item_counts(steps).toDF("item_a", "departures"),
     )
-    departures = materialize(item_counts(steps)).toDF("item_a", "departures")
-    return catalogue.named(
-        lookup(transitions, departures, "item_a"), from_product="item_a", to_product="item_b"
-    ).selectExpr(
+    rated = lookup(transitions, departures, "item_a")
+    return catalogue.named(rated, from_product="item_a", to_product="item_b").selectExpr(
         "from_product",
         "to_product",
         "step_count",

@@ -111,13 +111,11 @@ def monthly_segment_history(
 
     Snapshots of other months that are already stored stay as they are.
     """
-    first, last = shift_month(as_of, 1 - months), shift_month(as_of, 0)
+    days = [shift_month(as_of, offset) for offset in range(1 - months, 1)]
     star = Star.from_folder(spark, data_dir)
-    stored = segments.store_snapshots(
-        segments.monthly_snapshots(star.sales, star.customers, first, last),
-        f"{output_folder(spark, output_dir)}/segment_snapshots",
-    )
-    return segments.segment_sizes(stored.where(F.col("snapshot_date").between(first, last)))
+    snapshots = segments.monthly_snapshots(star.sales, star.customers, days[0], days[-1])
+    path = f"{output_folder(spark, output_dir)}/segment_snapshots"
+    return segments.segment_sizes(segments.store_snapshots(snapshots, days, path))
 
 
 def segment_mix_projection(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillsight.customers.rfm import rfm_scores
 from tillsight.functions.dates import date_sql, days_since, month_start, months_apart
 from tillsight.functions.labels import THRESHOLD_SEGMENTS, threshold_segment
 from tillsight.functions.numbers import money_or_zero, money_sum
+from tillsight.storage import matching_paths, save
 
 
 def segment_revenue(segments: DataFrame) -> DataFrame:
@@ -126,11 +128,25 @@ def monthly_snapshots(lines: DataFrame, customers: DataFrame, first: date, last:
     )
 
 
-def store_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
-    """Store snapshots by date, replacing only the dates among them; returns all stored ones."""
-    writer = snapshots.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    return snapshots.sparkSession.read.schema(snapshots.schema).parquet(path)
+def store_snapshots(snapshots: DataFrame, days: Sequence[date], path: str) -> DataFrame:
+    """Replace the stored snapshots of these days, leaving all others, and read them back."""
+    spark, written = snapshots.sparkSession, Observation()
+    (
+        snapshots.hint("rebalance", "snapshot_date")
+        .observe(written, F.expr("string(min(snapshot_date)) AS first"))
+        .write.partitionBy("snapshot_date")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(path)
+    )
+    # Spark replaces only the days that get rows, and those before the first sale get none.
+    first = written.get["first"]
+    for day in days:
+        folder = f"{path}/snapshot_date={day}"
+        if (first is None or str(day) < first) and matching_paths(spark, folder):
+            save(snapshots.drop("snapshot_date").limit(0), folder)
+    stored = spark.read.schema(snapshots.schema).parquet(path)
+    return stored.where(F.col("snapshot_date").between(min(days), max(days)))
 
 
 def segment_sizes(snapshots: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -66,6 +66,11 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames at the same time."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, df) for df in frames])
+
+
 def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[Any, ...]]:
     """`materialize`, followed by the values of SQL aggregates taken during the write."""
     written = Observation()

@@ -72,6 +72,7 @@ def order_sequence(star: Star) -> DataFrame:
         money_sum("total_amount").alias("total_amount")
     )
     named = sales_with_customer(orders, star)
+    # Finding the neighbours sorts the rows, so the report needs no second sort.
     sequenced = with_neighbours(named, "customer_id", sequence, ["order_date", "total_amount"])
     return sequenced.selectExpr(
         "customer_id",
