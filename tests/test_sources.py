@@ -28,7 +28,7 @@ from tillsight.sources.batch_table import BatchTable, latest_by, summed_by
 from tillsight.sources.csv_files import export_csv, write_csv
 from tillsight.sources.jdbc import JdbcSource, read_jdbc
 from tillsight.sources.schema import SALES, SALES_TABLES, STORES
-from tillsight.sources.star import check_inputs
+from tillsight.sources.star import Star, check_inputs
 from tillsight.warehouse.extract import extract_sales
 
 
@@ -136,6 +136,11 @@ def test_input_check_names_every_difference(spark, tmp_path):
         check_inputs(spark, str(tmp_path), [STORES])
 
 
+def test_a_star_of_frames_needs_only_the_tables_that_are_read(spark):
+    stores = frame(spark, STORES.ddl, [(1, "Port")])
+    assert values(Star.from_frames(dim_store=stores).stores) == [(1, "Port")]
+
+
 def test_dates_given_as_text_are_converted_or_refused(spark):
     converted = normalize_dates(spark.sql("SELECT '2024-03-01' AS order_date"))
     assert values(converted) == [(date(2024, 3, 1),)]

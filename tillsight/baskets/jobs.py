@@ -23,7 +23,10 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the baskets as a sparse order-by-product matrix, beside the list of its columns."""
+    """Store the baskets as a sparse order-by-product matrix, beside the list of its columns.
+
+    One row per order, with the numbers of the columns that are true.
+    """
     folder = output_folder(spark, output_dir)
     baskets = _baskets(spark, data_dir)
     columns = save(encoding.matrix_columns(baskets), f"{folder}/basket_matrix_columns")
@@ -33,7 +36,11 @@ def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """Find every product combination, of any size, that reaches the minimum support."""
+    """Find every product combination, of any size, that reaches the minimum support.
+
+    One row per set of product names. Support is its share of all baskets, and the bound is
+    inclusive.
+    """
     baskets = _baskets(spark, data_dir)
     return rules.frequent_itemsets(baskets, min_support).selectExpr(
         "items",
@@ -46,7 +53,10 @@ def frequent_itemsets(
 def approx_frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = 0.01, min_count: int = 20
 ) -> DataFrame:
-    """Explore frequent combinations on a sample of orders, with supports within a tenth."""
+    """Explore frequent combinations on a sample of orders, with supports within a tenth.
+
+    One row per set of product names. Sets close to the threshold may be in or out.
+    """
     return rules.sampled_itemsets(Star.from_folder(spark, data_dir), min_support, min_count)
 
 
@@ -57,7 +67,10 @@ def basket_rules(
     min_support: float = MIN_SUPPORT,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Mine and export the rules on which products are bought together, with twelve measures."""
+    """Mine and export the rules on which products are bought together, with twelve measures.
+
+    One row per way of splitting a frequent set in two that has at least `min_lift`.
+    """
     folder = output_folder(spark, output_dir)
     return rules.export_rules(_baskets(spark, data_dir), folder, min_support, min_lift)
 
@@ -69,7 +82,10 @@ def long_tail_basket_rules(
     min_count: int = LONG_TAIL_COUNT,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Mine rules at a support low enough to reach beyond the staples."""
+    """Mine rules at a support low enough to reach beyond the staples.
+
+    One row per rule, with its support, confidence and lift.
+    """
     return rules.mine_rules(_baskets(spark, data_dir), min_support, min_lift, min_count).select(
         "antecedents", "consequents", "basket_count", "support", "confidence", "lift"
     )
@@ -82,7 +98,10 @@ def cross_sell_offers(
     min_count: int = LONG_TAIL_COUNT,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Apply the long-tail rules to each customer's purchases and pick three new products."""
+    """Apply the long-tail rules to each customer's purchases and pick three new products.
+
+    One row per customer and offer, with the best confidence and the number of rules behind it.
+    """
     star = Star.from_folder(spark, data_dir)
     owned = clean_summary(star, lambda lines: item_sets(lines, "customer_id"))
     baskets = Baskets.of_orders(star)
@@ -90,7 +109,11 @@ def cross_sell_offers(
 
 
 def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every product its five strongest companions, for 'also bought' displays."""
+    """Give every product its five strongest companions, for 'also bought' displays.
+
+    One row per product and companion that share five baskets or more, no fewer than chance
+    predicts.
+    """
     return companions.also_bought(_baskets(spark, data_dir))
 
 
@@ -100,7 +123,10 @@ def segment_basket_pairs(
     as_of: date = RUN_DATE,
     min_support: float = LONG_TAIL_SUPPORT,
 ) -> DataFrame:
-    """Find the product pairs that sell together within each customer segment, to tailor bundles."""
+    """Find the product pairs that sell together within each customer segment, to tailor bundles.
+
+    One row per segment and pair, with support and lift taken among that segment's baskets alone.
+    """
     star = Star.from_folder(spark, data_dir)
     segments = materialize(rfm_scores(clean_rfm(star, as_of)).select("customer_id", "segment"))
     orders = item_sets(valid_lines(star), "customer_id", "order_id")
@@ -110,29 +136,47 @@ def segment_basket_pairs(
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products that are bought together, directly or through others, for shelf layout."""
+    """Group products that are bought together, directly or through others, for shelf layout.
+
+    One row per product. Two are linked if they share at least three baskets, and a twentieth of
+    those that hold either.
+    """
     return companions.affinity_groups(_baskets(spark, data_dir))
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how central they are in the bought-together network."""
+    """Rank products by how central they are in the bought-together network.
+
+    One row per product, with its PageRank. Central products make good anchors for promotions.
+    """
     return companions.centrality(_baskets(spark, data_dir))
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which products stand in for each other, to keep them out of cross-selling offers."""
+    """Learn which products stand in for each other, to keep them out of cross-selling offers.
+
+    One row per product and each of up to five others that are bought with the same things but not
+    with it.
+    """
     return companions.substitutes(_baskets(spark, data_dir))
 
 
 def next_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which products tend to follow which in a customer's next order."""
+    """Find which products tend to follow which in a customer's next order.
+
+    One row per earlier and later product seen five times or more; the two may be the same.
+    """
     star = Star.from_folder(spark, data_dir)
     lines = clean_lines(star, "customer_id", "order_date", "order_id", "product_name")
     return sequences.next_order_transitions(lines, Catalogue(star.products))
 
 
 def category_adoption_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the common sequences in which customers take up new categories."""
+    """Find the common sequences in which customers take up new categories.
+
+    One row per sequence that at least 1% of customers, and ten of them, followed. Other categories
+    may come in between.
+    """
     star = Star.from_folder(spark, data_dir)
     return sequences.adoption_paths(clean_summary(star, sequences.category_adoptions))
 

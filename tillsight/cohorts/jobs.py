@@ -21,14 +21,20 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every sale with its customer's cohort and the months since joining, for drill-down."""
+    """Tag every sale with its customer's cohort and the months since joining, for drill-down.
+
+    One row per clean line. Months are counted on the calendar, not in days.
+    """
     star = Star.from_folder(spark, data_dir)
     cohorts = clean_summary(star, retention.customer_cohorts)
     return retention.cohort_offsets(valid_lines(star), cohorts)
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many customers of each cohort bought in each month since joining."""
+    """Count how many customers of each cohort bought in each month since joining.
+
+    One row per cohort and month that has buyers.
+    """
     return retention.cohort_counts(_activity(spark, data_dir))
 
 
@@ -45,19 +51,29 @@ def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the cohort retention matrix as CSV, and return it cell by cell."""
+    """Export the cohort retention matrix as CSV, and return it cell by cell.
+
+    One row per cohort and month since joining that any cohort has reached. A cell without buyers is
+    null, and retention may rise again.
+    """
     matrix = retention.retention_matrix(_activity(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/retention_matrix"
     return retention.matrix_cells(export_csv(matrix, path))
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each cohort's cumulative revenue per acquired customer."""
+    """Trace each cohort's cumulative revenue per acquired customer.
+
+    One row per cohort and month that has sales.
+    """
     return retention.revenue_curve(_activity(spark, data_dir))
 
 
 def approx_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each cohort's monthly buyers per state, from sketches."""
+    """Estimate each cohort's monthly buyers per state, from sketches.
+
+    One row per state, cohort and month. Revenue is exact; buyers are typically within about 1%.
+    """
     activity = retention.with_cell(_activity(spark, data_dir, "state"))
     return estimate_buyers(buyer_summaries(activity, ["state", *retention.CELL], "revenue"))
 
@@ -65,31 +81,47 @@ def approx_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_entry_category(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Compare retention by what customers bought first, to see what brings people back."""
+    """Compare retention by what customers bought first, to see what brings people back.
+
+    One row per category and month since joining. A customer enters through every category of their
+    first day.
+    """
     star = Star.from_folder(spark, data_dir)
     purchases = clean_summary(star, lambda lines: retention.category_months(lines, as_of))
     return retention.retention_by_entry_category(purchases, as_of)
 
 
 def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Estimate how soon first-time buyers come back, allowing for those who haven't had time."""
+    """Estimate how soon first-time buyers come back, allowing for those who haven't had time.
+
+    One row per observed wait in days, with the share still to make a second purchase.
+    """
     return lifecycle.repeat_purchase_curve(purchase_days(Star.from_folder(spark, data_dir)), as_of)
 
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per signup month, how many accounts went on to buy and how long they took."""
+    """Measure, per signup month, how many accounts went on to buy and how long they took.
+
+    One row per month. Purchases before the signup are counted apart and left out of the median.
+    """
     star = Star.from_folder(spark, data_dir)
     cohorts = clean_summary(star, retention.customer_cohorts)
     return lifecycle.signup_conversion(star.customers, cohorts)
 
 
 def monthly_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each month's active customers into new, retained and reactivated; count those lost."""
+    """Break each month's active customers into new, retained and reactivated; count those lost.
+
+    One row per month with a buyer. Lost customers bought in the month before but not in this one.
+    """
     return lifecycle.monthly_flows(_activity(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track day by day how many customers are recent, moderate or lapsed."""
+    """Track day by day how many customers are recent, moderate or lapsed.
+
+    One row per day with a sale. The bands end 30 and 90 days after a customer's latest purchase.
+    """
     return lifecycle.rolling_activity(purchase_days(Star.from_folder(spark, data_dir)))
 
 

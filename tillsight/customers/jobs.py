@@ -27,7 +27,11 @@ from tillsight.storage import materialize, output_folder, save
 def customer_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Score every customer against all others, add segment and lifetime values, and export CSV."""
+    """Score every customer against all others, add segment and lifetime values, and export CSV.
+
+    One row per customer with a clean line. Scores run from 1 to 5, with 5 for the most recent, most
+    frequent and highest spending.
+    """
     star = Star.from_folder(spark, data_dir)
     table = rfm.segment_customers(rfm.clean_rfm(star, as_of, *CUSTOMER_DETAILS))
     write_csv(table, f"{output_folder(spark, output_dir)}/customer_segments")
@@ -47,13 +51,20 @@ def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Score and segment each store's customers against that store's own, for local campaigns."""
+    """Score and segment each store's customers against that store's own, for local campaigns.
+
+    One row per store and customer. No store's sales affect another's scores.
+    """
     by = ["store_id"]
     return rfm.rfm_scores(rfm.clean_rfm(Star.from_folder(spark, data_dir), as_of, by=by), by)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Score customers quickly, from approximate quintiles instead of an exact sort."""
+    """Score customers quickly, from approximate quintiles instead of an exact sort.
+
+    One row per customer. The measures are exact, and each cut is within a thousandth of the
+    customers of its true place.
+    """
     return rfm.approximate_rfm_scores(rfm_metrics(spark, data_dir, as_of))
 
 
@@ -66,7 +77,10 @@ def recency_equal_width_bins(
 
 
 def active_months_adaptive_bins(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
-    """Score customers on their months with a purchase, by equal widths if ties spoil quantiles."""
+    """Score customers on their months with a purchase, by equal widths if ties spoil quantiles.
+
+    One row per customer, with the method that was used for all.
+    """
     months = F.count_distinct(month_start("order_date")).cast("int").alias("active_months")
     activity = clean_summary(
         Star.from_folder(spark, data_dir), lambda lines: lines.groupBy("customer_id").agg(months)
@@ -82,7 +96,11 @@ def segment_revenue(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
 
 
 def segment_rule_agreement(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Cross the threshold segments on raw sales with the score segments on clean sales."""
+    """Cross the threshold segments on raw sales with the score segments on clean sales.
+
+    One row per pair of segments, with its share of the threshold segment. Buyers without a clean
+    line are 'Unscored'.
+    """
     star = Star.from_folder(spark, data_dir)
     raw = rfm.rfm_with_customer(rfm.rfm_metrics(star.sales, as_of), star.customers)
     return segments.rule_agreement(raw, rfm.rfm_scores(rfm.clean_rfm(star, as_of)))
@@ -91,7 +109,11 @@ def segment_rule_agreement(spark: SparkSession, data_dir: str, as_of: date = RUN
 def segment_migration(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, months: int = 3
 ) -> DataFrame:
-    """Show how customers moved between score segments since the start of an earlier month."""
+    """Show how customers moved between score segments since the start of an earlier month.
+
+    One row per earlier and later segment, with what those customers spent in between. Each scoring
+    sees only the sales before its own day.
+    """
     if months < 1:
         raise ValueError("months must be at least 1")
     earlier = shift_month(as_of, -months)
@@ -121,31 +143,47 @@ def monthly_segment_history(
 def segment_mix_projection(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, months: int = 24
 ) -> DataFrame:
-    """Project the threshold segments a year ahead from the moves seen over the past months."""
+    """Project the threshold segments a year ahead from the moves seen over the past months.
+
+    One row per month ahead and segment. The customers stay the same; only their segments change.
+    """
     first, last = shift_month(as_of, 1 - months), shift_month(as_of, 0)
     star = Star.from_folder(spark, data_dir)
     return segments.project_mix(segments.monthly_snapshots(star.sales, star.customers, first, last))
 
 
 def tenure_adjusted_clv(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Project each customer's yearly value at their own pace, so new and old compare fairly."""
+    """Project each customer's yearly value at their own pace, so new and old compare fairly.
+
+    One row per customer. The pace is their orders per calendar month since the first.
+    """
     star = Star.from_folder(spark, data_dir)
     return clean_summary(star, lambda lines: value.tenure_adjusted_clv(lines, as_of))
 
 
 def churn_watchlist(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """List regulars who are overdue by their own buying rhythm, most valuable first."""
+    """List regulars who are overdue by their own buying rhythm, most valuable first.
+
+    One row per customer with three or more purchase days who has been away for over twice their
+    median gap.
+    """
     return value.churn_watchlist(purchase_days(Star.from_folder(spark, data_dir)), as_of)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order customers by spend and find who makes up the first 80% and 95% of revenue."""
+    """Order customers by spend and find who makes up the first 80% and 95% of revenue.
+
+    One row per customer, with the running total and the tier A, B or C.
+    """
     star = Star.from_folder(spark, data_dir)
     return value.revenue_concentration(clean_summary(star, value.customer_spend))
 
 
 def rfm_net_of_returns(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Restate each customer's recency, frequency and spend without the orders that came back."""
+    """Restate each customer's recency, frequency and spend without the orders that came back.
+
+    One row per customer. A return names no amount, so it takes out the whole order, once.
+    """
     star = Star.from_folder(spark, data_dir)
     return clean_summary(star, lambda lines: value.rfm_net_of_returns(lines, star.returns, as_of))
 
@@ -153,18 +191,29 @@ def rfm_net_of_returns(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
 def customer_master_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Store one wide row per account, for campaigns and dashboards."""
+    """Store one wide row per account, for campaigns and dashboards.
+
+    It has the segment, lifetime value, cohort, favourite category, range of products and returned
+    orders. Accounts without clean sales are included.
+    """
     table = value.master_table(Star.from_folder(spark, data_dir), as_of)
     return save(table, f"{output_folder(spark, output_dir)}/customer_master")
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that probably belong to one person, so that they can be merged."""
+    """Group accounts that probably belong to one person, so that they can be merged.
+
+    One row per account, with the lowest id of its group. Accounts match if they live in the same
+    place and their names differ by one character at most.
+    """
     return matching.duplicate_groups(Star.from_folder(spark, data_dir).customers)
 
 
 def merged_customer_scores(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Score and segment people instead of accounts, pooling the sales of probable duplicates."""
+    """Score and segment people instead of accounts, pooling the sales of probable duplicates.
+
+    One row per group of accounts with a clean line, under the group's lowest id.
+    """
     star = Star.from_folder(spark, data_dir)
     groups = matching.duplicate_groups(star.customers)
     return rfm.rfm_scores(matching.pooled_rfm(star, groups, as_of))
@@ -173,7 +222,11 @@ def merged_customer_scores(spark: SparkSession, data_dir: str, as_of: date = RUN
 def lookalike_customers(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, threshold: float = 0.5
 ) -> DataFrame:
-    """Find customers whose purchases resemble a champion's, as an audience worth developing."""
+    """Find customers whose purchases resemble a champion's, as an audience worth developing.
+
+    One row per other customer who shares at least `threshold` of their joint products with some
+    champion.
+    """
     star = Star.from_folder(spark, data_dir)
     scores = rfm.rfm_scores(rfm.clean_rfm(star, as_of))
     return matching.lookalikes(item_sets(valid_lines(star), "customer_id"), scores, threshold)

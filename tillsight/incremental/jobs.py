@@ -19,7 +19,11 @@ from tillsight.warehouse.feeds import typed_lines
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new and edited accounts into the stored customer dimension."""
+    """Merge new and edited accounts into the stored customer dimension.
+
+    One row per account, marked as inserted, updated or kept. The latest change wins as a whole; one
+    without an id or with overlong text is quarantined.
+    """
     dimension = CustomerDimension(spark, output_folder(spark, output_dir))
     dimension.initialize(CUSTOMERS.read(spark, data_dir))
     dimension.merge(CUSTOMER_FEED.read(spark, data_dir))
@@ -29,7 +33,11 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rfm_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REFRESH_DATE
 ) -> DataFrame:
-    """Bring stored recency, frequency and spend up to date from the till feed, month by month."""
+    """Bring stored recency, frequency and spend up to date from the till feed, month by month.
+
+    One row per customer id, equal to a full computation over the sales and the feed. An order that
+    spans batches counts once.
+    """
     totals = CustomerTotals(spark, output_folder(spark, output_dir))
     totals.initialize(SALES.read(spark, data_dir))
     totals.merge(typed_lines(SALES_FEED.read(spark, data_dir)).distinct())
@@ -39,7 +47,11 @@ def rfm_incremental_refresh(
 def cohort_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored cohort counts from the till feed, and show each cell before and after."""
+    """Update the stored cohort counts from the till feed, and show each cell before and after.
+
+    One row per cell that has buyers at either time. A back-dated sale moves all of its customer's
+    months to the earlier cohort.
+    """
     star = Star.from_folder(spark, data_dir)
     cohorts = CohortCells(spark, output_folder(spark, output_dir))
     if not cohorts.cells.batches():

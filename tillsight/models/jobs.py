@@ -21,12 +21,19 @@ log = logging.getLogger(__name__)
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Learn six customer groups, as an alternative to the hand-written segments."""
+    """Learn six customer groups, as an alternative to the hand-written segments.
+
+    One row per customer. The groups' numbers carry no order.
+    """
     return clusters.rfm_clusters(clean_rfm(Star.from_folder(spark, data_dir), as_of))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn each customer's chance of buying nothing in the 90 days after the cutoff."""
+    """Learn each customer's chance of buying nothing in the 90 days after the cutoff.
+
+    One row per customer known by the cutoff, with what really happened. Later sales only score the
+    model.
+    """
     outlook = Outlook(purchase_days(Star.from_folder(spark, data_dir)), cutoff)
     return _tested(outlook.churn(), "churn_probability", "double(churned)")
 
@@ -34,13 +41,20 @@ def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CU
 def future_spend_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
-    """Learn each customer's spend over the 90 days after the cutoff."""
+    """Learn each customer's spend over the 90 days after the cutoff.
+
+    One row per customer known by the cutoff, with what they really spent. Later sales only score
+    the model.
+    """
     outlook = Outlook(purchase_days(Star.from_folder(spark, data_dir)), cutoff)
     return _tested(outlook.spend(), "predicted_spend", "double(actual_spend)")
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Fit a purchase-and-dropout model and give each customer's chance of still being active."""
+    """Fit a purchase-and-dropout model and give each customer's chance of still being active.
+
+    One row per customer who bought before the run date, with the fitted parameters.
+    """
     star = Star.from_folder(spark, data_dir)
     histories = clean_summary(star, lambda lines: dropout.purchase_histories(lines, as_of))
     return dropout.with_chance_alive(histories)
@@ -49,7 +63,10 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, as_of: date = RUN_
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
-    """Recommend ten products that each customer hadn't bought by the cutoff."""
+    """Recommend ten products that each customer hadn't bought by the cutoff.
+
+    One row per customer and product, best first, with whether they went on to buy it.
+    """
     star = Star.from_folder(spark, data_dir)
     known = F.col("order_date") <= cutoff
     past = star.with_sales(star.sales.where(known))
@@ -61,7 +78,10 @@ def product_recommendations(
 def store_revenue_forecast(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = 28
 ) -> DataFrame:
-    """Forecast every store's daily revenue for the last weeks before the run date, as a test."""
+    """Forecast every store's daily revenue for the last weeks before the run date, as a test.
+
+    One row per store and day, with the actual revenue. The forecast sees none of those days.
+    """
     lines = clean_amounts(Star.from_folder(spark, data_dir), "store_id", "order_date")
     predictions = forecast.forecast_revenue(lines, as_of - timedelta(days=days), days)
     return _tested(predictions, "predicted_revenue", "double(actual_revenue)")

@@ -28,7 +28,10 @@ _LINKS = (
 
 
 def clean_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the cleaned, enriched sales lines that the analyses share."""
+    """Build and store the cleaned, enriched sales lines that the analyses share.
+
+    One row per clean line. Row counts and missing values are logged on the way.
+    """
     folder = output_folder(spark, output_dir)
     return audits.store_clean_sales(enriched_sales(spark, data_dir), folder)
 
@@ -44,7 +47,11 @@ def preview_sales(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the sales lines lost at each stage of joining and cleaning."""
+    """Account for the sales lines lost at each stage of joining and cleaning.
+
+    One row, with the lines left after the joins, the amount rule, the quantity rule and the check
+    for missing values.
+    """
     star = Star.from_folder(spark, data_dir)
     return audits.cleaning_counts(star.sales, cleaning.enriched_sales(star))
 
@@ -55,7 +62,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the null and repeated values of each table's candidate key."""
+    """List the null and repeated values of each table's candidate key.
+
+    One row per offending key. Sales are checked on order and product, the customer feed on its
+    customer, and the other tables on their first column.
+    """
     reports = [
         audits.key_violations(table.read(spark, data_dir), keys).selectExpr(
             f"'{table.name}' AS table_name",
@@ -70,7 +81,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, unknown and unused keys on each link, to show what inner joins drop."""
+    """Count null, unknown and unused keys on each link, to show what inner joins drop.
+
+    One row per link: from sales to customers, products and stores, from products to categories, and
+    from returns to orders.
+    """
     star = Star.from_folder(spark, data_dir)
     reports = [
         audits.orphan_counts(

@@ -22,7 +22,11 @@ from tillsight.storage import materialize, output_folder, save
 def dashboard_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Store the data behind the dashboard's six charts."""
+    """Store the data behind the dashboard's six charts.
+
+    One row per chart and item: segment sizes, score spread, city revenue, top spenders, top
+    lifetime values, and every customer's recency and spend.
+    """
     segments = _segments(Star.from_folder(spark, data_dir), as_of)
     return dashboard.write_charts(segments, output_folder(spark, output_dir))
 
@@ -30,7 +34,10 @@ def dashboard_datasets(
 def summary_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Report customers, orders, revenue, the leading customers and each segment's share."""
+    """Report customers, orders, revenue, the leading customers and each segment's share.
+
+    One row of totals. The segment shares are logged and stored beside it.
+    """
     star = Star.from_folder(spark, data_dir)
     folder = output_folder(spark, output_dir)
     return dashboard.write_summary(clean_amounts(star, "order_id"), _segments(star, as_of), folder)
@@ -77,25 +84,38 @@ def top_customers_by_clv(spark: SparkSession, data_dir: str, limit: int = 7) ->
 def segment_scatter_sample(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, size: int = 200
 ) -> DataFrame:
-    """Draw a repeatable sample from each segment, small enough to plot recency against spend."""
+    """Draw a repeatable sample from each segment, small enough to plot recency against spend.
+
+    One row per drawn customer, weighted by how many of their segment they stand for.
+    """
     return dashboard.scatter_sample(_segments(Star.from_folder(spark, data_dir), as_of), size)
 
 
 def order_value_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
-    """Split all orders into value bands at exact quantiles."""
+    """Split all orders into value bands at exact quantiles.
+
+    One row per order, with its band and the band's edges.
+    """
     lines = clean_amounts(Star.from_folder(spark, data_dir), "order_id")
     orders = lines.groupBy("order_id").agg(money_sum("total_amount").alias("order_value"))
     return quantile_bins(materialize(orders), "order_value", bins)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store revenue, units, orders and customers for every slice by month, city and category."""
+    """Store revenue, units, orders and customers for every slice by month, city and category.
+
+    One row per slice, with null for a dimension that is summed over. Orders and customers are
+    distinct within a slice, so they don't add up across slices.
+    """
     cube = slices.revenue_cube(Star.from_folder(spark, data_dir))
     return save(cube, f"{output_folder(spark, output_dir)}/revenue_cube")
 
 
 def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each store's monthly revenue against its own past and the other stores."""
+    """Follow each store's monthly revenue against its own past and the other stores.
+
+    One row per store and month with sales. An earlier month without sales compares as null.
+    """
     star = Star.from_folder(spark, data_dir)
     return slices.store_monthly_trend(clean_amounts(star, "store_id", "store_city", "order_date"))
 
@@ -103,7 +123,11 @@ def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_buyer_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a buyer sketch per store and month, and roll them up by store city and quarter."""
+    """Store a buyer sketch per store and month, and roll them up by store city and quarter.
+
+    One row per city and quarter, with null meaning all. Revenue is exact; buyers are typically
+    within about 1%.
+    """
     lines = clean_amounts(Star.from_folder(spark, data_dir), "store_id", "store_city", "order_date")
     by = ["store_id", "store_city", month_start("order_date").alias("month")]
     stored = save(
@@ -115,7 +139,10 @@ def approx_buyer_rollup(
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each product how often orders holding it come back, and the usual reason."""
+    """Show for each product how often orders holding it come back, and the usual reason.
+
+    One row per product name that has sold.
+    """
     star = Star.from_folder(spark, data_dir)
     return returns.product_return_rates(Baskets.of_orders(star), star.returns)
 

@@ -22,14 +22,20 @@ Live = TypeVar("Live", bound=LiveTable)
 def stream_clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the till feed into clean, enriched lines, each exactly once, and set the rest aside."""
+    """Turn the till feed into clean, enriched lines, each exactly once, and set the rest aside.
+
+    One row per clean message. The others are quarantined with their raw text and a reason.
+    """
     return _caught_up(CleanSales, spark, data_dir, output_dir).current()
 
 
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Keep each customer's recency, frequency, spend and threshold segment current."""
+    """Keep each customer's recency, frequency, spend and threshold segment current.
+
+    One row per known buyer, from the uncleaned lines.
+    """
     return _caught_up(CustomerRfm, spark, data_dir, output_dir).current(as_of)
 
 
@@ -50,21 +56,30 @@ def stream_cohort_retention(
 def stream_basket_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep counts of products bought together current while an order's lines arrive apart."""
+    """Keep counts of products bought together current while an order's lines arrive apart.
+
+    One row per pair that five orders or more hold.
+    """
     return _caught_up(BasketPairs, spark, data_dir, output_dir).current()
 
 
 def stream_lapse_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Raise an alert when a customer goes over 90 days without buying, and note their return."""
+    """Raise an alert when a customer goes over 90 days without buying, and note their return.
+
+    One row per lapse that has begun by the run date, so a customer may have several.
+    """
     return _caught_up(LapseAlerts, spark, data_dir, output_dir).current(as_of)
 
 
 def stream_return_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match returns to their orders as both arrive, and flag those that have none or precede it."""
+    """Match returns to their orders as both arrive, and flag those that have none or precede it.
+
+    One row per return, as matched, no_order, undated or before_order.
+    """
     return _caught_up(ReturnMatches, spark, data_dir, output_dir).current()
 
 

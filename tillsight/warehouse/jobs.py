@@ -20,34 +20,53 @@ from tillsight.warehouse.published import Publisher
 def star_schema_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "star_schema"
 ) -> DataFrame:
-    """Create the six typed tables in a database, load them and count what they hold."""
+    """Create the six typed tables in a database, load them and count what they hold.
+
+    One row per table. A row that breaks a key or a text limit is set aside whole, never cut short.
+    """
     return Warehouse.open(spark, database, output_dir).rebuild(Star.from_folder(spark, data_dir))
 
 
 def sales_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the tills' text lines into a typed table, setting aside those that don't convert."""
+    """Load the tills' text lines into a typed table, setting aside those that don't convert.
+
+    One row per message, with the status 'loaded' or the first thing wrong with it. A rerun on the
+    same folder stores only messages that it hasn't seen.
+    """
     loader = FeedLoader(spark, output_folder(spark, output_dir))
     loader.load(SALES_FEED.read(spark, data_dir))
     return loader.outcomes()
 
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order line with its customer's name, product name and store city."""
+    """List every order line with its customer's name, product name and store city.
+
+    One row per line whose customer, product and store are known. Nothing is cleaned.
+    """
     return reports.order_details(Star.from_folder(spark, data_dir))
 
 
 def rfm_raw(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Compute each customer's last purchase, recency, frequency and spend from the raw lines."""
+    """Compute each customer's last purchase, recency, frequency and spend from the raw lines.
+
+    One row per customer id in the sales, known or not; lines without one share a row.
+    """
     return rfm_metrics(SALES.read(spark, data_dir), as_of)
 
 
 def customer_profile_view(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Publish the view `customer_profile`: every account with its orders, spend and last visit."""
+    """Publish the view `customer_profile`: every account with its orders, spend and last visit.
+
+    One row per account. Those who never bought have no orders and null measures.
+    """
     return Publisher.in_session(Star.from_folder(spark, data_dir)).profile_view(as_of)
 
 
 def rfm_report(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Publish and call the SQL function `rfm_report`, which segments buyers by fixed thresholds."""
+    """Publish and call the SQL function `rfm_report`, which segments buyers by fixed thresholds.
+
+    One row per known buyer, highest spend first. The function takes the run date.
+    """
     return Publisher.in_session(Star.from_folder(spark, data_dir)).rfm_report(as_of)
 
 
@@ -57,17 +76,28 @@ def spend_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers, by name, on total spend and on number of orders."""
+    """Rank all customers, by name, on total spend and on number of orders.
+
+    One row per name, so namesakes count as one. Ties share a rank, and a name without any amount
+    ranks last.
+    """
     return reports.customer_rankings(Star.from_folder(spark, data_dir))
 
 
 def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each order beside the customer's previous and next order."""
+    """Set each order beside the customer's previous and next order.
+
+    One row per known customer, order and date, sorted by customer, date and order id. Undated
+    orders come first.
+    """
     return reports.order_sequence(Star.from_folder(spark, data_dir))
 
 
 def labelled_rfm(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Label each buyer with a recency band and a spend band."""
+    """Label each buyer with a recency band and a spend band.
+
+    One row per known buyer, highest spend first.
+    """
     return reports.labelled_rfm(Star.from_folder(spark, data_dir), as_of)
 
 
@@ -77,7 +107,10 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_revenue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the league table of products by revenue within each category."""
+    """Give the league table of products by revenue within each category.
+
+    One row per category and product name that has sold. Ties share a rank.
+    """
     return reports.product_revenue_ranks(Star.from_folder(spark, data_dir))
 
 
