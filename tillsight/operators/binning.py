@@ -8,6 +8,7 @@ in floating point. A null value gets no bin and moves no edge.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,16 +134,11 @@ def _quantiles(
     A quantile has its `edge`, multiplied by `bins` to keep it exact, and the `value` and `tie` of
     the last row at or below it. No row lies between the two, so that row serves as the cut.
     """
-    measures = ", ".join(
-        f"struct({index} AS measure, {column} AS value, {tie_breakers.get(column, '0L')} AS tie)"
+    histograms = [
+        _histogram(df, column, tie_breakers.get(column), by).selectExpr("*", f"{index} AS measure")
         for index, column in enumerate(columns)
-    )
-    histogram = (
-        df.selectExpr(*by, f"inline(array({measures}))")
-        .where("value IS NOT NULL")
-        .groupBy(*by, "measure", "value", "tie")
-        .count()
-    )
+    ]
+    histogram = reduce(DataFrame.union, histograms)
 
     # Slots 2k and 2k + 1 hold the rows on either side of edge k, which lies `step / bins` between.
     around_edges = F.expr(f"""transform(
@@ -162,3 +158,11 @@ def _quantiles(
                 row.value * ({bins} - row.step) + {column}[row.slot + 1].value * row.step AS edge)
         )) AS {column}""")
     return picked.groupBy(*by).agg(*map(F.expr, rows)).selectExpr(*by, *quantiles)
+
+
+def _histogram(df: DataFrame, column: str, tie_breaker: str | None, by: Sequence[str]) -> DataFrame:
+    """The `count` of each group's rows per `value` and `tie`."""
+    rows = df.where(f"{column} IS NOT NULL")
+    if tie_breaker:
+        return rows.selectExpr(*by, f"{column} AS value", "1L AS count", f"{tie_breaker} AS tie")
+    return rows.groupBy(*by, F.col(column).alias("value")).count().selectExpr("*", "0L AS tie")
