@@ -90,3 +90,8 @@ def test_coinciding_edges_switch_adaptive_bins_to_equal_widths(spark):
 )
 def test_equal_width_bins(spark, numbers, expected):
     assert [found for (found,) in binned(spark, binning.equal_width_bins, numbers)] == expected
+
+
+def test_equal_width_bins_are_exact_beyond_the_precision_of_doubles(spark):
+    numbers = [2**62 + offset for offset in (0, 2, 3, 10)]
+    assert binned(spark, binning.equal_width_bins, numbers, "bigint") == [(1,), (1,), (2,), (5,)]

@@ -64,8 +64,10 @@ def adaptive_bins(
     scales, added = [], []
     for column in columns:
         low, high, scale = f"{column}[0].value", f"{column}[{bins}].value", f"_{column}_scale"
-        edges = column if column in tie_breakers else f"{column}.edge"
-        differ = f"size(array_distinct({edges})) > {1 if column in tie_breakers else bins}"
+        differ = f"size(array_distinct({column}.edge)) > {bins}"
+        if column in tie_breakers:
+            # Positions are all distinct, so their edges coincide only for a single row.
+            differ = f"{column}[0].tie != {column}[{bins}].tie"
         even_cuts = _even_cuts(low, high, df.schema[column].dataType, bins)
         scales.append(f"""struct(
             if({differ}, 'quantile', 'equal_width') AS method,
@@ -111,7 +113,7 @@ def _cuts_below(column: str, cuts: str, bins: int, ties: tuple[str, str] | None
 
 def _even_cuts(low: str, high: str, kind: DataType, bins: int) -> str:
     """SQL for evenly spaced cuts, each lowered to the nearest value that the type can hold."""
-    cuts = [f"({bins - k}L * {low} + {k}L * {high}) / {bins}" for k in range(bins + 1)]
+    cuts = [f"({bins - k}BD * {low} + {k}BD * {high}) / {bins}" for k in range(bins + 1)]
     if not isinstance(kind, (DoubleType, FloatType)):
         cuts = [f"floor({cut}, {getattr(kind, 'scale', 0)})" for cut in cuts]
     bounded = ", ".join(f"greatest({cut}, {low})" for cut in cuts)
