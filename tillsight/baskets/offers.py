@@ -42,7 +42,8 @@ def cross_sell_offers(
         .where("size(best) > 0")
     )
 
-    proposed = fired.selectExpr("customer_id", "rule_group", "explode(best) AS item")
+    # One shuffle by customer serves both the aggregate and the ranking.
+    proposed = fired.repartition("customer_id").selectExpr("*", "explode(best) AS item")
     strongest = (
         lookup(proposed, rules, ["rule_group", "item"])
         .groupBy("customer_id", "item", "product_name")

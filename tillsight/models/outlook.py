@@ -92,6 +92,8 @@ def _snapshots(days: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     past, upcoming = "FILTER (WHERE age >= 0)", "FILTER (WHERE age < 0)"
     return (
         days.where(F.col("order_date") <= cutoff + timedelta(days=horizon))
+        # Shuffling first keeps each day's copies for the replays within one task.
+        .repartition("customer_id")
         .selectExpr("*", f"explode(sequence(0, {_REPLAYS})) AS replay")
         .selectExpr("*", f"datediff({date_sql(cutoff)}, order_date) - replay * {horizon:d} AS age")
         .where(F.col("age") >= -horizon)
