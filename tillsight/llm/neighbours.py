@@ -43,6 +43,9 @@ _TERMS = _WORD_TERMS + _FORM_TERMS
 
 _TEXTS_PER_BLOCK = 128
 
+# A vote weighs its cosine to this power, so that a few close examples outvote many distant ones.
+_SHARPNESS = 8
+
 # Cosines closer than this are a tie, so that rounding never decides who votes.
 _TIE = 1e-9
 
@@ -61,14 +64,15 @@ class QualityModel:
         return unit_rows(_weighted(_term_counts(texts), self.idf) @ self.basis)
 
     def vote(self, texts: list[bytes], neighbours: int) -> np.ndarray:
-        """For each text, the mean label of its nearest examples, weighted by cosine."""
+        """For each text, the mean label of its nearest examples, weighted by similarity."""
         scores = np.full(len(texts), (self.labels.sum() + 1) / (len(self.labels) + 2))
         if len(self.labels):
             cosines = self.embed(texts) @ self.vectors.T
             place = max(len(self.labels) - neighbours, 0)
             farthest = np.partition(cosines, place, axis=1)[:, place, None]
             cells = np.flatnonzero(cosines >= np.maximum(farthest - _TIE, _TIE))
-            (rows, voters), weights = np.divmod(cells, len(self.labels)), cosines.take(cells)
+            rows, voters = np.divmod(cells, len(self.labels))
+            weights = cosines.take(cells) ** _SHARPNESS
             cast = np.bincount(rows, weights, len(texts))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(texts))
             np.divide(in_favour, cast, out=scores, where=cast > 0)
