@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import fits_broadcast, lookup
-from tillsight.storage import materialize, materialize_measured
+from tillsight.storage import materialize, materialize_measured, release
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -31,16 +31,22 @@ def connected_components(links: DataFrame) -> DataFrame:
             struct(xxhash64({seed}, other) AS draw, other AS id))).id AS leader""")
         merges.append(materialize(edges.groupBy("node").agg(leader)))
         merged = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1], edges)
-        edges, remaining = materialize_measured(
+        shrunk, remaining = materialize_measured(
             merged.where("node != other").distinct(), "count(*)"
         )
+        release(edges)
+        edges = shrunk
 
     leaders = merges[0]
+    spent = [edges, leaders]
     for later in merges[1:]:
         leaders = _relabel(leaders, "leader", later)
+        spent.append(later)
         # Later passes have ever fewer nodes, and those that are broadcast can share one stage.
         if later is merges[-1] or not fits_broadcast(later):
             leaders = materialize(leaders)
+            release(*spent)
+            spent = [leaders]
     lowest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(leaders, lowest, "leader").select("node", "component")
 
@@ -67,7 +73,7 @@ def page_rank(
     state = nodes.where("strength IS NOT NULL").selectExpr(
         "*", "0D AS score", f"{jump}D AS residual", "0D AS direction", "0D AS direction_image"
     )
-    step, last_norm = 1.0, float("inf")
+    step, last_norm, previous = 1.0, float("inf"), state
     while True:
         state, error, norm, curvature = materialize_measured(
             _with_residual_image(state, edges, damping),
@@ -75,6 +81,8 @@ def page_rank(
             "sum(residual * residual / strength)",
             "sum(residual * image / strength)",
         )
+        release(previous)
+        previous = state
         if error <= tolerance * (1 - damping):
             break
         carry = norm / last_norm

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.session import shuffle_partitions
-from tillsight.storage import materialize
+from tillsight.storage import materialize, scratch_folder
 
 # Hot keys are found in this share of the rows. The sample affects balance only, never results.
 _SAMPLE_SHARE = 0.01
@@ -16,6 +17,9 @@ _SAMPLE_SHARE = 0.01
 # A key is split until each piece is at most a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# The hot keys found in each frame so far, so that all lookups on a star's sales share one scan.
+_measured: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -77,7 +81,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     whatever the size of the data.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).cast("int")
-    return materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
+    known = _measured.setdefault(rows, {})
+    measure = (*keys, partitions, scratch_folder(rows.sparkSession))
+    if measure not in known:
+        counts = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).cast("int").alias("_pieces")
+        known[measure] = materialize(counts.select(*keys, pieces).where("_pieces > 1"))
+    return known[measure]

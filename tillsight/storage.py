@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,9 @@ Result = TypeVar("Result")
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
+# Where each table that `materialize` returned is stored.
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -54,8 +58,15 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_once(df: DataFrame, path: str) -> None:
+    """Store `df` as the Parquet table at `path`, unless an earlier run has completed one there."""
+    if not matching_paths(df.sparkSession, f"{path}/_SUCCESS"):
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `df` once into a scratch table that lasts until the application ends.
+    """Compute `df` once into a scratch table that lasts until `release` or the application's end.
 
     This cuts the lineage and gives later joins the table's true size. The table is read back in
     `spark`, by default the frame's own session.
@@ -63,7 +74,17 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     path = _new_scratch_path(spark)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if location := _scratch_paths.pop(table, None):
+            file_system, path = _hadoop_path(table.sparkSession.sparkContext, location)
+            file_system.delete(path, True)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -101,6 +122,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a folder, on any file system Spark can read."""
+    file_system, path = _hadoop_path(spark.sparkContext, location)
+    return file_system.isDirectory(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system Spark can read."""
     file_system, path = _hadoop_path(spark.sparkContext, pattern)
@@ -117,13 +144,17 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder that scratch tables go to just now. They last as long as it does."""
+    return _block_folder.get() or _application_folder(spark.sparkContext, shared_root(spark))
+
+
 def _new_scratch_path(spark: SparkSession) -> str:
-    folder = _block_folder.get() or _scratch_folder(spark.sparkContext, shared_root(spark))
-    return f"{folder}/{uuid.uuid4().hex}"
+    return f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @cache
-def _scratch_folder(context: SparkContext, root: str) -> str:
+def _application_folder(context: SparkContext, root: str) -> str:
     """Create this application's own scratch folder, to be removed when the application exits."""
     folder = f"{root}/tillsight-scratch-{uuid.uuid4().hex}"
     file_system, path = _hadoop_path(context, folder)
