@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.sources.batch_table import BatchTable, Merge
 from tillsight.sources.schema import Table
 from tillsight.sources.star import Star
-from tillsight.storage import materialize, short_lived_scratch
+from tillsight.storage import is_folder, materialize, short_lived_scratch
 
 # Keep state in RocksDB, where it may outgrow memory, and upload only what each batch changes.
 _STATE_STORE = {
@@ -72,12 +72,15 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
 
     def stream(self, table: Table) -> DataFrame:
-        """An input table as a stream, with its declared schema."""
+        """An input table as a stream with its declared schema, however it is partitioned."""
         # By default Spark would skip a file that arrives with a timestamp over a week old.
         options = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
-        # As a pattern, the path may be one file as well as a folder that files are added to.
-        pattern = f"{self._data_dir}/{{{table.name}}}.parquet"
-        return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
+        path = table.path(self._data_dir)
+        if not is_folder(self.spark, path):
+            # A stream takes a single file only as a pattern, and finds partitions only without one.
+            path = f"{self._data_dir}/{{{table.name}}}.parquet"
+        reader = self.spark.readStream.schema(table.ddl).options(**options)
+        return reader.parquet(path).select(*table.columns)
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
         """A table that this stream writes."""
