@@ -225,7 +225,7 @@ def lookalike_customers(
     """Find customers whose purchases resemble a champion's, as an audience worth developing.
 
     One row per other customer who shares at least `threshold` of their joint products with some
-    champion.
+    champion. About one in a hundred of those just at the threshold is missed.
     """
     star = Star.from_folder(spark, data_dir)
     scores = rfm.rfm_scores(rfm.clean_rfm(star, as_of))

@@ -41,6 +41,13 @@ def clean_rfm(star: Star, as_of: date, *details: str, by: Sequence[str] = ()) ->
     return rfm.select(*by, "customer_id", *MEASURES, *details)
 
 
+def order_totals(lines: DataFrame) -> DataFrame:
+    """One line per customer and order, which gives the same `rfm_metrics` as all the lines."""
+    return lines.groupBy("customer_id", "order_id").agg(
+        F.max("order_date").alias("order_date"), F.sum("total_amount").alias("total_amount")
+    )
+
+
 def customer_attributes(sales: DataFrame) -> DataFrame:
     """The customers of enriched lines, once each, with their details."""
     return sales.select("customer_id", *CUSTOMER_DETAILS).distinct()
