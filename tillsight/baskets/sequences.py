@@ -11,13 +11,18 @@ from tillsight.operators.cooccurrence import item_counts, meetings
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_neighbours
 from tillsight.operators.patterns import frequent_sequences
-from tillsight.storage import materialize_all, materialize_measured
+from tillsight.storage import materialize, materialize_all, materialize_measured
 
 
-def next_order_transitions(lines: DataFrame, catalogue: Catalogue, min_steps: int = 5) -> DataFrame:
+def next_order_transitions(
+    lines: DataFrame, catalogue: Catalogue, min_steps: int = 5, task_pairs: int = 100_000
+) -> DataFrame:
     """How often, and for how many customers, one product is followed by another in the next visit.
 
     `probability` is the share of all steps from a visit with the first product.
+
+    A customer's steps are expanded in one task, which then passes on only totals per pair. Just the
+    few customers with more than `task_pairs` pairs are spread out, and shuffled pair by pair.
     """
     sequence = ["order_date", "order_id"]
     visits = item_sets(lines, "customer_id", *sequence)
@@ -27,10 +32,19 @@ def next_order_transitions(lines: DataFrame, catalogue: Catalogue, min_steps: in
         .selectExpr("customer_id", "items", "next.items AS next_items"),
         "coalesce(max(size(items)), 0)",
     )
+    pairs = F.expr("sum(bigint(size(items)) * size(next_items)) AS pairs")
+    work = steps.groupBy("customer_id").agg(pairs)
+    busy = materialize(work.where(F.col("pairs") > task_pairs).select("customer_id"))
+    whole = lookup(steps, busy, "customer_id", "left_anti").repartition("customer_id")
+    spread = lookup(steps, busy, "customer_id", "left_semi")
+    own_pair = ("customer_id", "item_a", "item_b")
     transitions, departures = materialize_all(
-        meetings(steps, "items", "next_items", longest)
+        meetings(whole, "items", "next_items")
+        .groupBy(*own_pair)
+        .count()
+        .union(meetings(spread, "items", "next_items", longest).groupBy(*own_pair).count())
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
+        .agg(F.sum("count").alias("step_count"), F.count("*").alias("customers"))
         .where(F.col("step_count") >= min_steps),
         item_counts(steps).toDF("item_a", "departures"),
     )

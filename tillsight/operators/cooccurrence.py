@@ -53,11 +53,11 @@ def pair_counts(
     return pairs.selectExpr(*by, "item_a", "item_b", total).where(F.col("count") >= min_count)
 
 
-def meetings(rows: DataFrame, left: str, right: str, longest: int) -> DataFrame:
+def meetings(rows: DataFrame, left: str, right: str, longest: int = 0) -> DataFrame:
     """Set each `item_a` of the array `left` against each `item_b` of `right`, to be aggregated.
 
-    `longest` is the size of the largest `left`. Those beyond `BLOCK_ITEMS` are cut into blocks that
-    go to different tasks, so a row's work is linear in its size.
+    Given `longest`, the size of the largest `left`, those beyond `BLOCK_ITEMS` are cut into blocks
+    that go to different tasks, so a row's work is linear in its size.
     """
     blocks = rows.withColumn("_block", F.col(left))
     if longest > BLOCK_ITEMS:
