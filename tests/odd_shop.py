@@ -35,7 +35,7 @@ _FEED_AMOUNTS = ["  ", "1.005", "-1.005", "1e3", "12,50", ".5", "99999999.995",
 
 
 def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of all eight tables."""
+    """The rows of all nine tables."""
     rng = random.Random(seed)
 
     def spoiled(row: tuple, chance: float = 0.03) -> tuple:
@@ -105,8 +105,15 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
     changes = [(n, moment(), *account(rng.randrange(90, 140))) for n in range(80)]
     changes.append((80, moment(), None, "No id", "", "", None))
     changes.append((81, moment(), 2, "", "y" * 51, "", None))
+    # Households take one of products 4 and 5 with each delivery.
+    deliveries = [
+        spoiled((n, WALK_IN + n % 9, product, 1, day(), 1, 10), chance=0.01)
+        for n in range(120)
+        for product in (rng.choice([4, 5]), *basket())
+    ]
     return {
         "fact_sales": sales,
+        "delivery_sales": deliveries,
         "dim_customers": customers,
         "dim_products": products,
         "dim_store": [(1, "Port"), (2, "Port"), (3, "port"), (4, ""), (5, "z" * 51), (0, None)],

@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.definitions import sql_definition
-from tillsight.sources.schema import CUSTOMER_FEED, SALES_FEED, STAR_TABLES, Table
+from tillsight.sources.schema import CUSTOMER_FEED, DELIVERIES, SALES_FEED, STAR_TABLES, Table
 
-TABLES = {table.name: table for table in (*STAR_TABLES, SALES_FEED, CUSTOMER_FEED)}
+TABLES = {table.name: table for table in (*STAR_TABLES, DELIVERIES, SALES_FEED, CUSTOMER_FEED)}
 
 # Each declared type's Arrow type, and how to make its values from short literals.
 _TYPES = {
@@ -109,10 +109,10 @@ def lowest_reachable(links: Iterable[tuple]) -> dict:
 def query(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB over an input folder's tables."""
     connection = duckdb.connect()
-    for name, table in TABLES.items():
-        path = table.path(folder)
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in sql:
+            files = f"{path}/**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.execute(sql)
 
 
@@ -127,7 +127,12 @@ def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None
     """The result has the columns, types and rows of its SQL definition."""
     expected = query(folder, sql_definition(name))
     assert result.dtypes == [(title, _spark_type(kind)) for title, kind, *_ in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+    # Spark hands timestamps over in local time, without a zone.
+    rows = [
+        [v.astimezone().replace(tzinfo=None) if isinstance(v, datetime) else v for v in row]
+        for row in expected.fetchall()
+    ]
+    assert_same_rows(result.collect(), rows)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -152,4 +157,5 @@ def _spark_type(duckdb_type: object) -> str:
     name = str(duckdb_type).lower()
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
-    return {"varchar": "string", "integer": "int"}.get(name, name)
+    renamed = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
+    return renamed.get(name, name)

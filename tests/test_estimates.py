@@ -9,9 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_definition, data_folder, defined_rows, values
-from tillsight import Star
 from tillsight.baskets.jobs import approx_frequent_itemsets
-from tillsight.baskets.rules import sampled_itemsets
 from tillsight.cohorts.jobs import approx_cohort_counts
 from tillsight.customers.jobs import approx_rfm_scores
 from tillsight.revenue.jobs import approx_buyer_rollup, segment_scatter_sample
@@ -96,12 +94,13 @@ def test_approximate_itemsets(spark, folder):
     assert_itemsets_estimated(approx_frequent_itemsets(spark, folder), baskets, threshold)
 
 
-def test_itemsets_from_a_true_sample(spark):
+@pytest.mark.parametrize("min_support", [0.01, 0.2])
+def test_itemsets_count_every_basket_of_a_larger_shop(spark, min_support):
     folder = data_folder("sf0.1")
-    sampled = sampled_itemsets(Star.from_folder(spark, folder), min_support=0.2, min_count=1)
+    itemsets = approx_frequent_itemsets(spark, folder, min_support)
     baskets = [row["items"] for row in defined_rows(folder, "order_baskets")]
-    found, supports = assert_itemsets_estimated(sampled, baskets, 0.2)
-    assert any(abs(estimate - supports[items]) > 1e-6 for items, estimate in found.items())
+    found, supports = assert_itemsets_estimated(itemsets, baskets, min_support)
+    assert found == pytest.approx({items: supports[items] for items in found}, rel=1e-9)
 
 
 def test_scatter_sample_is_repeatable_and_representative(spark, sharded, folder):

@@ -9,11 +9,14 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, frame, simple_shop, values
+from tests.support import assert_matches_definition, assert_same_rows, frame, simple_shop, values
+from tillsight import Star
 from tillsight.baskets import jobs
-from tillsight.baskets.encoding import dense_matrix
+from tillsight.baskets.encoding import Catalogue, dense_matrix
+from tillsight.baskets.sequences import next_order_transitions
 from tillsight.operators.cooccurrence import BLOCK_ITEMS, pair_counts
 from tillsight.operators.patterns import frequent_sequences, frequent_sets
+from tillsight.quality.cleaning import clean_lines
 
 
 def subsets(items):
@@ -99,11 +102,30 @@ def test_a_product_in_every_basket_divides_nothing_by_zero(spark, tmp_path):
     assert values(found) == [(1, 0, 0), (math.inf, 0, 0)]
 
 
-def test_substitutes_share_companions_but_not_baskets(spark, tmp_path):
-    hot_drinks = [[drink, "sugar", "cups"] for drink in ("tea", "coffee")] * 4
-    unrelated = [[f"other {n}"] for n in range(40)]
-    found = jobs.product_substitutes(spark, shop_of(tmp_path, hot_drinks + unrelated))
-    assert sorted(values(found)) == [("coffee", "tea", 1, 2, 1.0), ("tea", "coffee", 1, 2, 1.0)]
+def test_substitutes_need_evidence_that_customers_switch(spark, tmp_path):
+    # Four households alternate between tea and coffee, and always take sugar.
+    orders = [(n % 4, [("tea", "coffee")[n // 4 % 2], "sugar"]) for n in range(32)]
+    # A rare pair that met twice, two rare products that never met, and two with separate buyers.
+    orders += [(10, ["figs", "brie"]), (10, ["figs", "brie"]), (10, ["figs"]), (10, ["brie"])]
+    orders += [(n, [name]) for n in range(11, 15) for name in ("kite", "wok")]
+    orders += [(20 + n % 8, [("cat food", "dog food")[n % 2]]) for n in range(64)]
+    lines = [
+        (order, customer, name, "2024-01-01", 1)
+        for order, (customer, names) in enumerate(orders)
+        for name in names
+    ]
+    found = jobs.product_substitutes(spark, simple_shop(tmp_path, lines))
+    # Each household expects 4 * 4 / 8 shared orders, with a variance of 4 / 7.
+    evidence = (4, 8.0, 0, 0.0, round(8 / math.sqrt(16 / 7), 3))
+    assert sorted(values(found)) == [("coffee", "tea", *evidence), ("tea", "coffee", *evidence)]
+
+
+@pytest.mark.parametrize("task_pairs", [0, 50])
+def test_transitions_are_the_same_whichever_customers_are_spread(spark, odd_folder, task_pairs):
+    star = Star.from_folder(spark, odd_folder)
+    lines = clean_lines(star, "customer_id", "order_date", "order_id", "product_name")
+    found = next_order_transitions(lines, Catalogue(star.products), task_pairs=task_pairs)
+    assert_matches_definition(found, odd_folder, "next_order_transitions")
 
 
 def test_matrix_decodes_to_the_baskets_with_its_stored_columns(spark, odd_folder, tmp_path):

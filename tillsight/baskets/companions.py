@@ -1,4 +1,4 @@
-"""Pairs of products: companions, bundles per segment, substitutes, and the network they form."""
+"""Pairs of products: companions, bundles per segment, and the network they form."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsight.baskets.encoding import Baskets
 from tillsight.functions.numbers import lift_at_least, share_at_least, sortable_ratio
-from tillsight.operators.cooccurrence import item_counts, pair_counts
 from tillsight.operators.graph import both_ways, connected_components, page_rank
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import top_per_group
-from tillsight.storage import materialize, materialize_measured
+from tillsight.storage import materialize
 
 
 def also_bought(
@@ -85,43 +84,3 @@ def centrality(baskets: Baskets) -> DataFrame:
     return baskets.catalogue.named(scores, product_name="node").select(
         "product_name", "neighbours", "score"
     )
-
-
-def substitutes(
-    baskets: Baskets,
-    limit: int = 5,
-    min_count: int = 3,
-    companion_lift: float = 3.0,
-    min_shared: int = 2,
-) -> DataFrame:
-    """Each product's likeliest stand-ins: bought with the same things, but not with each other.
-
-    A product's context is the companions that it has at least `companion_lift` with, which leaves
-    out the staples. `similarity` is the Jaccard index of two contexts. Pairs that share baskets
-    as often as chance predicts, or more, are complements and don't qualify. Fewer than `min_count`
-    shared baskets are evidence of neither.
-    """
-    total = f"{baskets.count}L"
-    together = materialize(baskets.companions(min_count))
-    contexts, longest = materialize_measured(
-        together.where(lift_at_least("count", "item_count", "other_count", total, companion_lift))
-        .groupBy("other")
-        .agg(F.collect_list("item").alias("items")),
-        "coalesce(max(size(items)), 0)",
-    )
-    complements = together.where(lift_at_least("count", "item_count", "other_count", total, 1))
-    alike = materialize(
-        both_ways(pair_counts(contexts, longest, min_shared))
-        .toDF("item", "other", "shared_companions")
-        .join(complements, ["item", "other"], "left_anti")
-    )
-    sizes = materialize(item_counts(contexts))
-    for side in ("item", "other"):
-        alike = lookup(alike, sizes.toDF(side, f"{side}_context"), side)
-    named = baskets.catalogue.named(alike, product_name="item", substitute="other").selectExpr(
-        "*", "shared_companions / (item_context + other_context - shared_companions) AS similarity"
-    )
-    order = [F.desc("similarity"), F.desc("shared_companions"), "substitute"]
-    return top_per_group(named, ["product_name"], order, limit).select(
-        "product_name", "substitute", "position", "shared_companions", "similarity"
-    )

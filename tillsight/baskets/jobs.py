@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.baskets import companions, encoding, offers, rules, sequences
+from tillsight.baskets import companions, encoding, offers, rules, sequences, substitutes
 from tillsight.baskets.encoding import Baskets, Catalogue, item_sets
 from tillsight.customers.rfm import clean_rfm, rfm_scores
 from tillsight.defaults import LONG_TAIL_COUNT, LONG_TAIL_SUPPORT, MIN_LIFT, MIN_SUPPORT, RUN_DATE
 from tillsight.operators.joins import lookup
 from tillsight.quality.cleaning import clean_lines, clean_summary, valid_lines
+from tillsight.sources.schema import DELIVERIES
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
 
@@ -53,11 +54,14 @@ def frequent_itemsets(
 def approx_frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = 0.01, min_count: int = 20
 ) -> DataFrame:
-    """Explore frequent combinations on a sample of orders, with supports within a tenth.
+    """Explore frequent combinations at a low support, without deriving rules.
 
-    One row per set of product names. Sets close to the threshold may be in or out.
+    One row per set of product names. Every clean basket counts, so the estimates are exact.
     """
-    return rules.sampled_itemsets(Star.from_folder(spark, data_dir), min_support, min_count)
+    baskets = _baskets(spark, data_dir)
+    return rules.frequent_itemsets(baskets, min_support, min_count).selectExpr(
+        "items", "size(items) AS item_count", f"count / {baskets.count}L AS support_estimate"
+    )
 
 
 def basket_rules(
@@ -155,10 +159,19 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which products stand in for each other, to keep them out of cross-selling offers.
 
-    One row per product and each of up to five others that are bought with the same things but not
-    with it.
+    One row per product and substitute: customers who buy both take them together far less often
+    than their own habits predict. Each row carries the observed and the expected count.
     """
-    return companions.substitutes(_baskets(spark, data_dir))
+    return substitutes.find_substitutes(Star.from_folder(spark, data_dir))
+
+
+def delivery_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from home deliveries which products stand in for each other, to replace sold-out ones.
+
+    Like `product_substitutes`, on the channel where households reorder and so switch most visibly.
+    """
+    star = Star.from_folder(spark, data_dir)
+    return substitutes.find_substitutes(star.with_sales(DELIVERIES.read(spark, data_dir)))
 
 
 def next_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The declared tables: six of the star schema and two inbound feeds."""
+"""The declared tables: six of the star schema, home deliveries and two inbound feeds."""
 
 from __future__ import annotations
 
@@ -115,6 +115,9 @@ STAR_TABLES = (SALES, CUSTOMERS, PRODUCTS, STORES, CATEGORIES, RETURNS)
 # The tables behind an enriched sales line.
 SALES_TABLES = (SALES, CUSTOMERS, PRODUCTS, STORES)
 
+# Home deliveries are a channel of their own, and their orders are in no other table.
+DELIVERIES = Table("delivery_sales", SALES.columns, unique_key=False)
+
 # Both feeds deliver at least once: rows with the same key are exact copies.
 SALES_FEED = Table(
     "sales_feed",
