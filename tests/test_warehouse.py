@@ -59,6 +59,17 @@ def test_rows_are_appended_by_position_in_the_declared_types(spark, tmp_path):
     assert Warehouse.open(spark, "appended").location.endswith("a folder's name")
 
 
+def test_creating_the_schema_again_empties_its_tables_and_nothing_else(spark, tmp_path):
+    warehouse = Warehouse.open(spark, "recreated", str(tmp_path))
+    (tmp_path / "notes.txt").write_text("not the warehouse's")
+    for _ in range(2):
+        warehouse.create_star_schema()
+        assert values(warehouse.star().stores) == []
+        warehouse.load_table(STORES, spark.sql("VALUES (1, 'Port')"))
+    assert values(warehouse.star().stores) == [(1, "Port")]
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_stopped_warehouse_run_can_be_started_again(spark, odd_folder, tmp_path, monkeypatch):
     # An earlier report of this session, on other data, must not stand in for the stored one.
     jobs.rfm_report(spark, simple_shop(tmp_path / "other", [(1, 1, "a", "2024-01-01", 1)]))

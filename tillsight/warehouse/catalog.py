@@ -73,29 +73,34 @@ class Warehouse:
         return materialize(reduce(DataFrame.union, concurrently(self.spark, loads)))
 
     def create_star_schema(self) -> None:
-        """Drop the profile view and the six tables, and declare the tables again.
-
-        Their folders are named outright, so this also works in a catalog that has forgotten an
-        earlier session's tables. That session's rows stay until a table is loaded with `replace`.
-        """
+        """Drop the profile view and the six tables, and create the tables again, empty."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(PROFILE_VIEW)}")
         for table in STAR_TABLES:
             limited = {column: f"varchar({limit})" for column, limit in table.text_limits.items()}
-            columns = ", ".join(map(" ".join, {**table.columns, **limited}.items()))
-            name, folder = self.name_of(table.name), f"{self.location}/{table.name}"
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            make_folder(self.spark, folder)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(folder)}"
-            )
-
-    def load_table(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
+            self.declare(table.name, ", ".join(map(" ".join, {**table.columns, **limited}.items())))
+            stored = self.spark.table(self.name_of(table.name))
+            if stored.inputFiles():
+                no_rows = self.spark.createDataFrame([], table.ddl).limit(0)
+                no_rows.write.insertInto(self.name_of(table.name), overwrite=True)
+
+    def declare(self, name: str, columns: str) -> None:
+        """Define a table over `<location>/<name>` and whatever rows lie there already.
+
+        Its folder is named outright, so this also works in a catalog that has forgotten an earlier
+        session's tables.
+        """
+        table, folder = self.name_of(name), f"{self.location}/{name}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        make_folder(self.spark, folder)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_quoted(folder)}")
+
+    def load_table(self, table: Table, rows: DataFrame) -> None:
         """Append rows by position, converting their values to the declared types."""
-        table.conform(rows.toDF(*table.columns)).write.insertInto(self.name_of(table.name), replace)
+        table.conform(rows.toDF(*table.columns)).write.insertInto(self.name_of(table.name))
 
     def _reload(self, table: Table, rows: DataFrame) -> DataFrame:
         checked = with_rejection(rows, table)
-        self.load_table(table, checked.where("rejection IS NULL").drop("rejection"), replace=True)
+        self.load_table(table, checked.where("rejection IS NULL").drop("rejection"))
         rejected = save(
             checked.where("rejection IS NOT NULL"), f"{self.location}/rejected/{table.name}"
         )
