@@ -10,11 +10,17 @@ from tillsight.sources.batch_table import BatchTable, latest_by
 from tillsight.sources.schema import CUSTOMER_FEED, CUSTOMERS
 
 
+def with_refusal(feed: DataFrame) -> DataFrame:
+    """Add `reason`: why a change can't be applied to the dimension, or null."""
+    missing_id = F.when(F.col("customer_id").isNull(), "missing_customer_id")
+    return feed.withColumn("reason", missing_id.otherwise(CUSTOMER_FEED.text_problem()))
+
+
 class CustomerDimension:
     """Stored accounts, each with the change that last set it, and the changes that were refused.
 
     A change applies only if it is newer than the stored one, so feeds may be replayed or arrive in
-    any order.
+    any order. A merge writes only the accounts that it changes, and a replay writes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,7 +29,6 @@ class CustomerDimension:
             f"{folder}/customers",
             f"{CUSTOMERS.ddl}, outcome string, change_id bigint, changed_at timestamp",
             latest_by("customer_id"),
-            snapshot_every=1,
         )
         self.quarantine = BatchTable(
             spark, f"{folder}/customer_quarantine", f"{CUSTOMER_FEED.ddl}, reason string"
@@ -37,13 +42,12 @@ class CustomerDimension:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply each account's latest acceptable change, and quarantine the unacceptable ones."""
-        missing_id = F.when(F.col("customer_id").isNull(), "missing_customer_id")
-        checked = feed.withColumn("reason", missing_id.otherwise(CUSTOMER_FEED.text_problem()))
+        checked = with_refusal(feed)
         self.quarantine.append_unseen(checked.where("reason IS NOT NULL").distinct(), "change_id")
 
         newest_first = [F.desc("changed_at"), F.desc("change_id")]
         winners = top_per_group(checked.where("reason IS NULL"), ["customer_id"], newest_first, 1)
-        stored = self.accounts.read().selectExpr(
+        stored = self.accounts.read(only=feed.select("customer_id")).selectExpr(
             "customer_id", "outcome AS was", "struct(changed_at, change_id) AS version"
         )
         updates = (
@@ -51,7 +55,7 @@ class CustomerDimension:
             .where("version.change_id IS NULL OR struct(changed_at, change_id) > version")
             .selectExpr("*", "if(was IN ('kept', 'updated'), 'updated', 'inserted') AS outcome")
         )
-        self.accounts.write(self.accounts.last_batch() + 1, updates)
+        self.accounts.append(updates)
 
     def current(self) -> DataFrame:
         """Every account, with its `outcome` against the starting copy and its `change_id`."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.operators.joins import lookup
-from tillsight.storage import matching_paths
+from tillsight.storage import matching_paths, materialize_measured, release
 
 # Combines the rows of several batches, told apart by a `batch` column, into the current rows.
 Merge = Callable[[DataFrame], DataFrame]
@@ -54,12 +54,16 @@ class BatchTable:
         """The number of the newest complete batch; -1 if there is none."""
         return max(self.batches(), default=-1)
 
+    def append(self, rows: DataFrame) -> None:
+        """Write `rows` as the next batch, unless there are none."""
+        rows, found = materialize_measured(rows, "count(*)")
+        if found:
+            self.write(self.last_batch() + 1, rows)
+        release(rows)
+
     def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Write, as the next batch, those of the uniquely keyed rows that aren't stored yet."""
-        last = self.last_batch()
-        if last >= 0:
-            rows = rows.join(self.read(last).select(key), key, "left_anti")
-        self.write(last + 1, rows)
+        """Append those of the uniquely keyed rows that aren't stored yet."""
+        self.append(rows.join(self.read().select(key), key, "left_anti"))
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store one batch's rows. If batches are merged, it must hold each key once."""
