@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,11 @@ from tests.support import write_tables
 from tillsight import build_session
 
 
+def pytest_configure() -> None:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
@@ -32,6 +39,7 @@ def sharded(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     return session
 

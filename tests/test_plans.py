@@ -21,21 +21,42 @@ def physical_plan(df: DataFrame) -> str:
     return utilities.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_no_step_is_a_cross_join_or_a_row_by_row_function(spark, odd_folder, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Gathers every frame that is stored as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
 
     def recording(writer, *arguments):
-        plans.append(physical_plan(writer._df))
+        frames.append(writer._df)
         write(writer, *arguments)
 
-    def run(job):
-        plans.append(physical_plan(job(spark, odd_folder)))
-
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    concurrently(spark, [partial(run, job) for job in JOBS.values()])
-    assert len(plans) > 2 * len(JOBS)
-    for plan in plans:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    return frames
+
+
+def test_no_step_is_a_cross_join_or_a_row_by_row_function(spark, odd_folder, written):
+    results = concurrently(spark, [partial(job, spark, odd_folder) for job in JOBS.values()])
+    assert len(written) > len(JOBS)
+    for step in written + results:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(step))
+
+
+@pytest.mark.parametrize(
+    ("name", "full_scans"),
+    [("summary_report", 1), ("customer_master_table", 1), ("segment_basket_pairs", 2)],
+)
+def test_the_facts_are_scanned_once_per_rollup_and_once_per_hot_key(
+    sharded, odd_folder, written, name, full_scans
+):
+    written.append(JOBS[name](sharded, odd_folder))
+    key_scans, other_scans = [], []
+    for plan in map(physical_plan, written):
+        scans = re.findall(r"fact_sales.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.+)>", plan)
+        # The search for hot keys names its scan twice, but Spark reuses the shuffle behind it.
+        key_scans += {columns for columns in scans if columns.count(":") == 1}
+        other_scans += [columns for columns in scans if columns.count(":") > 1]
+    assert len(key_scans) == len(set(key_scans)) >= 2
+    assert len(other_scans) == full_scans
 
 
 def test_cleaning_reaches_the_scan(spark):

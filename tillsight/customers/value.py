@@ -12,8 +12,9 @@ from tillsight.functions.dates import days_since, month_label, months_apart
 from tillsight.functions.numbers import MONEY, money_or_zero, money_sum
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_position, with_running_totals
-from tillsight.quality.cleaning import clean_summary, valid_lines
+from tillsight.quality.cleaning import complete_customers, valid_lines
 from tillsight.sources.star import Star
+from tillsight.storage import materialize
 
 
 def customer_spend(lines: DataFrame) -> DataFrame:
@@ -116,34 +117,40 @@ def rfm_net_of_returns(lines: DataFrame, returns: DataFrame, as_of: date) -> Dat
 
 
 def master_table(star: Star, as_of: date) -> DataFrame:
-    """One wide row per account: segment, value, cohort, favourite category and returns."""
-
-    def purchases(lines: DataFrame) -> DataFrame:
-        return (
-            orders_with_returns(lines, star.returns)
-            .groupBy("customer_id")
-            .agg(
-                days_since(F.max("last_date"), as_of).alias("recency"),
-                F.count("*").alias("frequency"),
-                money_sum("amount").alias("monetary"),
-                month_label(F.min("first_date")).alias("cohort_month"),
-                F.count_if("returned").alias("returned_orders"),
-            )
-        )
+    """One wide row per account: segment, value, cohort, favourite category and returns.
 
-    lines = valid_lines(star)
-    favourites = (
-        lines.groupBy("customer_id", "category_id")
-        .agg(F.sum("total_amount").alias("spend"))
+    One scan of the sales sums them both by order and by product.
+    """
+    by_order, by_product = ["order_id", "order_date"], ["category_id", "product_name"]
+    groups = [["customer_id", *by_order], ["customer_id", *by_product]]
+    totals = materialize(
+        valid_lines(star)
+        .groupingSets(groups, "customer_id", *by_order, *by_product)
+        .agg(money_sum("total_amount").alias("total_amount"))
+    )
+    purchases = (
+        orders_with_returns(totals.where("order_id IS NOT NULL"), star.returns)
         .groupBy("customer_id")
-        .agg(F.expr("min(struct(-spend, category_id)).category_id AS favourite_category_id"))
+        .agg(
+            days_since(F.max("last_date"), as_of).alias("recency"),
+            F.count("*").alias("frequency"),
+            money_sum("amount").alias("monetary"),
+            month_label(F.min("first_date")).alias("cohort_month"),
+            F.count_if("returned").alias("returned_orders"),
+        )
+        .join(complete_customers(star), "customer_id", "left_semi")
     )
-    variety = lines.groupBy("customer_id").agg(F.count_distinct("product_name").alias("products"))
-    buyers = (
-        segment_customers(clean_summary(star, purchases))
-        .join(favourites, "customer_id")
-        .join(variety, "customer_id")
+    tastes = (
+        totals.where("order_id IS NULL")
+        .groupBy("customer_id", "category_id")
+        .agg(F.sum("total_amount").alias("spend"), F.collect_list("product_name").alias("names"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("min(struct(-spend, category_id)).category_id AS favourite_category_id"),
+            F.expr("bigint(size(array_distinct(flatten(collect_list(names))))) AS products"),
+        )
     )
+    buyers = segment_customers(purchases).join(tastes, "customer_id")
     return star.customers.join(buyers, "customer_id", "left").selectExpr(
         "customer_id",
         "customer_name",

@@ -7,13 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.baskets.encoding import Baskets
-from tillsight.customers.rfm import clean_rfm, lifetime_values, segment_customers
+from tillsight.customers.rfm import (
+    clean_rfm,
+    lifetime_values,
+    order_totals,
+    rfm_metrics,
+    segment_customers,
+)
 from tillsight.customers.value import customer_spend
 from tillsight.defaults import RUN_DATE
 from tillsight.functions.dates import month_start, quarter_label
 from tillsight.functions.numbers import money_sum
 from tillsight.operators.binning import quantile_bins
-from tillsight.quality.cleaning import clean_amounts, clean_summary
+from tillsight.operators.joins import lookup
+from tillsight.quality.cleaning import clean_amounts, clean_summary, complete_customers, valid_lines
 from tillsight.revenue import buyers, dashboard, returns, slices
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
@@ -39,8 +46,11 @@ def summary_report(
     One row of totals. The segment shares are logged and stored beside it.
     """
     star = Star.from_folder(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    return dashboard.write_summary(clean_amounts(star, "order_id"), _segments(star, as_of), folder)
+    customers = complete_customers(star).select("customer_id", "customer_name")
+    orders = materialize(order_totals(valid_lines(star)))
+    segments = segment_customers(rfm_metrics(orders, as_of).join(customers, "customer_id"))
+    clean_orders = lookup(orders, customers.select("customer_id"), "customer_id", "left_semi")
+    return dashboard.write_summary(clean_orders, segments, output_folder(spark, output_dir))
 
 
 def segment_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
