@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -107,6 +108,27 @@ def test_store_forecast(spark, folder):
         assert 0.5 < predicted.sum() / actual.sum() < 2
 
 
+@pytest.mark.parametrize(
+    ("job", "predicted", "actual"),
+    [
+        (jobs.churn_prediction, "churn_probability", "churned"),
+        (jobs.future_spend_prediction, "predicted_spend", "actual_spend"),
+        (jobs.store_revenue_forecast, "predicted_revenue", "actual_revenue"),
+    ],
+)
+def test_the_test_period_error_is_reported(spark, odd_folder, caplog, job, predicted, actual):
+    with caplog.at_level(logging.INFO, "tillsight"):
+        guess, truth = np.array(job(spark, odd_folder).select(predicted, actual).collect(), float).T
+    (report,) = [record for record in caplog.records if "test period" in record.msg]
+    errors = (np.abs(guess - truth).mean(), ((guess - truth) ** 2).mean(), truth.var())
+    assert report.args == (predicted, *map(pytest.approx, errors))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(caplog):
+    dropout._maximize(lambda points: points.sum(axis=1), np.zeros(2), max_steps=3)
+    assert "had not settled after 3 steps" in caplog.text
+
+
 def test_recommendations(spark, folder):
     owned, later = defaultdict(set), defaultdict(set)
     for line in defined_rows(folder, "clean_sales"):

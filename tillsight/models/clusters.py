@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillsight.storage import materialize_measured
 
+log = logging.getLogger(__name__)
+
 # Frequency and spend span orders of magnitude, so they are compared by their logarithms.
 _AXES = ("double(recency)", "ln(frequency)", "ln(monetary)")
 
@@ -29,4 +33,6 @@ def rfm_clusters(rfm: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     points = rfm.withColumn("features", array_to_vector(F.array(*standardised)))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
     model = k_means.fit(points)
+    if model.summary.numIter == k_means.getMaxIter():
+        log.warning("the clusters were still moving after %d steps", model.summary.numIter)
     return model.transform(points).drop("features")

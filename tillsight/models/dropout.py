@@ -7,6 +7,7 @@ Hardie and Lee, "Counting your customers the easy way", Marketing Science, 2005)
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import days_since
 from tillsight.storage import materialize
 
+log = logging.getLogger(__name__)
+
 PARAMETERS = ("shape_r", "scale_alpha", "dropout_a", "dropout_b")
 
 # The log odds that a repeat buyer has left rather than just been quiet since their last purchase.
@@ -116,7 +119,8 @@ def _maximize(
         step = axes @ (axes.T @ slope / np.maximum(np.abs(strengths), tolerance))
         step /= max(1.0, np.abs(step).max())
         if slope @ step < tolerance:
-            break
+            return best
+    log.warning("the likelihood had not settled after %d steps", max_steps)
     return best
 
 
