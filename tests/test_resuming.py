@@ -7,6 +7,10 @@ after its first write, and then started again.
 from __future__ import annotations
 
 import os
+import shutil
+from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pytest
@@ -17,6 +21,7 @@ from tests.support import (
     add_rows,
     assert_matches_definition,
     assert_same_rows,
+    frame,
     simple_shop,
     values,
     write_tables,
@@ -25,7 +30,8 @@ from tillsight.cli import folder_jobs
 from tillsight.incremental.accounts import CustomerDimension
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.sources.batch_table import BatchTable
-from tillsight.sources.schema import CUSTOMER_FEED, SALES, SALES_FEED
+from tillsight.sources.schema import CUSTOMER_FEED, CUSTOMERS, SALES, SALES_FEED
+from tillsight.storage import concurrently
 from tillsight.streaming.customers import LapseAlerts
 from tillsight.streaming.sales import CleanSales, DailyCityRevenue
 from tillsight.warehouse.feeds import FeedLoader
@@ -43,6 +49,7 @@ GROWING = {
     "stream_return_matching": ["fact_sales", "order_returns"],
     "sales_feed_load": ["sales_feed"],
     "customer_upsert": ["customer_feed"],
+    "customer_history": ["customer_feed"],
     "rfm_incremental_refresh": ["sales_feed"],
     "cohort_incremental_refresh": ["sales_feed"],
 }
@@ -85,6 +92,48 @@ def test_instalments_a_stop_and_a_rerun_change_nothing(spark, tmp_path, monkeypa
     assert_matches_definition(run(), folder, name)
 
 
+def test_streams_read_partitioned_folders_and_partitions_added_later(spark, odd_folder, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    partitioned_by = dict(fact_sales="store_id", sales_feed="store_id", order_returns="order_id")
+    for name in TABLES.keys() - partitioned_by.keys():
+        shutil.copytree(TABLES[name].path(odd_folder), TABLES[name].path(tmp_path))
+    streams = [name for name in GROWING if name.startswith("stream_")]
+    runs = [partial(JOBS[name], session, str(tmp_path), str(tmp_path / "out")) for name in streams]
+
+    for delivered in ("{} % 2 = 0", "NOT {} % 2 <=> 0"):
+        for name, column in partitioned_by.items():
+            rows = TABLES[name].read(session, odd_folder).where(delivered.format(column))
+            rows.write.mode("append").partitionBy(column).parquet(TABLES[name].path(tmp_path))
+        results = concurrently(session, runs)
+    for name, result in zip(streams, results):
+        assert_matches_definition(result, odd_folder, name)
+
+
+def test_a_stream_takes_its_dates_from_daily_folders(spark, tmp_path):
+    folder = simple_shop(tmp_path / "in", [(1, 1, "a", "2024-01-01", 1)])
+    for day, mode in ((1, "overwrite"), (2, "append")):
+        line = frame(spark, SALES.ddl, [(day, 1, 0, 1, date(2024, 1, day), 1, Decimal(day))])
+        line.write.mode(mode).partitionBy("order_date").parquet(SALES.path(folder))
+        days = JOBS["stream_daily_city_revenue"](spark, folder, str(tmp_path))
+    assert sorted(values(days.selectExpr("day(order_date)", "revenue"))) == [(1, 1), (2, 2)]
+
+
+def test_merges_write_only_the_accounts_that_change(spark, odd_folder, tmp_path):
+    feed = CUSTOMER_FEED.read(spark, odd_folder)
+    edit = frame(spark, CUSTOMER_FEED.ddl, [(999, datetime(2025, 1, 1), 2, "New", "A", "B", None)])
+    dimension = CustomerDimension(spark, str(tmp_path))
+    dimension.initialize(CUSTOMERS.read(spark, odd_folder))
+    dimension.merge(feed)
+    written = set(tmp_path.rglob("*"))
+    dimension.merge(feed)
+    assert set(tmp_path.rglob("*")) == written
+
+    dimension.merge(feed.union(edit))
+    assert values(dimension.accounts.read_batch(2).select("customer_id", "change_id")) == [(2, 999)]
+    assert not list(tmp_path.rglob("snapshots"))
+
+
 def test_every_streamed_message_is_clean_or_quarantined_as_it_came(spark, odd_folder, tmp_path):
     live = CleanSales(spark, odd_folder, str(tmp_path))
     live.catch_up()

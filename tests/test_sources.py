@@ -17,11 +17,14 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     csv_rows,
+    defined_rows,
     frame,
     values,
     write_tables,
 )
-from tillsight import storage
+from tillsight import cli, storage
+from tillsight.operators.graph import connected_components, page_rank
+from tillsight.operators.patterns import frequent_sets
 from tillsight.quality.audits import null_profile
 from tillsight.quality.cleaning import normalize_dates
 from tillsight.sources.batch_table import BatchTable, latest_by, summed_by
@@ -115,6 +118,19 @@ def test_extract_is_the_same_however_the_read_is_split(
     assert caplog.text.count("preview") == 5
 
 
+def test_one_command_leads_from_the_database_to_the_exports(
+    spark, odd_folder, database_url, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("TILLSIGHT_JDBC_URL", database_url)
+    totals = str(tmp_path / "totals")
+    cli.main(["database_analysis_run", "--output-dir", str(tmp_path), "--save", totals])
+    assert_matches_definition(spark.read.parquet(totals), odd_folder, "database_analysis_run")
+    header, rows = csv_rows(tmp_path / "customer_segments")
+    assert sorted(row[header.index("customer_name")] for row in rows) == sorted(
+        row["customer_name"] for row in defined_rows(odd_folder, "customer_segments")
+    )
+
+
 def test_database_settings_are_required_and_never_shown(spark, monkeypatch):
     monkeypatch.delenv("TILLSIGHT_JDBC_URL", raising=False)
     with pytest.raises(ValueError, match="TILLSIGHT_JDBC_URL"):
@@ -170,6 +186,29 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == 1
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch = storage.materialize(spark.range(1))
+    saved = storage.save(spark.range(1), str(tmp_path))
+    storage.release(scratch.select("id"), saved)
+    assert scratch.count() == saved.count() == 1
+    storage.release(scratch)
+    assert not storage.matching_paths(spark, scratch.inputFiles()[0])
+
+
+def test_iterations_free_the_tables_of_finished_steps(spark):
+    chain = spark.range(60).selectExpr("id AS one", "id + 1 AS two", "1 AS weight")
+    sets = frame(spark, "items array<bigint>", [([1, 2, 3],)])
+    for run, most_tables in [
+        (lambda: connected_components(chain), 1),
+        (lambda: page_rank(spark.range(6).toDF("node"), chain.limit(5)), 2),
+        (lambda: frequent_sets(sets, 1), 3),
+    ]:
+        with storage.short_lived_scratch(spark):
+            assert run().count()
+            left = storage.matching_paths(spark, f"{storage.scratch_folder(spark)}/*")
+            assert len(left) <= most_tables
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -6,12 +6,14 @@ import argparse
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillsight.plans.analysis import analysis_run
+from tillsight.plans.analysis import analysis_run, database_analysis_run
+from tillsight.plans.refresh import warehouse_refresh_run
 from tillsight.plans.reporting import sql_reports_run
 from tillsight.session import build_session
 from tillsight.warehouse.extract import extract_sales
@@ -33,17 +35,34 @@ _AREAS = (
 
 def folder_jobs() -> dict[str, Job]:
     """Every job that takes a session and an input folder, by name."""
-    jobs = [sql_reports_run, analysis_run]
+    jobs = {job.__name__: job for job in (sql_reports_run, analysis_run, warehouse_refresh_run)}
     for area in _AREAS:
-        module = importlib.import_module(f"tillsight.{area}.jobs")
-        functions = inspect.getmembers(module, inspect.isfunction)
-        jobs += [job for _, job in functions if job.__module__ == module.__name__]
-    return {job.__name__: job for job in jobs if not job.__name__.startswith("_")}
+        jobs |= jobs_of(importlib.import_module(f"tillsight.{area}.jobs"))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, show its first rows and, if asked, store all of them."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of the analytics jobs."""
+    from_database = {job.__name__: job for job in (extract_sales, database_analysis_run)}
+    run_command("tillsight", "Retail customer analytics.", folder_jobs() | from_database, arguments)
+
+
+def run_command(
+    program: str, about: str, jobs: Mapping[str, Job], arguments: Sequence[str] | None = None
+) -> None:
+    """Run the job that the arguments name, show its first rows and, if asked, store all of them."""
+    parser = argparse.ArgumentParser(prog=program, description=about)
+    _add_commands(parser, jobs)
+    options = vars(parser.parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
@@ -55,10 +74,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillsight", description="Retail customer analytics.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**folder_jobs(), "extract_sales": extract_sales}.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -67,7 +85,6 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.name not in ("spark", "source"):
                 _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
-    return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -76,11 +93,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(parameter.name)
         return
     convert = {date: _day, type(None): str}.get(type(default), type(default))
+    shown = "a new folder in shared storage" if parameter.name == "output_dir" else default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=convert,
         default=default,
-        help=f"default: {'a new folder in shared storage' if default is None else default}",
+        help=None if shown is None else f"default: {shown}",
     )
 
 

@@ -7,6 +7,10 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In a stored view, `current_date()` would keep the time zone of the session that published it.
+_READERS_TODAY = """date(convert_timezone('UTC', current_timezone(),
+    timestampadd(SECOND, unix_seconds(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')))"""
+
 
 def days_since(day: Column | str, as_of: Column | date) -> Column:
     """Whole days from `day` to `as_of`; negative if `day` is later."""
@@ -46,4 +50,4 @@ def shift_month(day: date, months: int) -> date:
 
 def date_sql(day: date | None) -> str:
     """A SQL literal for `day`; without one, the day on which the statement runs."""
-    return "current_date()" if day is None else f"DATE '{day.isoformat()}'"
+    return _READERS_TODAY if day is None else f"DATE '{day.isoformat()}'"

@@ -10,12 +10,16 @@ from tillsight.cohorts.retention import monthly_activity
 from tillsight.defaults import REFRESH_DATE
 from tillsight.incremental.accounts import CustomerDimension
 from tillsight.incremental.cohort_cells import CohortCells
+from tillsight.incremental.history import AccountHistory
+from tillsight.incremental.sales import StoredSales
 from tillsight.incremental.totals import CustomerTotals
 from tillsight.quality.cleaning import clean_summary
 from tillsight.sources.schema import CUSTOMER_FEED, CUSTOMERS, SALES, SALES_FEED
 from tillsight.sources.star import Star
-from tillsight.storage import output_folder
+from tillsight.storage import output_folder, save_once
+from tillsight.warehouse.catalog import Warehouse
 from tillsight.warehouse.feeds import typed_lines
+from tillsight.warehouse.published import Publisher
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,6 +34,41 @@ def customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return dimension.current()
 
 
+def customer_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each account, and credit fed sales to the version then in force.
+
+    One row per account and version, valid from its change up to but excluding the next. A change
+    that alters nothing opens no version, and a sale counts by the time it was sent.
+    """
+    history = AccountHistory(spark, output_folder(spark, output_dir))
+    history.initialize(CUSTOMERS.read(spark, data_dir))
+    history.merge(CUSTOMER_FEED.read(spark, data_dir))
+    return history.with_sales(typed_lines(SALES_FEED.read(spark, data_dir)).distinct())
+
+
+def live_customer_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "live_shop"
+) -> DataFrame:
+    """Publish `live_customer_profile`, a view that follows the clock and newly loaded sales.
+
+    The view holds neither a date nor rows. The till feed is appended after it is published, and
+    the result is what it then shows: one row per account, with the day of reading as `read_on`.
+    """
+    warehouse = Warehouse.open(spark, database, output_folder(spark, output_dir))
+    sales = StoredSales(spark, warehouse.location)
+    sales.initialize(SALES.read(spark, data_dir))
+    save_once(CUSTOMERS.read(spark, data_dir), f"{warehouse.location}/{CUSTOMERS.name}")
+    warehouse.declare(SALES.name, sales.schema)
+    warehouse.declare(CUSTOMERS.name, CUSTOMERS.ddl)
+    view = Publisher.in_warehouse(warehouse).live_profile_view()
+
+    sales.append(SALES_FEED.read(spark, data_dir))
+    spark.catalog.refreshTable(warehouse.name_of(SALES.name))
+    return spark.table(view)
+
+
 def rfm_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REFRESH_DATE
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The two reports that SQL users reach by name: a view and a table function.
+"""The reports that SQL users reach by name: the customer views and a table function.
 
-They are written in SQL because the catalog stores them as text. Both aggregate the sales before
+They are written in SQL because the catalog stores them as text. All aggregate the sales before
 the join, so a busy account reaches it as one row.
 """
 
@@ -16,6 +16,7 @@ from tillsight.sources.schema import CUSTOMERS, SALES
 from tillsight.sources.star import Star
 from tillsight.warehouse.catalog import PROFILE_VIEW, Warehouse
 
+LIVE_VIEW = "live_customer_profile"
 RFM_FUNCTION = "rfm_report"
 
 _PURCHASES = """
@@ -72,6 +73,12 @@ class Publisher:
         query = _PROFILE.format(as_of=date_sql(as_of), **self._inputs)
         return self._spark.table(self._replace("VIEW", PROFILE_VIEW, f"AS {query}"))
 
+    def live_profile_view(self) -> str:
+        """Replace the view that follows the clock, with the day as `read_on`; returns its name."""
+        profile = _PROFILE.format(as_of=date_sql(None), **self._inputs)
+        query = f"SELECT *, {date_sql(None)} AS read_on FROM ({profile})"
+        return self._replace("VIEW", LIVE_VIEW, f"AS {query}")
+
     def rfm_report(self, as_of: date | None) -> DataFrame:
         """Replace the function behind `SELECT * FROM rfm_report(<run date>)` and call it."""
         definition = _RFM_REPORT.format(segment=threshold_segment_sql(), **self._inputs)
