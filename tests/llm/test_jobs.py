@@ -5,12 +5,14 @@ from __future__ import annotations
 import zlib
 from itertools import accumulate
 
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.llm.brute_force import packed, sha256
 from tests.llm.corpora import stored
-from tests.support import assert_same_rows, values
+from tests.support import assert_matches_definition, assert_same_rows, data_folder, values
+from tillsight.cli import jobs_of, run_command
 from tillsight.llm import jobs
 from tillsight.llm.corpus import tokenizer_file
 
@@ -118,3 +120,17 @@ def test_quality_scores(any_corpus):
     expected = [(doc_id, _in_fold(doc_id, 0, 5)) for doc_id, _ in _rows(folder)]
     assert_same_rows([row[:2] for row in result], expected)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in result)
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.repeated_passages, jobs.benchmark_contamination, jobs.boilerplate_free_texts]
+)
+def test_job_matches_its_sql(spark, job):
+    folder = data_folder("sf0.01")
+    assert_matches_definition(job(spark, folder), folder, job.__name__)
+
+
+def test_jobs_run_from_the_command_line(spark, capsys):
+    arguments = ["benchmark_contamination", data_folder("sf0.001"), "--window", "8"]
+    run_command("tillsight.llm", "", jobs_of(jobs), arguments)
+    assert "contaminated" in capsys.readouterr().out

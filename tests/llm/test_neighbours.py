@@ -32,7 +32,7 @@ def test_blocked_votes_equal_a_search_text_by_text(spark):
 
 
 def test_tied_examples_all_vote_and_empty_texts_get_the_prior(spark):
-    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, "$$$ " * 9), (4, ""), (5, None)])
+    docs = documents(spark, enumerate([prose(1, 50), prose(1, 50), "$$$ " * 9, "", None], 1))
     model = fit_quality(docs, frame(spark, LABELS, [(1, 1), (2, 0), (3, 0), (3, 0), (4, None)]))
     scored = score_quality(docs, model, neighbours=1).orderBy("doc_id").select("score", "predicted")
     assert values(scored) == [(0.5, 1), (0.5, 1), (0, 0), (0.4, 1), (0.4, 1)]

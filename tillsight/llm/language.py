@@ -73,7 +73,8 @@ def fit_languages(
         sizes, cells = np.count_nonzero(counts, axis=1), np.nonzero(counts)
         return [lists(sizes, cells[1]), lists(sizes, counts[cells])]
 
-    grams = per_text(count_grams, "terms array<int>, counts array<float>", max_rows=_TEXTS_PER_BLOCK)
+    sparse = "terms array<int>, counts array<float>"
+    grams = per_text(count_grams, sparse, max_rows=_TEXTS_PER_BLOCK)
     examples, n_examples = materialize_measured(
         with_fields(with_texts(chosen, docs), grams).drop("text"), "count(*)"
     )
@@ -117,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
 
 def _gram_counts(texts: list[bytes]) -> np.ndarray:
-    """Counts of the n-grams of lower-cased letters, with one gap for whatever lies between words."""
+    """Counts of the n-grams of lower-cased letters, with one gap for all between two words."""
     decoded = [text.decode(errors="replace") for text in texts]
     padded = [f" {text.lower()} " if any(map(str.isalpha, text)) else "" for text in decoded]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")

@@ -1,6 +1,6 @@
 """A quality classifier in which the nearest labelled examples vote.
 
-Texts are compared in a latent semantic space: TF-IDF vectors of their words and of the words' forms,
+Texts are compared in a latent semantic space: TF-IDF vectors of their words and word forms,
 projected on the leading singular vectors of the examples. The examples' vectors are broadcast, and
 every text is compared with all of them, block by block, so scoring shuffles nothing.
 """
@@ -52,7 +52,7 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The latent space (`idf`, `basis`), and the examples' unit `vectors` in it with their labels."""
+    """The latent space (`idf`, `basis`), and the examples' unit `vectors` in it, with `labels`."""
 
     idf: np.ndarray
     basis: np.ndarray

@@ -115,7 +115,8 @@ def find_document(spark: SparkSession, folder: str, doc_id: int) -> DataFrame:
     manifest = spark.read.parquet(f"{folder}/manifest")
     probe = manifest.withColumns({"doc_id": F.lit(doc_id), "text": F.lit("")}).select("*", _hash())
     (shards,) = probe.where(leads_there).agg(F.collect_list("shard")).first()
-    return read_shards(spark, folder).where(F.col("shard").isin(shards) & (F.col("doc_id") == doc_id))
+    stored = read_shards(spark, folder)
+    return stored.where(F.col("shard").isin(shards) & (F.col("doc_id") == doc_id))
 
 
 def _buckets(rows: DataFrame, top: int, bits: int, max_bytes: int) -> DataFrame:

@@ -42,10 +42,10 @@ def benchmark_overlap(
 ) -> DataFrame:
     """Add each text's `n_words`, its `n_hit` words with their `hit_spans`, and the `item_ids`.
 
-    `items` has `item_id` and `text`. A word is hit if it lies in a run of `window` words of an item,
-    or in the whole of a shorter item. ASCII case and punctuation are ignored. The ids are distinct
-    and sorted as strings; an item with a null id causes hits but isn't listed. Null texts have no
-    words, and every row is judged on its text alone.
+    `items` has `item_id` and `text`. A word is hit if it lies in a run of `window` words of an
+    item, or in the whole of a shorter item. ASCII case and punctuation are ignored. The ids are
+    distinct and sorted as strings; an item with a null id causes hits but isn't listed. Null texts
+    have no words, and every row is judged on its text alone.
 
     A benchmark of up to `broadcast_bytes` is joined within the scan. A larger one is joined by
     shuffle, with the same result.
@@ -115,13 +115,16 @@ class ItemIndex:
                 probe = np.searchsorted(bounds, hits, "right") - 1
                 yield starts[probe], item_starts[first[probe] + hits - bounds[probe]]
 
-    def _agreement(self, words: Words, here: np.ndarray, there: np.ndarray, step: int) -> np.ndarray:
+    def _agreement(
+        self, words: Words, here: np.ndarray, there: np.ndarray, step: int
+    ) -> np.ndarray:
         """How many words agree from each hit on in one direction, up to a window's length."""
         room = np.minimum(_room(words, here, step), _room(self.words, there, step))
         agreed, going = np.zeros(len(here), np.int64), np.arange(len(here))
         for distance in range(self.window):
             going, shift = going[room[going] > distance], distance * step
-            going = going[words.hashes[here[going] + shift] == self.words.hashes[there[going] + shift]]
+            same = words.hashes[here[going] + shift] == self.words.hashes[there[going] + shift]
+            going = going[same]
             agreed[going] += 1
         return agreed
 
@@ -165,9 +168,8 @@ def _candidates(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
             rows.append([hashes, keys.to_numpy()[words.owner[starts]], np.full(len(starts), span)])
         return np.hstack(rows)
 
-    known = materialize(
-        rows_from_texts(items, item_fingerprints, "hash long, item long, span int", "item").distinct()
-    )
+    schema = "hash long, item long, span int"
+    known = materialize(rows_from_texts(items, item_fingerprints, schema, "item").distinct())
     (spans,) = known.agg(F.collect_set("span")).first()
 
     def text_fingerprints(texts: list[bytes], keys: pa.Array) -> np.ndarray:
