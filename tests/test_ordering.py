@@ -37,7 +37,12 @@ def test_running_totals(rows, by):
     assert_same_rows(found.collect(), expected.collect())
 
 
-def test_ranks_with_ties_and_nulls(rows):
+@pytest.mark.parametrize("slices", [3, 17])
+def test_ranks_with_ties_and_nulls(sharded, rows, slices):
+    session = sharded.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", slices)
+    rows = session.createDataFrame(rows.toArrow())
     found = ordering.with_ranks(rows, {"by_amount": "amount", "by_key": "key"}, {"dense": "amount"})
     expected = rows.selectExpr(
         "*",

@@ -75,30 +75,31 @@ def with_ranks(
 ) -> DataFrame:
     """Add ranks with and without gaps, each by a descending column with nulls last.
 
-    Both mappings lead from a new column to the one it ranks. Only distinct values are sorted, so
-    a value that most rows share costs one row.
+    Both mappings lead from a new column to the one it ranks. The first is ranked by sorting the
+    rows, so it should be the one with most distinct values. For the others only their distinct
+    values are sorted, and then looked up.
     """
     wanted = defaultdict(list)
-    for name, column in ranks.items():
-        wanted[column].append(f"rows_through - count + 1 AS {name}")
-    for name, column in (dense_ranks or {}).items():
-        wanted[column].append(f"values_through AS {name}")
+    for measure, names in (("_rank", ranks), ("_dense_rank", dense_ranks or {})):
+        for name, column in names.items():
+            wanted[column].append(f"{measure} AS {name}")
+    leading, *others = wanted
 
     def keyed(rows: DataFrame, column: str) -> DataFrame:
         # Unlike a bare null, a struct that holds a null equals itself in a join.
         return rows.withColumn("_value", F.struct(column))
 
+    def rank_rows() -> DataFrame:
+        rows = keyed(df, leading).withColumn("_rows", F.lit(1))
+        return _ranked(rows).selectExpr(*df.columns, *wanted[leading])
+
     def rank_values(column: str) -> DataFrame:
-        values = with_running_totals(
-            keyed(df, column).groupBy("_value").count(),
-            [F.desc("_value")],
-            {"rows_through": F.col("count"), "values_through": F.lit(1)},
-        )
-        return materialize(values.selectExpr("_value", *wanted[column]))
+        values = keyed(df, column).groupBy("_value").agg(F.count("*").alias("_rows"))
+        return materialize(_ranked(values).selectExpr("_value", *wanted[column]))
 
-    ranked = df
-    tables = concurrently(df.sparkSession, [partial(rank_values, column) for column in wanted])
-    for column, table in zip(wanted, tables):
+    steps = [rank_rows, *[partial(rank_values, column) for column in others]]
+    ranked, *tables = concurrently(df.sparkSession, steps)
+    for column, table in zip(others, tables):
         ranked = lookup(keyed(ranked, column), table, "_value", skewed_like=keyed(df, column))
     return ranked.drop("_value")
 
@@ -182,6 +183,51 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, limit: int) ->
     return df.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def _ranked(df: DataFrame) -> DataFrame:
+    """Add `_rank` and `_dense_rank` by descending `_value`, where a row stands for `_rows` rows.
+
+    Each slice is ranked on its own and then shifted. A common value may fill several slices.
+    """
+    within = "OVER (PARTITION BY _slice ORDER BY _value DESC)"
+    sliced = df.repartitionByRange(F.desc("_value"), F.xxhash64(*df.columns))
+    local = materialize(
+        _task_per_slice(sliced.withColumn("_slice", F.spark_partition_id())).selectExpr(
+            "*",
+            f"rank() {within} + sum(_rows - 1) {within} - (_rows - 1) AS _rank",
+            f"dense_rank() {within} AS _dense_rank",
+        )
+    )
+
+    # There is one row of shifts per shuffle partition.
+    across = "OVER (ORDER BY _slice)"
+    summary = [
+        "sum(_rows) AS size",
+        "max(_dense_rank) AS distinct_values",
+        "max(_rank) AS last_rank",
+        "max(_value) AS first",
+        "min(_value) AS last",
+    ]
+    shifts = (
+        local.groupBy("_slice")
+        .agg(*map(F.expr, summary))
+        .selectExpr(
+            "*", f"sum(size) {across} - size AS _before", f"first <=> lag(last) {across} AS tied"
+        )
+        .selectExpr("*", "min(_before + last_rank) OVER (PARTITION BY last) AS closing")
+        .selectExpr(
+            "_slice",
+            "_before",
+            f"if(tied, lag(closing) {across}, _before + 1) AS _opening",
+            f"sum(distinct_values - int(tied)) {across} - distinct_values AS _values_before",
+        )
+    )
+    return local.join(F.broadcast(shifts), "_slice").selectExpr(
+        *df.columns,
+        "if(_rank = 1, _opening, _before + _rank) AS _rank",
+        "_values_before + _dense_rank AS _dense_rank",
+    )
+
+
 def _slices(df: DataFrame, order: Order) -> DataFrame:
     """Tag rows with `_slice`, which rises with `order`.
 
