@@ -82,7 +82,8 @@ def test_a_stopped_warehouse_run_can_be_started_again(spark, odd_folder, tmp_pat
     assert_matches_definition(totals, odd_folder, "sql_reports_run")
     rows = {report: count for report, count, _ in totals.collect()}
     analyst = Warehouse.open(spark, "restarted").session()
-    assert analyst.table("customer_profile").count() == rows["customer_profile_view"]
+    for view in ("customer_profile", "live_customer_profile"):
+        assert analyst.table(view).count() == rows["customer_profile_view"]
     assert analyst.sql("SELECT * FROM rfm_report(current_date())").count() == rows["rfm_report"]
 
 

@@ -29,20 +29,24 @@ def sql_reports_run(
 
     Reports go to `reports/<name>` in the database's folder. Every step replaces its own output, so
     a stopped run is simply started again. Returns each report's rows and total amount.
+
+    The view `customer_profile` keeps the run date, and `live_customer_profile` follows the clock.
     """
     check_inputs(spark, data_dir, STAR_TABLES)
     warehouse = Warehouse.open(spark, database, output_dir)
     warehouse.rebuild(Star.from_folder(spark, data_dir))
     star, publisher = warehouse.star(), Publisher.in_warehouse(warehouse)
+    publisher.live_profile_view()
+    measures = materialize(rfm_metrics(star.sales, as_of))
 
     # Each report, and the column whose total reconciles it with the others.
     standing = {
         "order_details": (partial(reports.order_details, star), "total_amount"),
-        "rfm_raw": (partial(rfm_metrics, star.sales, as_of), "monetary"),
+        "rfm_raw": (lambda: measures, "monetary"),
         "customer_profile_view": (partial(publisher.profile_view, as_of), "total_spent"),
         "customer_rankings": (partial(reports.customer_rankings, star), "total_spent"),
         "order_sequence": (partial(reports.order_sequence, star), "total_amount"),
-        "labelled_rfm": (partial(reports.labelled_rfm, star, as_of), "monetary"),
+        "labelled_rfm": (partial(reports.labelled_rfm, measures, star.customers), "monetary"),
         "top_product_per_category": (
             partial(reports.top_product_per_category, star),
             "total_revenue",

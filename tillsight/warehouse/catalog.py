@@ -23,6 +23,7 @@ from tillsight.storage import (
 )
 
 PROFILE_VIEW = "customer_profile"
+LIVE_VIEW = "live_customer_profile"
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,9 @@ class Warehouse:
         return materialize(reduce(DataFrame.union, concurrently(self.spark, loads)))
 
     def create_star_schema(self) -> None:
-        """Drop the profile view and the six tables, and create the tables again, empty."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(PROFILE_VIEW)}")
+        """Drop the profile views and the six tables, and create the tables again, empty."""
+        for view in (PROFILE_VIEW, LIVE_VIEW):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(view)}")
         for table in STAR_TABLES:
             limited = {column: f"varchar({limit})" for column, limit in table.text_limits.items()}
             self.declare(table.name, ", ".join(map(" ".join, {**table.columns, **limited}.items())))

@@ -98,7 +98,8 @@ def labelled_rfm(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 
     One row per known buyer, highest spend first.
     """
-    return reports.labelled_rfm(Star.from_folder(spark, data_dir), as_of)
+    star = Star.from_folder(spark, data_dir)
+    return reports.labelled_rfm(rfm_metrics(star.sales, as_of), star.customers)
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,8 @@ from tillsight.functions.dates import date_sql
 from tillsight.functions.labels import threshold_segment_sql
 from tillsight.sources.schema import CUSTOMERS, SALES
 from tillsight.sources.star import Star
-from tillsight.warehouse.catalog import PROFILE_VIEW, Warehouse
+from tillsight.warehouse.catalog import LIVE_VIEW, PROFILE_VIEW, Warehouse
 
-LIVE_VIEW = "live_customer_profile"
 RFM_FUNCTION = "rfm_report"
 
 _PURCHASES = """

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.customers.rfm import rfm_metrics, rfm_with_customer
+from tillsight.customers.rfm import rfm_with_customer
 from tillsight.functions.labels import monetary_label, recency_label
 from tillsight.functions.numbers import money_sum
 from tillsight.operators.joins import lookup
@@ -24,14 +22,11 @@ def order_details(star: Star) -> DataFrame:
     )
 
 
-def labelled_rfm(star: Star, as_of: date) -> DataFrame:
-    """Each buyer's measures with a recency band and a spend band, highest spend first."""
-    labelled = (
-        rfm_metrics(star.sales, as_of)
-        .drop("last_purchase")
-        .withColumns({"recency_label": recency_label(), "monetary_label": monetary_label()})
-    )
-    return rfm_with_customer(labelled, star.customers).orderBy(F.desc("monetary"), "customer_id")
+def labelled_rfm(rfm: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each buyer's `rfm_metrics` with a recency band and a spend band, highest spend first."""
+    bands = {"recency_label": recency_label(), "monetary_label": monetary_label()}
+    labelled = rfm.drop("last_purchase").withColumns(bands)
+    return rfm_with_customer(labelled, customers).orderBy(F.desc("monetary"), "customer_id")
 
 
 def sales_with_customer(rows: DataFrame, star: Star) -> DataFrame:
