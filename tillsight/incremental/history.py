@@ -98,6 +98,7 @@ def _versions(states: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_account(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-    return lookup(rows, newest, ["customer_id", "batch"], "left_semi")
+def _newest_per_account(oldest: DataFrame, later: DataFrame) -> DataFrame:
+    newest = later.groupBy("customer_id").agg(F.max("batch").alias("batch"))
+    untouched = lookup(oldest, newest.drop("batch"), "customer_id", "left_anti")
+    return untouched.unionByName(lookup(later, newest, ["customer_id", "batch"], "left_semi"))

@@ -35,7 +35,7 @@ class CustomerTotals:
             f"{folder}/customer_totals",
             f"customer_id bigint, last_purchase date, frequency bigint, monetary {MONEY},"
             " added_lines bigint",
-            _add_up,
+            lambda oldest, later: _add_up(oldest.union(later)),
         )
 
     def initialize(self, sales: DataFrame) -> None:

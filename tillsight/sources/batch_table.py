@@ -4,31 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import join_null_safe, lookup
+from tillsight.operators.ordering import top_per_group
 from tillsight.storage import matching_paths, materialize_measured, release
 
-# Combines the rows of several batches, told apart by a `batch` column, into the current rows.
-Merge = Callable[[DataFrame], DataFrame]
+# Combines the oldest batch or snapshot with the batches after it, which a `batch` column tells
+# apart, into the current rows.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def latest_by(*keys: str) -> Merge:
-    """A key's row from the newest batch replaces its earlier ones."""
+    """A key's row from the newest batch replaces its earlier ones.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    While the later batches are small enough to broadcast, the oldest rows aren't shuffled.
+    """
+
+    def merge(oldest: DataFrame, later: DataFrame) -> DataFrame:
+        newest = top_per_group(later, keys, [F.desc("batch")], 1).drop("position")
+        return join_null_safe(oldest, later.select(*keys), keys, "left_anti").union(newest)
 
     return merge
 
 
 def summed_by(*keys: str, count: str) -> Merge:
     """Batches hold changes to a count, and a key whose count comes to 0 disappears."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(f"{count} != 0")
+
+    def merge(oldest: DataFrame, later: DataFrame) -> DataFrame:
+        totals = oldest.union(later).groupBy(*keys).agg(F.sum(count).alias(count))
+        return totals.where(f"{count} != 0")
+
+    return merge
 
 
 @dataclass(frozen=True)
@@ -77,12 +88,12 @@ class BatchTable:
         `only`, a single column of ids, narrows the rows to those ids before they are merged.
         """
         snapshot, changes = self._parts(through)
-        rows = self._read("snapshots", snapshot).union(self._read("changes", changes))
+        oldest = self._read("snapshots" if snapshot else "changes", snapshot or changes[:1])
+        after = (snapshot + changes)[1:]
+        parts = [oldest, self._read("changes", after)] if after else [oldest]
         if only is not None and snapshot + changes:
-            rows = _with_ids(rows, only)
-        if self.merge and len(snapshot + changes) > 1:
-            rows = self.merge(rows)
-        return self._conform(rows)
+            parts = _with_ids(parts, only)
+        return self._conform(reduce(self.merge or DataFrame.union, parts))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -117,8 +128,8 @@ class BatchTable:
         return rows.selectExpr(*typed)
 
 
-def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def _with_ids(parts: list[DataFrame], ids: DataFrame) -> list[DataFrame]:
     # Ids mostly rise with time, so their range alone keeps most of the history out of the join.
     (column,) = ids.columns
-    low, high = ids.agg(F.min(column), F.max(column)).first()
-    return lookup(rows.where(F.col(column).between(low, high)), ids.distinct(), column, "left_semi")
+    in_range = F.col(column).between(*ids.agg(F.min(column), F.max(column)).first())
+    return [lookup(rows.where(in_range), ids.distinct(), column, "left_semi") for rows in parts]
