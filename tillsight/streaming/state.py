@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +13,19 @@ from pyspark.sql import functions as F
 def first_seen(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Each row once, however far apart its copies arrive. `keys` must identify the whole row.
 
-    `dropDuplicates` sends every copy to one task, so copies are thinned before the shuffle.
+    `dropDuplicates` sends every copy to one task, and a stream can't put an aggregate before it.
+    Copies are therefore thinned within each Arrow batch, for which only the keys leave the JVM.
     """
 
     # Defined here so that it travels by value, and executors don't need this package.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    def first_in_batch(values: pa.Array) -> pa.Array:
+        places = pa.arange(0, len(values))
+        rows = pa.Table.from_struct_array(values)
+        groups = rows.append_column("_place", places).group_by(rows.column_names, use_threads=False)
+        return pc.is_in(places, groups.aggregate([("_place", "min")])["_place_min"])
+
+    is_first = F.arrow_udf(first_in_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(F.struct(*keys or stream.columns))).dropDuplicates(keys)
 
 
 def growing_sets(stream: DataFrame, key: str, member: str) -> DataFrame:
