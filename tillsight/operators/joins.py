@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -45,7 +46,8 @@ def lookup(
     hot = F.broadcast(_hot_keys(rows if skewed_like is None else skewed_like, keys))
     # Other values spread a key's rows, and the input partition spreads identical copies. Neither
     # changes when a lost task is run again.
-    others = [column for column in rows.columns if column not in keys][:2]
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    others = [column for column in hashable if column not in keys][:2]
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *others), F.coalesce("_pieces", F.lit(1)))
     dealt = join_null_safe(rows, hot, keys, "left").withColumn("_piece", piece.cast("int"))
     copied = join_null_safe(table, hot, keys, "left").withColumn(
@@ -71,7 +73,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size: for a plain scan, that of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
