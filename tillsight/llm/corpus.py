@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.bpe import BytePairCodec
 from tillsight.llm.neighbours import QualityModel, fit_quality
+from tillsight.operators.joins import estimated_bytes
+
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A single small file would keep one core busy, so its rows are dealt out."""
+    docs = read_table(spark, data_dir, "documents")
+    if estimated_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -12,6 +12,7 @@ from tillsight.llm import corpus
 from tillsight.llm.boilerplate import drop_and_count_boilerplate
 from tillsight.llm.bpe import round_trip
 from tillsight.llm.compression import apply_quality_rules
+from tillsight.llm.corpus import read_documents
 from tillsight.llm.language import fit_languages, identify_languages
 from tillsight.llm.neighbours import score_quality
 from tillsight.llm.sharding import read_shards, write_shards
@@ -37,7 +38,7 @@ def token_export(
     folder = f"{output_folder(spark, output_dir)}/tokens"
     tokenizer = corpus.tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     encoder = DocumentEncoder(tokenizer, end_id=1, by_word=True)
-    write_token_files(_documents(spark, data_dir), folder, encoder, sequence_length)
+    write_token_files(read_documents(spark, data_dir), folder, encoder, sequence_length)
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32"
     )
@@ -47,7 +48,7 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Group documents whose SimHash fingerprints are close, under each group's lowest id."""
-    groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words, max_distance)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words, max_distance)
     return groups.selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
@@ -56,22 +57,23 @@ def near_duplicates(
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Cut the long passages that an earlier document has, and give a digest of the words left."""
     kept_words = r"trim(regexp_replace(nvl(text, ''), '[\\t-\\r ]{2,}|[\\t-\\r]', ' '))"
-    return remove_repeated_passages(_documents(spark, data_dir), window).selectExpr(
+    return remove_repeated_passages(read_documents(spark, data_dir), window).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256"
     )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from two thirds of the documents, and predict the language of all."""
-    docs, held_out = _documents(spark, data_dir), corpus.held_out_for_language()
-    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+    held_out = corpus.held_out_for_language()
+    model = fit_languages(corpus.read_table(spark, data_dir, "documents").where(~held_out))
+    return identify_languages(read_documents(spark, data_dir), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
     )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every text, and reject those that are too short, repetitive or incompressible."""
-    return apply_quality_rules(_documents(spark, data_dir)).select(
+    return apply_quality_rules(read_documents(spark, data_dir)).select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         *["base_failed", "kept", "reason", "compression_ratio"],
     )
@@ -80,7 +82,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """Count each document's words that come from benchmark items, and those items."""
     items = corpus.read_table(spark, data_dir, "benchmark")
-    return benchmark_overlap(_documents(spark, data_dir), items, window).selectExpr(
+    return benchmark_overlap(read_documents(spark, data_dir), items, window).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -95,7 +97,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again, giving digests of both."""
     codec = corpus.byte_pair_codec(tokenizer_dir)
-    return round_trip(_documents(spark, data_dir), codec, packed=True).selectExpr(
+    return round_trip(read_documents(spark, data_dir), codec, packed=True).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
@@ -107,7 +109,7 @@ def boilerplate_free_texts(
     spark: SparkSession, data_dir: str, max_ratio: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
     """Drop the lines that a source repeats across its documents, and return the texts left."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     cleaned = drop_and_count_boilerplate(docs, "source", max_ratio, min_pages)
     return cleaned.select("doc_id", "source", "n_lines", "n_dropped", "text")
 
@@ -117,7 +119,7 @@ def document_shards(
 ) -> DataFrame:
     """Store the corpus as shards of bounded size, and read back where each document lies."""
     folder = f"{output_folder(spark, output_dir)}/shards"
-    buckets = write_shards(_documents(spark, data_dir), folder, max_bytes)
+    buckets = write_shards(corpus.read_table(spark, data_dir, "documents"), folder, max_bytes)
     stored = read_shards(spark, folder).selectExpr(
         "doc_id", "shard", "bigint(nvl(octet_length(text), 0)) AS n_bytes"
     )
@@ -128,10 +130,6 @@ def document_shards(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels, and score every document."""
-    scored = score_quality(_documents(spark, data_dir), corpus.quality_model(spark, data_dir))
+    scored = score_quality(read_documents(spark, data_dir), corpus.quality_model(spark, data_dir))
     held_out = corpus.held_out_for_quality().alias("held_out")
     return scored.select("doc_id", held_out, "score", "predicted")
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.read_table(spark, data_dir, "documents")
