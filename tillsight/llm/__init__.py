@@ -1,7 +1,8 @@
 """Preparing text for language-model training: filtering, deduplication, tokens and shards.
 
-Operators take a DataFrame with `doc_id` and `text`. Unless one says otherwise, it returns one row
-for each input row with all the input's columns, where its results replace columns of the same name.
+Operators take a DataFrame with `doc_id` and `text`, and read texts of any length whole. Unless one
+says otherwise, it returns one row for each input row, so none for an empty table, and keeps all the
+input's columns. Its results replace columns of the same name; no other name can clash.
 """
 
 import sys

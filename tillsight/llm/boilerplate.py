@@ -28,7 +28,8 @@ def drop_boilerplate(
     does a page that loses all its lines. No other column changes.
 
     Every row is a page, also a repeated one or one whose text is null, which stays null. Pages
-    without a host form one site.
+    without a host form one site. A line exactly at the ratio stays. Long texts are read whole, and
+    no rows give none.
     """
     kept = spare_name(pages)
     rows = _with_kept_lines(pages, kept, host, max_ratio, min_pages)
@@ -38,7 +39,7 @@ def drop_boilerplate(
 def drop_and_count_boilerplate(
     pages: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
-    """`drop_boilerplate`, adding `n_lines` before and `n_dropped`. A null text has no lines."""
+    """`drop_boilerplate`, adding or replacing `n_lines` (0 for a null text) and `n_dropped`."""
     kept = spare_name(pages)
     return (
         _with_kept_lines(pages, kept, host, max_ratio, min_pages)

@@ -65,7 +65,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     fixed-size chunks leave theirs, which finds junk that the rest of a text would average out.
 
     A null text counts as empty: its counts are 0, its ratio is null and it is too short. Rows are
-    judged one by one, so ids and repeated rows don't matter.
+    judged one by one on their whole text, so ids and repeated rows don't matter, and a value
+    exactly on a limit passes. No rows give none. Results replace columns of the same name.
     """
 
     def measure(texts: list[bytes]) -> list:

@@ -115,7 +115,8 @@ def score_quality(
 
     Examples that tie for the last place all vote. A text that resembles no example, such as a null
     or empty one, gets the smoothed share of good examples: 0.5 if there are none. Only the whole
-    `text` is read.
+    `text` is read, so repeated rows score alike, and no rows give none. Results replace columns of
+    the same name.
     """
     scored = with_fields(docs, _votes(docs, model, neighbours))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -48,8 +48,9 @@ def near_duplicate_groups(
     """Each row's `doc_id`, `fingerprint` and `component_id`; other columns are left out.
 
     Fingerprints link if they differ in at most `max_distance` bits, and `component_id` is the
-    lowest id that links reach. Repeated rows each get a result, and texts without words share a
-    fingerprint. A null id names a group only if it has no other.
+    lowest id that links reach. Long texts are read whole, and null and empty ones share the
+    fingerprint 0. Repeated rows each get a result, and no rows give none. A null id names a group
+    only if it has no other.
     """
     prints = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     groups = _lowest_reachable(prints, max_distance)

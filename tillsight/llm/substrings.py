@@ -59,7 +59,8 @@ def remove_repeated_passages(
     judged on the input, by 96-bit hashes.
 
     Repeats within a document stay, as do those between rows with the same id. A row with a null id
-    is neither earlier nor later than any other. A null text has no words and stays null.
+    is neither earlier nor later than any other. Null, empty and short texts stay as they are, long
+    ones are read whole, and no rows give none. Results replace columns of the same name.
     """
     if window < cover.period:
         raise ValueError("the window must be at least as long as the cover's period")

@@ -45,7 +45,8 @@ def benchmark_overlap(
     `items` has `item_id` and `text`. A word is hit if it lies in a run of `window` words of an
     item, or in the whole of a shorter item. ASCII case and punctuation are ignored. The ids are
     distinct and sorted as strings; an item with a null id causes hits but isn't listed. Null texts
-    have no words, and every row is judged on its text alone.
+    have no words, and every row is judged on its whole text alone. No rows give none, and no items
+    no hits. Results replace columns of the same name.
 
     A benchmark of up to `broadcast_bytes` is joined within the scan. A larger one is joined by
     shuffle, with the same result.
