@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with
 its `documents`, `labels` and `benchmark`. All but the last return the columns that they were given,
-whatever further ones there are, and an empty table passes through all of them.
+whatever further ones there are and however they are named. Texts of any length are taken whole,
+and an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.cli import run_command
 from tillsight.llm import corpus
 from tillsight.llm.boilerplate import drop_boilerplate
 from tillsight.llm.bpe import round_trip
@@ -30,7 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats across its documents, and recount `n_chars`.
 
-    Every row stays, even if no line is left. A null text stays null, and so does its count.
+    Every row stays and counts as a page, even if it is repeated or has no line left. A null text
+    stays null, and so does its count. Rows without a source form one site.
     """
     return drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
 
@@ -38,7 +41,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near duplicates, once.
 
-    Null and empty texts are copies of each other.
+    Null and empty texts are copies of each other. A null id stays only if its group has no other.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -46,7 +49,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with ten words in a row of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and repeated rows stay or go together.
     """
     return drop_contaminated(docs, corpus.read_table(spark, sf_dir, "benchmark"))
 
@@ -54,7 +57,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`, and say if it is `lossless`.
 
-    That is so if the ids decode to the text again. A null text is encoded as an empty one.
+    That is so if the ids decode to the text again. A null text is encoded as an empty one, every
+    row gives a row, and the results replace columns of the same name.
     """
     encoded = round_trip(docs, corpus.byte_pair_codec())
     results = {"n_tokens": "bigint(size(token_ids))", "lossless": "decoded = nvl(text, '')"}
@@ -73,7 +77,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in shared storage."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
+    docs = corpus.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline.py", "Turn a corpus into training tokens.", {"run": run})
