@@ -20,31 +20,28 @@ Value = TypeVar("Value")
 # Takes a slice's texts and its other inputs, and returns one sequence per output column.
 Kernel = Callable[..., Sequence[Any]]
 
-# A slice ends at whichever limit comes first. A longer text is a slice of its own, never cut.
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 2048
 
-
-def per_text(
-    kernel: Kernel, schema: str, *inputs: Column | str, max_rows: int = SLICE_ROWS
-) -> Column:
+def per_text(kernel: Kernel, schema: str, *inputs: Column | str, **limits: int) -> Column:
     """A struct of what `kernel` computes from each row's `text` and further `inputs`.
 
     The kernel gets the texts as UTF-8 bytes, null as empty, and the other inputs as Arrow arrays.
+    `limits` are those of `text_slices`.
     """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arguments in text_slices(batch if inputs else [batch], max_rows):
+            for arguments in text_slices(batch if inputs else [batch], **limits):
                 yield record_batch(kernel(*arguments), layout).to_struct_array()
 
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, fields)(_text(), *inputs)
 
 
-def rows_from_texts(docs: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
+def rows_from_texts(
+    docs: DataFrame, kernel: Kernel, schema: str, *inputs: Column | str
+) -> DataFrame:
     """Like `per_text`, for a kernel that returns any number of rows."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -81,13 +78,18 @@ def broadcast(spark: SparkSession, value: Value) -> Broadcast[Value]:
     return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))
 
 
-def text_slices(columns: Sequence[pa.Array], max_rows: int = SLICE_ROWS) -> Iterator[list]:
-    """Cut a batch into slices by the size of its first column, which becomes a list of bytes."""
+def text_slices(
+    columns: Sequence[pa.Array], max_rows: int = 2048, max_bytes: int = 1 << 20
+) -> Iterator[list]:
+    """Cut a batch into slices by the size of its first column, which becomes a list of bytes.
+
+    A slice ends at whichever limit comes first. A longer text is a slice of its own, never cut.
+    """
     texts, *others = columns
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, "right")
+        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")
         stop = min(max(int(fitting), start + 1), start + max_rows)
         raw = texts[start:stop].cast(pa.large_binary()).fill_null(b"")
         yield [raw.to_pylist(), *[column[start:stop] for column in others]]

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillsight.llm.batches import broadcast, lists, per_text, with_fields
-from tillsight.llm.memo import TokenMemo
+from tillsight.llm.memo import TEXT_BYTES_PER_CALL, TokenMemo
 
 # The split of byte-level models: English endings, and runs of letters, digits, signs or space.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -35,7 +37,8 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     def encode_texts(texts: list[bytes]) -> list:
         return [_id_lists(shared.value.encode(texts))]
 
-    return with_fields(docs, per_text(encode_texts, "token_ids array<int>"))
+    ids = per_text(encode_texts, "token_ids array<int>", max_bytes=TEXT_BYTES_PER_CALL)
+    return with_fields(docs, ids)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -62,7 +65,7 @@ def round_trip(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> D
         return [encoded if packed else ids, shared.value.decode(ids)]
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
-    return with_fields(docs, per_text(encode_and_decode, schema))
+    return with_fields(docs, per_text(encode_and_decode, schema, max_bytes=TEXT_BYTES_PER_CALL))
 
 
 class BytePairCodec:
@@ -92,7 +95,8 @@ class BytePairCodec:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as packed 32-bit integers. Special tokens keep their ids."""
-        return self._memo.joined([self._split(text.decode(errors="replace")) for text in texts])
+        pieces = [self._split(text.decode(errors="replace")) for text in texts]
+        return self._memo.joined(lists([len(own) for own in pieces], pa.concat_arrays(pieces)))
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
@@ -102,11 +106,11 @@ class BytePairCodec:
         joined = pc.binary_join(lists(id_lists.value_lengths().fill_null(0), tokens), b"")
         return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, text: str) -> pa.StringArray:
         pieces = []
         for part in self._special_pattern.split(text):
             pieces += [part] if part in self._special else _pieces(part)
-        return pieces
+        return pa.array(pieces, pa.string())
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         return [array("I", self._piece_ids(piece)).tobytes() for piece in pieces]
@@ -166,7 +170,7 @@ def _id_lists(packed: list[bytes]) -> pa.ListArray:
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each letter of a vocabulary: its own if printable, else one from U+0100 on."""
+    """The byte behind each letter of a vocabulary. Unprintable ones are spelled from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 

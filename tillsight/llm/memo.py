@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence, Sized
-from itertools import chain
+from collections.abc import Callable
 
-# Longer words seldom come back. With the capacity, this bounds a memo's memory.
-_LONGEST_WORD = 64
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillsight.llm.batches import lists, record_batch
+
+# Every call scans the whole memo, so it should bring about this much text.
+TEXT_BYTES_PER_CALL = 4 << 20
+
+_ENTRY = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MAX_CHUNKS = 16
 
 
 class TokenMemo:
     """Token ids by word, as packed 32-bit integers. `encode` gives those of a list of new words.
 
-    When it is full, it forgets the quarter that it met last: frequent words are met early.
+    Beyond `max_bytes`, it forgets the quarter that it met last: frequent words are met early.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], capacity: int = 650_000) -> None:
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[Sized, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int = 64 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._known = _ENTRY.empty_table()
 
-    def joined(self, texts: Sequence[Sequence[Sized]]) -> list[bytes]:
+    def joined(self, texts: pa.ListArray) -> list[bytes]:
         """For each text, given as its words, the packed ids of all of them."""
-        distinct = set(chain(*texts))
-        ids = dict(zip(distinct, map(self._known.get, distinct)))
-        new = [word for word, packed in ids.items() if packed is None]
-        for word, packed in zip(new, self._encode(new), strict=True):
-            ids[word] = packed
-            if len(word) <= _LONGEST_WORD:
-                self._known[word] = packed
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        return [b"".join(map(ids.__getitem__, words)) for words in texts]
+        words = texts.flatten().dictionary_encode()
+        seen = self._known.filter(pc.is_in(self._known["word"], words.dictionary))
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, seen["word"])))
+        fresh = pa.table(record_batch([new, self._encode(new.to_pylist())], _ENTRY))
+        self._remember(fresh)
+
+        entries = pa.concat_tables([seen, fresh])
+        places = pc.index_in(words.dictionary, entries["word"]).take(words.indices)
+        ids = entries["ids"].combine_chunks().take(places)
+        return pc.binary_join(lists(texts.value_lengths(), ids), b"").to_pylist()
+
+    def _remember(self, fresh: pa.Table) -> None:
+        known = pa.concat_tables([self._known, fresh])
+        while len(known) and known.nbytes > self._max_bytes:
+            known = known[: len(known) * 3 // 4]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known

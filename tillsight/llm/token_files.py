@@ -17,11 +17,13 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
@@ -32,7 +34,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillsight.llm.batches import broadcast, lists, offsets, record_batch, text_slices
-from tillsight.llm.memo import TokenMemo
+from tillsight.llm.memo import TEXT_BYTES_PER_CALL, TokenMemo
 from tillsight.operators.ordering import with_running_totals
 from tillsight.session import shuffle_partitions
 from tillsight.storage import make_folder, matching_paths, materialize, output_folder
@@ -44,7 +46,8 @@ _SEQUENCES_PER_BATCH = 256
 _DOCUMENTS_PER_BATCH = 512
 
 # A word that texts hardly ever hold, which marks where the ids of other words end.
-_MARKER = b" \x01 "
+_MARKER = " \x01 "
+_WORDS_PER_TEXT = 32
 
 
 class DocumentEncoder:
@@ -65,20 +68,23 @@ class DocumentEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
+        decoded = [text.decode(errors="replace") for text in texts]
         if self._by_word:
-            packed = self._memo.joined([text.split() for text in texts])
+            packed = self._memo.joined(pc.ascii_split_whitespace(pa.array(decoded, pa.string())))
         else:
-            packed = self._encode_each(texts)
+            packed = self._encode_each(decoded)
         return [np.frombuffer(ids + self._end, np.uint32).astype(self.id_type) for ids in packed]
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        # An encoding is far larger than its ids, so only one exists at a time.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [array("I", encode([text])[0].ids).tobytes() for text in texts]
 
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words as one text, in half the time, unless the marker's id is ambiguous."""
-        marker, packed = self._encode_each([_MARKER, _MARKER.join([*words, b""])])
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode many words to a text, which is faster, unless the marker's id is ambiguous."""
+        runs = [words[at : at + _WORDS_PER_TEXT] for at in range(0, len(words), _WORDS_PER_TEXT)]
+        marker, *parts = self._encode_each([_MARKER, *[_MARKER.join([*run, ""]) for run in runs]])
+        packed = b"".join(parts)
         marked = np.isin(np.frombuffer(packed, np.uint32), np.frombuffer(marker, np.uint32))
         stops = (4 * np.flatnonzero(marked)).tolist()
         if len(marker) != 4 or len(stops) != len(words):
@@ -116,7 +122,7 @@ def write_token_files(
         encoded = (
             document
             for batch in batches
-            for texts, doc_ids in text_slices(batch.columns)
+            for texts, doc_ids in text_slices(batch.columns, max_bytes=TEXT_BYTES_PER_CALL)
             for document in zip(doc_ids.to_pylist(), shared.value.encode(texts))
         )
         for number, (doc_ids, ids) in enumerate(_file_contents(encoded, file_tokens)):
