@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.operators.ordering import top_per_group
 from tillsight.storage import materialize
 
 
@@ -18,6 +19,19 @@ def draw() -> Column:
     return F.xxhash64("text").alias("draw")
 
 
+def first_per_label(drawn: DataFrame, label: str, limit: int) -> DataFrame:
+    """The `limit` lowest distinct draws of each label.
+
+    Draws are spread evenly, so a label's size says where its lowest ones lie. Only about twice the
+    limit are then shuffled, however common the label is.
+    """
+    drawn = materialize(drawn)
+    sizes = materialize(drawn.groupBy(label).agg(F.approx_count_distinct("draw").alias("size")))
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("size")
+    early = lookup(drawn, sizes, label).where(place <= 2 * limit + 32).distinct()
+    return top_per_group(early, [label], ["draw"], limit).select(label, "draw")
+
+
 def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each chosen `draw` its `text` from the documents."""
     chosen = materialize(chosen)

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import broadcast, lists, per_text, with_fields
-from tillsight.llm.examples import draw, with_texts
+from tillsight.llm.examples import draw, first_per_label, with_texts
 from tillsight.llm.vectors import inverse_frequencies, term_counts, unit_rows
-from tillsight.operators.ordering import top_per_group
 from tillsight.storage import materialize_measured
 
 UNDETERMINED = "und"
@@ -65,8 +64,8 @@ def fit_languages(
     of its own, and only the centroids are collected.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    drawn = labelled.select(F.col("lang").cast("string"), draw()).distinct()
-    chosen = top_per_group(drawn, ["lang"], ["draw"], examples_per_language)
+    drawn = labelled.select(F.col("lang").cast("string"), draw())
+    chosen = first_per_label(drawn, "lang", examples_per_language)
 
     def count_grams(texts: list[bytes]) -> list:
         counts = _gram_counts(texts)
