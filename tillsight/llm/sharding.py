@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
+from tillsight.session import shuffle_partitions
 from tillsight.storage import materialize, materialize_measured
 
 # The leading bits of a hash come from the id. The rest come from the text, to part rows of one id.
@@ -94,7 +95,10 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20) -> Dat
     The buckets are stored last, as `manifest`. Neither table may exist yet. See `plan_shards`.
     """
     layout = plan_shards(docs, max_bytes)
-    assigned = layout.assign(docs).repartition("shard").write
+    # Bucket numbers are nearly consecutive, so dealing them in turn is more even than hashing them.
+    tasks = shuffle_partitions(docs.sparkSession)
+    task = (F.col("shard") % tasks).cast("int")
+    assigned = layout.assign(docs).repartitionById(tasks, task).write
     # Without rows there would be no partition, and so no file to carry the schema.
     writer = assigned if layout.buckets.isEmpty() else assigned.partitionBy("shard")
     writer.parquet(f"{folder}/documents")
