@@ -100,6 +100,7 @@ def write_corpus(
             "lang": pa.array([("aa", "bb", None)[n % 3] for n in cycle], pa.string()),
             "source": pa.array([("site", None)[n % 2] for n in cycle], pa.string()),
             "n_chars": pa.array([len(text) if text else None for _, text in rows], pa.int64()),
+            "tags": pa.array([[("key", 1)]] * len(rows), pa.map_(pa.string(), pa.int32())),
             **{name: pa.array(["extra"] * len(rows), pa.string()) for name in CLASHING_COLUMNS},
         },
         "benchmark": {

@@ -96,7 +96,7 @@ def _shared_anchors(docs: DataFrame, window: int, cover: DifferenceCover) -> Dat
         return [hashes, owners, later, later | np.roll(later, -1)]
 
     schema = "hash long, doc_id long, later boolean, shared boolean"
-    rows = rows_from_texts(docs.where("doc_id IS NOT NULL"), anchors, schema, "doc_id")
+    rows = rows_from_texts(_in_order(docs.where("doc_id IS NOT NULL")), anchors, schema, "doc_id")
     rivalled = F.count("*").over(_rivals("hash")) > 1
     return _by_document(rows.withColumn("shared", F.col("shared") | rivalled).where("shared"))
 
@@ -120,11 +120,16 @@ def _repeated_windows(
     seeded = docs.select("doc_id", "text").join(shared, "doc_id", "left")
     seeded = seeded.withColumn("text", F.expr("if(hashes IS NULL, NULL, text)"))
     schema = "hash long, tag int, doc_id long, later boolean"
-    rows = rows_from_texts(seeded, extensions, schema, "doc_id", "hashes")
+    rows = rows_from_texts(_in_order(seeded), extensions, schema, "doc_id", "hashes")
     beaten = F.col("doc_id") > F.min("doc_id").over(_rivals("hash", "tag"))
     return _by_document(rows.withColumn("later", F.col("later") | beaten).where("later"))
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Fix the slices of each task, so that a repeated task sends every row where it went before."""
+    return docs.sortWithinPartitions("doc_id", F.xxhash64("text"))
+
+
 def _distinct(key: list[np.ndarray], doc_ids: np.ndarray) -> list[np.ndarray]:
     """Each key once per document, marked `later` if a lower id in this slice has it too."""
     rows = np.array([*key, doc_ids], np.int64)
