@@ -19,8 +19,9 @@ from tillsight.llm.examples import draw, with_texts
 from tillsight.llm.vectors import inverse_frequencies, term_counts, unit_rows
 from tillsight.llm.words import Words
 
-# A word's form says which of these kinds of characters it has, or others, and whether it begins a
-# phrase that its text repeats. Bytes beyond ASCII count as small letters.
+# A word's form says which of these kinds of characters it has, or others, whether it begins a
+# phrase that its text repeats, and whether it is said twice in a row. Bytes beyond ASCII count as
+# small letters.
 _KINDS = (
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
     string.ascii_uppercase.encode(),
@@ -29,7 +30,7 @@ _KINDS = (
     b"!?",
     b"'\"()-",
 )
-_OTHER, _REPEATED = 1 << len(_KINDS), 2 << len(_KINDS)
+_OTHER, _REPEATED, _DOUBLED = (flag << len(_KINDS) for flag in (1, 2, 4))
 _KIND_BITS = bytes(
     sum(1 << bit for bit, kind in enumerate(_KINDS) if byte in kind)
     or (0 if bytes([byte]).isspace() else _OTHER)
@@ -38,7 +39,7 @@ _KIND_BITS = bytes(
 _PHRASE_WORDS = 4
 
 _WORD_TERMS = 1024
-_FORM_TERMS = 2 * _REPEATED
+_FORM_TERMS = 2 * _DOUBLED
 _TERMS = _WORD_TERMS + _FORM_TERMS
 
 _TEXTS_PER_BLOCK = 128
@@ -141,9 +142,11 @@ def _votes(docs: DataFrame, model: QualityModel, neighbours: int) -> Column:
 def _term_counts(texts: list[bytes]) -> np.ndarray:
     words = Words(texts)
     kinds = np.frombuffer(b" ".join([b"", *texts]).translate(_KIND_BITS), np.uint8)
-    forms = np.bitwise_or.reduceat(kinds, np.flatnonzero((kinds[:-1] == 0) & (kinds[1:] > 0)))
+    starts = np.flatnonzero((kinds[:-1] == 0) & (kinds[1:] > 0))
+    forms = np.bitwise_or.reduceat(kinds, starts).astype(np.int32)
     forms[words.repeated_windows(_PHRASE_WORDS)] |= _REPEATED
-    terms = [(words.hashes % _WORD_TERMS).astype(np.int32), forms.astype(np.int32) + _WORD_TERMS]
+    forms[words.fits(2) & (words.hashes == np.roll(words.hashes, -1))] |= _DOUBLED
+    terms = [(words.hashes % _WORD_TERMS).astype(np.int32), forms + _WORD_TERMS]
     return term_counts(np.tile(words.owner, 2), np.concatenate(terms), (len(texts), _TERMS))
 
 
