@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.baskets.encoding import Baskets
 from tillsight.customers.rfm import (
+    MEASURES,
     clean_rfm,
     lifetime_values,
     order_totals,
     rfm_metrics,
+    rfm_scores,
     segment_customers,
 )
 from tillsight.customers.value import customer_spend
@@ -23,7 +25,7 @@ from tillsight.operators.joins import lookup
 from tillsight.quality.cleaning import clean_amounts, clean_summary, complete_customers, valid_lines
 from tillsight.revenue import buyers, dashboard, returns, slices
 from tillsight.sources.star import Star
-from tillsight.storage import materialize, output_folder, save
+from tillsight.storage import concurrently, materialize, output_folder, save
 
 
 def dashboard_datasets(
@@ -48,9 +50,14 @@ def summary_report(
     star = Star.from_folder(spark, data_dir)
     customers = complete_customers(star).select("customer_id", "customer_name")
     orders = materialize(order_totals(valid_lines(star)))
-    segments = segment_customers(rfm_metrics(orders, as_of).join(customers, "customer_id"))
+    rfm = rfm_metrics(orders, as_of).join(customers, "customer_id")
     clean_orders = lookup(orders, customers.select("customer_id"), "customer_id", "left_semi")
-    return dashboard.write_summary(clean_orders, segments, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    writes = [
+        lambda: dashboard.write_kpis(clean_orders, lifetime_values(rfm), folder),
+        lambda: dashboard.write_shares(rfm_scores(rfm.select("customer_id", *MEASURES)), folder),
+    ]
+    return concurrently(spark, writes)[0]
 
 
 def segment_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
