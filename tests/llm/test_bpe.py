@@ -8,7 +8,7 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -31,7 +31,6 @@ def assert_encodes_like_the_library(text: str) -> None:
     assert array("I", packed).tolist() == library().encode(text, add_special_tokens=False).ids
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2), max_size=70), st.permutations(list(product(range(4), repeat=2))))
 def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(symbols, pairs):
     ranks = {pair: rank for rank, pair in enumerate(pairs[:10])}
@@ -43,7 +42,6 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(symbols, pairs):
     assert merge_pairs(symbols, ranks, merged) == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.sampled_from([" ", "  ", "\n", "'s", "\xa0", "<|endoftext|>"])))
 def test_any_text_encodes_like_the_library(parts):
     assert_encodes_like_the_library("".join(parts))
@@ -55,7 +53,6 @@ def test_letters_and_digits_of_every_unicode_version_split_like_the_library():
         assert_encodes_like_the_library("".join(f"{chr(c)}'s" for c in codes[start : start + 4]))
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 300) | st.integers(0, 50_300)))
 def test_any_ids_decode_like_the_library(ids):
     (text,) = codec().decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist()
@@ -81,9 +78,13 @@ def test_other_kinds_of_model_are_refused():
 
 
 def test_a_full_memo_keeps_its_first_words_and_stays_right():
-    asked = []
-    memo = TokenMemo(lambda words: [asked.append(word) or word.encode() for word in words], 40)
-    assert memo.joined(pa.array([["a", "a"], []])) == [b"aa", b""]
+    memo, asked = TokenMemo(max_bytes=40), []
+
+    def spell(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    assert memo.joined(pa.array([["a", "a"], []]), spell) == [b"aa", b""]
     for _ in range(2):
-        assert memo.joined(pa.array([list("bcdefga")] * 2)) == [b"bcdefga"] * 2
+        assert memo.joined(pa.array([list("bcdefga")] * 2), spell) == [b"bcdefga"] * 2
     assert (asked.count("a"), asked.count("g")) == (1, 2)

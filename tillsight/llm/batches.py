@@ -94,6 +94,8 @@ def text_slices(
         raw = texts[start:stop].cast(pa.large_binary()).fill_null(b"")
         yield [raw.to_pylist(), *[column[start:stop] for column in others]]
         start = stop
+    # Workers outlive their tasks, and would otherwise keep the most memory that they ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Sequence[Any], layout: pa.Schema) -> pa.RecordBatch:

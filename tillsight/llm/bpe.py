@@ -91,12 +91,13 @@ class BytePairCodec:
                 spelled[number] = bytes(map(byte_of.__getitem__, token))
         # The last entry is empty, and stands for every unknown id.
         self._spellings = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)])
-        self._memo = TokenMemo(self._encode_pieces)
+        self._memo = TokenMemo()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as packed 32-bit integers. Special tokens keep their ids."""
         pieces = [self._split(text.decode(errors="replace")) for text in texts]
-        return self._memo.joined(lists([len(own) for own in pieces], pa.concat_arrays(pieces)))
+        listed = lists([len(own) for own in pieces], pa.concat_arrays(pieces))
+        return self._memo.joined(listed, self._encode_pieces)
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""

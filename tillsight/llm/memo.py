@@ -17,21 +17,20 @@ _MAX_CHUNKS = 16
 
 
 class TokenMemo:
-    """Token ids by word, as packed 32-bit integers. `encode` gives those of a list of new words.
+    """Token ids by word, as packed 32-bit integers.
 
     Beyond `max_bytes`, it forgets the quarter that it met last: frequent words are met early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int = 64 << 20):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._known = _ENTRY.empty_table()
+    def __init__(self, max_bytes: int = 40 << 20) -> None:
+        self._max_bytes, self._known = max_bytes, _ENTRY.empty_table()
 
-    def joined(self, texts: pa.ListArray) -> list[bytes]:
-        """For each text, given as its words, the packed ids of all of them."""
+    def joined(self, texts: pa.ListArray, encode: Callable[[list], list[bytes]]) -> list[bytes]:
+        """The packed ids of each text, given as its words. `encode` gives those of new words."""
         words = texts.flatten().dictionary_encode()
         seen = self._known.filter(pc.is_in(self._known["word"], words.dictionary))
         new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, seen["word"])))
-        fresh = pa.table(record_batch([new, self._encode(new.to_pylist())], _ENTRY))
+        fresh = pa.table(record_batch([new, encode(new.to_pylist())], _ENTRY))
         self._remember(fresh)
 
         entries = pa.concat_tables([seen, fresh])

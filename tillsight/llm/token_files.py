@@ -62,7 +62,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._end = by_word, np.uint32(end_id).tobytes()
-        self._memo = TokenMemo(self._encode_together)
+        self._memo = TokenMemo()
         highest = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.uint16 if highest < 1 << 16 else np.uint32
 
@@ -70,7 +70,8 @@ class DocumentEncoder:
         """The ids of each UTF-8 text."""
         decoded = [text.decode(errors="replace") for text in texts]
         if self._by_word:
-            packed = self._memo.joined(pc.ascii_split_whitespace(pa.array(decoded, pa.string())))
+            words = pc.ascii_split_whitespace(pa.array(decoded, pa.string()))
+            packed = self._memo.joined(words, self._encode_together)
         else:
             packed = self._encode_each(decoded)
         return [np.frombuffer(ids + self._end, np.uint32).astype(self.id_type) for ids in packed]
