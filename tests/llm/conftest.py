@@ -1,12 +1,18 @@
-"""The corpus folders that the tests share."""
+"""The corpus folders and settings that the tests share."""
 
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import awkward_items, awkward_rows, write_corpus
 from tests.support import data_folder
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:

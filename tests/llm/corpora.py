@@ -55,7 +55,8 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
         "  " + story.replace(" ", " \n\t"),
         f"{prose(3, 40)} {story} {prose(4, 7)}",
         f"{other} {other}",
-        "Ärger İstanbul ΟΔΟΣ é 漢字 😀 a b c d \x85\x1c\x00 \x01 it's we'll 1,5",
+        "Ärger İstanbul ΟΔΟΣ e\u0301 漢字 😀 "
+        "a\u00a0b c\u2028d \x85\x1c\x00 \x01 it's we'll 1,5",
         "\U00011db0x \U000323b0 \U00010d4a1 \U0010ffff",
         "before<|endoftext|>after <|startoftext|> <|endoftext|> <|ENDOFTEXT|>",
         "same line\nsame line\n\n\n \nsame line\r\n",

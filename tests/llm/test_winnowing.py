@@ -28,7 +28,7 @@ def test_a_third_of_the_grams_are_kept_and_no_window_goes_without():
     assert len(starts) == pytest.approx(10_000, rel=0.03)
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(few_words, few_words, st.integers(1, 12))
 def test_hits_in_texts_of_two_words_match_brute_force(texts, items, window):
     ids = pa.array(map(str, range(len(items))))

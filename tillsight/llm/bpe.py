@@ -31,7 +31,11 @@ _PIECE = regex.compile(
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add `token_ids`, the ids of each whole text. A null or empty text has none."""
+    """Add `token_ids`, the ids of each whole text, replacing a column of that name.
+
+    A null or empty text has none, and of equal pairs the leftmost merges first. Rows are encoded
+    one by one, so repeated rows get the same ids, and no rows give none.
+    """
     shared = broadcast(docs.sparkSession, codec)
 
     def encode_texts(texts: list[bytes]) -> list:

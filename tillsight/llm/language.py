@@ -105,7 +105,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     A text is rejected if it lies more than `tolerance` times as far from that centroid as is usual
     for the language at its length, as junk and unknown languages do. A text that is null or has no
     letter is `und` with score 0, and rejected; so is every text if the model had no examples. Ties
-    go to the language that sorts first. Only the whole `text` is read.
+    go to the language that sorts first. Only the whole `text` is read, so repeated rows agree, and
+    no rows give none. Results replace columns of the same name.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -92,7 +92,8 @@ def plan_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> ShardLayout:
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
     """Store all rows under `documents/shard=N`, one Parquet file each, and return the buckets.
 
-    The buckets are stored last, as `manifest`. Neither table may exist yet. See `plan_shards`.
+    The buckets are stored last, as `manifest`. Neither table may exist yet. All columns are kept
+    but one named `shard`, and no rows give no shards. See `plan_shards` for nulls and copies.
     """
     layout = plan_shards(docs, max_bytes)
     # Bucket numbers are nearly consecutive, so dealing them in turn is more even than hashing them.
