@@ -54,6 +54,28 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_rows(sharded, awkward
     assert_same_rows(shuffled.collect(), broadcast.collect())
 
 
+def test_shuffled_hits_of_long_and_short_items_match_brute_force(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 40))) for _ in range(150)]
+    items = list(enumerate(" ".join(draw.choices("ab", k=size)) for size in (5, 7, 9, 10, 11, 40)))
+    docs = documents(spark, enumerate(texts))
+    result = benchmark_overlap(docs, frame(spark, ITEMS, items), broadcast_bytes=0).collect()
+    assert len(result) == len(texts)
+    for row in result:
+        hit = {at for span in row.hit_spans for at in range(*span)}
+        assert (row.n_words, hit, row.item_ids) == brute_force.benchmark_hits(row.text, items)
+
+
+def test_a_stock_phrase_does_not_pair_every_text_with_every_item(sharded):
+    # These made-up texts and items would give 400 million pairs, of which 10,000 are hits.
+    text = "concat('which one of the following is the right answer ', id) AS text"
+    docs = sharded.range(20_000).selectExpr("id AS doc_id", text)
+    items = sharded.range(10_000, 30_000).selectExpr("id AS item_id", text)
+    result = benchmark_overlap(docs, items, broadcast_bytes=0).select("doc_id", "n_hit", "item_ids")
+    expected = [(n, 10, [str(n)]) if n >= 10_000 else (n, 0, []) for n in range(20_000)]
+    assert sorted(values(result)) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_only_contaminated_rows_are_dropped(spark, broadcast_bytes):
     rows = random.Random(1).sample(awkward_rows()[:17], 17)

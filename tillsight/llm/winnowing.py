@@ -49,7 +49,7 @@ def benchmark_overlap(
     no hits. Results replace columns of the same name.
 
     A benchmark of up to `broadcast_bytes` is joined within the scan. A larger one is joined by
-    shuffle, with the same result.
+    shuffle, with the same result, and a text then gathers only the hits that it reports.
     """
     rows, overlap = _overlap(docs, items, window, broadcast_bytes)
     return with_fields(rows, overlap).drop(spare_name(docs))
@@ -147,60 +147,111 @@ def _overlap(
 
         return docs, per_text(match_all, _OVERLAP)
 
-    def match_candidates(texts: list[bytes], candidates: pa.ListArray) -> list:
-        listed = pa.Table.from_struct_array(candidates.flatten())
-        item_ids, item_texts = listed.group_by(listed.column_names, use_threads=False).aggregate([])
-        return ItemIndex(item_ids.combine_chunks(), item_texts.to_pylist(), window).overlap(texts)
+    def mark_hits(texts: list[bytes], found: pa.StructArray) -> list:
+        words, (windows, item_ids) = _folded_words(texts), found.flatten()
+        first = _first_words(words, windows)
+        hit = words.covered(*(first + end.to_numpy() for end in windows.flatten().flatten()))
+        names = [sorted(own or []) for own in item_ids.to_pylist()]
+        return [words.counts, words.count(hit), words.spans(hit), names]
 
     spare = spare_name(docs)
-    keyed = docs.select(F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    rows = lookup(keyed, _candidates(docs, items, window), "content", "left")
-    rows = rows.select("row.*", F.col("candidates").alias(spare))
-    return rows, per_text(match_candidates, _OVERLAP, spare)
+    keyed = docs.select(_content(), F.struct("*").alias("row"))
+    rows = lookup(keyed, _shared_windows(docs, items, window), "content", "left")
+    return rows.select("row.*", F.col("found").alias(spare)), per_text(mark_hits, _OVERLAP, spare)
 
 
-def _candidates(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """For the hash of each text, `content`, the `candidates`: items that share a fingerprint."""
-    items = materialize(items.distinct().withColumn("item", F.xxhash64("text")))
+def _shared_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """For each `content` with hits, the `windows` and `item_ids` that were `found` in it.
 
-    def item_fingerprints(texts: list[bytes], keys: pa.Array) -> np.ndarray:
-        words, rows = _folded_words(texts), [np.empty((3, 0), np.int64)]
-        for span, starts, hashes in _item_fingerprints(words, window):
-            rows.append([hashes, keys.to_numpy()[words.owner[starts]], np.full(len(starts), span)])
+    Each shared fingerprint is extended to the windows around it, and these meet the items' windows
+    by hash. A phrase that many items and many texts have thus pairs them only if it is a hit.
+    """
+
+    def item_windows(texts: list[bytes], item_ids: pa.Array) -> list:
+        words = _folded_words(texts)
+        lengths = np.minimum(words.counts, window)[words.owner]
+        hashes = np.zeros(len(words), np.uint64)
+        for length in np.unique(lengths).tolist():
+            np.copyto(hashes, words.window_hashes(length), where=lengths == length)
+        starts = np.flatnonzero(words.fits(lengths))
+        return [hashes[starts].view(np.int64), lengths[starts], item_ids.take(words.owner[starts])]
+
+    schema = "hash long, length int, item_id string"
+    known = materialize(rows_from_texts(items, item_windows, schema, "item_id").distinct())
+    (lengths,) = known.agg(F.collect_set("length")).first()
+
+    def extensions(texts: list[bytes], contents: pa.Array, seeds: pa.ListArray) -> np.ndarray:
+        words, rows = _folded_words(texts), [np.empty((4, 0), np.int64)]
+        positions = seeds.flatten().to_numpy()
+        places = _first_words(words, seeds) + positions
+        near = words.covered(places - np.minimum(positions, window - 1), places + 1)
+        for length in lengths:
+            starts = np.flatnonzero(near & words.fits(length))
+            hashes = words.window_hashes(length)[starts].view(np.int64)
+            owners = contents.to_numpy()[words.owner[starts]]
+            rows.append([hashes, np.full(len(starts), length), owners, words.position[starts]])
         return np.hstack(rows)
 
-    schema = "hash long, item long, span int"
-    known = materialize(rows_from_texts(items, item_fingerprints, schema, "item").distinct())
-    (spans,) = known.agg(F.collect_set("span")).first()
+    spans = np.unique(_spans(np.array(lengths, np.int64), window)).tolist()
+    seeded = lookup(docs.select(_content(), "text"), _seeds(docs, items, window, spans), "content")
+    schema = "hash long, length int, content long, start int"
+    around = materialize(rows_from_texts(seeded, extensions, schema, "content", "seeds").distinct())
+    found = F.expr("""struct(
+        collect_set(struct(start, start + length AS stop)) AS windows,
+        collect_set(item_id) AS item_ids) AS found""")
+    return materialize(lookup(around, known, ["hash", "length"]).groupBy("content").agg(found))
+
 
-    def text_fingerprints(texts: list[bytes], keys: pa.Array) -> np.ndarray:
-        words, rows = _folded_words(texts), [np.empty((2, 0), np.int64)]
+def _seeds(docs: DataFrame, items: DataFrame, window: int, spans: Sequence[int]) -> DataFrame:
+    """For each `content`, the `seeds`: the positions of its fingerprints that an item has too."""
+
+    def item_fingerprints(texts: list[bytes]) -> list:
+        hashes = [own for _, _, own in _item_fingerprints(_folded_words(texts), window)]
+        return [np.concatenate([np.empty(0, np.int64), *hashes])]
+
+    def text_fingerprints(texts: list[bytes], contents: pa.Array) -> np.ndarray:
+        words, rows = _folded_words(texts), [np.empty((3, 0), np.int64)]
         for span in spans:
             starts, hashes = winnow(words, span)
-            rows.append([hashes, keys.to_numpy()[words.owner[starts]]])
+            rows.append([hashes, contents.to_numpy()[words.owner[starts]], words.position[starts]])
         return np.hstack(rows)
 
-    content = F.xxhash64("text").alias("content")
-    probes = rows_from_texts(docs, text_fingerprints, "hash long, content long", content)
-    pairs = materialize(lookup(probes, known, "hash").select("content", "item").distinct())
-    listed = F.collect_list(F.struct("item_id", "text")).alias("candidates")
-    return materialize(lookup(pairs, items, "item").groupBy("content").agg(listed))
+    known = materialize(rows_from_texts(items, item_fingerprints, "hash long").distinct())
+    schema = "hash long, content long, position int"
+    probes = rows_from_texts(docs, text_fingerprints, schema, _content())
+    shared = lookup(probes, known, "hash", "left_semi")
+    return materialize(shared.groupBy("content").agg(F.collect_set("position").alias("seeds")))
 
 
 def _item_fingerprints(words: Words, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each span in use, the starts and hashes of the fingerprints of the items that use it.
-
-    Items shorter than a window use the largest power of two that they hold, so that there are few
-    spans to winnow the documents for.
-    """
-    powers = 2 ** np.log2(np.maximum(words.counts, 1)).astype(np.int64)
-    spans = np.where(words.counts >= window, window, powers)
+    """For each span in use, the starts and hashes of the fingerprints of the items that use it."""
+    spans = _spans(words.counts, window)
     for span in np.unique(spans[words.counts > 0]).tolist():
         starts, hashes = winnow(words, span)
         own = spans[words.owner[starts]] == span
         yield span, starts[own], hashes[own]
 
 
+def _spans(lengths: np.ndarray, window: int) -> np.ndarray:
+    """The span that an item of each length is winnowed for.
+
+    Items shorter than a window use the largest power of two that they hold, so that there are few
+    spans to winnow the documents for.
+    """
+    powers = 2 ** np.log2(np.maximum(lengths, 1)).astype(np.int64)
+    return np.where(lengths >= window, window, powers)
+
+
+def _content() -> Column:
+    """The hash of a text, under which its copies share their results."""
+    return F.xxhash64("text").alias("content")
+
+
+def _first_words(words: Words, listed: pa.ListArray) -> np.ndarray:
+    """For each entry of the texts' lists, the place of its text's first word."""
+    return np.repeat(offsets(words.counts)[:-1], listed.value_lengths().fill_null(0))
+
+
 def _folded_words(texts: Sequence[bytes]) -> Words:
     return Words(text.translate(_FOLD) for text in texts)
 

@@ -36,7 +36,7 @@ class Words:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def fits(self, length: int) -> np.ndarray:
+    def fits(self, length: int | np.ndarray) -> np.ndarray:
         """For each word, whether a window of `length` words starts there within its text."""
         return self.position + length <= self.counts[self.owner]
 
