@@ -48,6 +48,12 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "one"
 
 
+def test_too_many_labels_are_refused_before_a_model_is_collected(spark):
+    docs = frame(spark, "lang string, text string", [(str(n), prose(n, 9)) for n in range(4)])
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(docs, max_languages=3)
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path):
     docs = corpus.read_table(spark, data_folder("sf0.01"), "documents")
     result = document_languages(spark, data_folder("sf0.01"))

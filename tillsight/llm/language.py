@@ -56,12 +56,16 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, examples_per_language: int = 500, centroids_per_language: int = 4
+    docs: DataFrame,
+    examples_per_language: int = 500,
+    centroids_per_language: int = 4,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn from `text` and `lang`, on at most `examples_per_language` distinct texts of each.
 
     Rows without a language or without a letter teach nothing. Each language is clustered in a task
-    of its own, and only the centroids are collected.
+    of its own, and only the centroids are collected, at 128 KiB each. More than `max_languages`
+    labels are an error, which bounds the model that is later broadcast.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     drawn = labelled.select(F.col("lang").cast("string"), draw())
@@ -77,6 +81,8 @@ def fit_languages(
     examples, n_examples = materialize_measured(
         with_fields(with_texts(chosen, docs), grams).drop("text"), "count(*)"
     )
+    if n_examples > max_languages and examples.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"lang has over {max_languages} values; clean it or raise max_languages")
     terms, texts = examples.select(F.explode("terms")).groupBy("col").count().toArrow()
     idf = inverse_frequencies(np.bincount(terms, texts, _TERMS), n_examples)
 
