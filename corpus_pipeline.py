@@ -8,6 +8,8 @@ and an empty table passes through all stages.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tillsight.llm.bpe import round_trip
 from tillsight.llm.neighbours import drop_low_quality
 from tillsight.llm.simhash import drop_near_duplicates
 from tillsight.llm.winnowing import drop_contaminated
-from tillsight.storage import materialize
+from tillsight.storage import matching_paths, save_once, scratch_folder, short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,13 +77,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in shared storage."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    With `output_dir` the results stay, and a rerun continues after the last complete stage, so a
+    changed corpus needs a new folder. Without it they last until the application ends. A stage's
+    working tables are freed as soon as its result is stored.
+    """
+    folder = output_dir or f"{scratch_folder(spark)}/{uuid4().hex}"
     docs = corpus.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = _finished_attempt(spark, f"{folder}/{name}")
+        if not result:
+            result = f"{folder}/{name}/attempt-{uuid4().hex}"
+            with short_lived_scratch(spark):
+                save_once(stage(spark, docs, sf_dir), result)
+        docs = spark.read.parquet(result)
     return docs
 
 
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A stage's complete result, if any. Each attempt has its own folder, so none is replaced."""
+    markers = matching_paths(spark, f"{folder}/attempt-*/_SUCCESS")
+    return min(markers).removesuffix("/_SUCCESS") if markers else None
+
+
 if __name__ == "__main__":
     run_command("corpus_pipeline.py", "Turn a corpus into training tokens.", {"run": run})
