@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpora import stored
+from tests.llm.corpora import stored, write_corpus
 from tests.support import assert_same_rows, values
 from tillsight.llm import corpus
 from tillsight.llm.neighbours import score_quality
@@ -49,3 +52,21 @@ def test_every_stage_takes_effect(any_corpus, monkeypatch):
         encoded.select("doc_id", "token_ids", "n_tokens", "lossless").collect(),
         [(doc_id, tokens, len(tokens), True) for doc_id, tokens in ids],
     )
+
+
+def test_a_rerun_continues_after_the_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(tmp_path, [(1, "a"), (2, "b")]), str(tmp_path / "stages")
+
+    def run_appending(*endings):
+        def appending(ending):
+            return lambda spark, docs, sf_dir: docs.withColumn("text", F.concat("text", ending))
+
+        stages = [(f"stage_{n}", appending(ending)) for n, ending in enumerate(endings)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(values(corpus_pipeline.run(spark, folder, output).select("doc_id", "text")))
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_appending(F.lit("-first"), F.raise_error("stopped"))
+    expected = [(1, "a-first-second"), (2, "b-first-second")]
+    assert run_appending(F.lit("-again"), F.lit("-second")) == expected
+    assert run_appending(F.lit("-again"), F.lit("-again")) == expected
