@@ -87,6 +87,24 @@ def test_batch_table_counts_a_replay_once_and_an_unfinished_batch_never(spark, t
     assert values(table.read()) == [(1, 7)]
 
 
+def test_batch_table_probes_only_the_batches_after_its_snapshot(spark, tmp_path, monkeypatch):
+    for folder in [*(f"changes/batch={n}" for n in range(100)), "snapshots/batch=97"]:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "_SUCCESS").touch()
+    (tmp_path / "snapshots/batch=99").mkdir()
+    table = BatchTable(spark, str(tmp_path), "key int", latest_by("key"))
+    table.write(98, frame(spark, "key int", [(7,)]))
+
+    requests = []
+    monkeypatch.setattr(
+        "tillsight.sources.batch_table.matching_paths",
+        lambda spark, pattern: requests.append(pattern) or storage.matching_paths(spark, pattern),
+    )
+    assert values(table.read()) == [(7,)]
+    probed = {request.split("/")[-2] for request in requests if request.endswith("_SUCCESS")}
+    assert probed == {"batch=97", "batch=98", "batch=99"}
+
+
 @pytest.fixture(scope="module")
 def database_url(spark, odd_folder):
     """The odd shop in an in-memory Derby database inside Spark's own process."""

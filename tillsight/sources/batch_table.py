@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +61,11 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return self._complete("changes")
+        return sorted(self._complete("changes"))
 
     def last_batch(self) -> int:
         """The number of the newest complete batch; -1 if there is none."""
-        return max(self.batches(), default=-1)
+        return next(self._complete("changes"), -1)
 
     def append(self, rows: DataFrame) -> None:
         """Write `rows` as the next batch, unless there are none."""
@@ -101,14 +103,20 @@ class BatchTable:
 
     def _parts(self, through: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches after it."""
-        last = float("inf") if through is None else through
-        snapshot = [batch for batch in self._complete("snapshots") if batch <= last][-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self.batches() if covered < batch <= last]
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        last = math.inf if through is None else through
+        snapshot = list(islice(self._complete("snapshots", last), 1))
+        return snapshot, sorted(self._complete("changes", last, after=max(snapshot, default=-1)))
+
+    def _complete(self, kind: str, last: float = math.inf, after: int = -1) -> Iterator[int]:
+        """The complete batches in a range, newest first.
+
+        One listing names all batches, and only those that are asked for cost a further request.
+        """
+        prefix = f"{self.path}/{kind}/batch="
+        begun = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{prefix}*")]
+        for batch in sorted(begun, reverse=True):
+            if after < batch <= last and matching_paths(self.spark, f"{prefix}{batch}/_SUCCESS"):
+                yield batch
 
     def _read(self, kind: str, batches: list[int]) -> DataFrame:
         schema, folder = f"{self.schema}, batch bigint", f"{self.path}/{kind}"
