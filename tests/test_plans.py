@@ -7,9 +7,9 @@ from collections import Counter
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tests.support import data_folder
+from tests.support import assert_matches_definition, data_folder, simple_shop
 from tillsight.cli import folder_jobs
 from tillsight.storage import concurrently
 
@@ -34,6 +34,33 @@ def written(monkeypatch) -> list[DataFrame]:
     return frames
 
 
+@pytest.fixture
+def small_tasks(spark) -> SparkSession:
+    """A session that gives a task twenty rows, and broadcasts nothing."""
+    session = spark.newSession()
+    session.conf.set("spark.tillsight.taskRows", "20")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def regulars_shop(folder, customers: int) -> str:
+    """A shop where each customer has twenty lines, in two orders of ten products."""
+    lines = [
+        (2 * customer + month, customer, f"p{(customer + n) % 12}", f"2024-0{month}-01", 1 + n)
+        for customer in range(customers)
+        for month in (1, 2)
+        for n in range(10)
+    ]
+    return simple_shop(folder, lines)
+
+
+def fixed_task_counts(steps: list[DataFrame], key: str) -> set[int]:
+    """The sizes of the shuffles by a key whose tasks Spark may not merge."""
+    shuffle = rf"hashpartitioning\([^)]*\b{key}#[^)]*, (\d+)\), REPARTITION_BY_NUM"
+    return {int(count) for step in steps for count in re.findall(shuffle, physical_plan(step))}
+
+
 def test_no_step_is_a_cross_join_or_a_row_by_row_function(spark, odd_folder, written):
     results = concurrently(spark, [partial(job, spark, odd_folder) for job in JOBS.values()])
     assert len(written) > len(JOBS)
@@ -92,3 +119,11 @@ def test_orders_are_sequenced_in_even_tasks_and_come_out_sorted(sharded, odd_fol
     keys = [(row.customer_id, str(row.order_date or ""), row.order_id) for row in rows]
     assert keys == sorted(keys)
     assert max(Counter(row.task for row in rows).values()) < 0.4 * len(rows)
+
+
+def test_the_cube_gets_more_tasks_for_more_lines(small_tasks, tmp_path, written):
+    customers = small_tasks.sparkContext.defaultParallelism + 3
+    folder = regulars_shop(tmp_path, customers)
+    assert_matches_definition(JOBS["revenue_cube"](small_tasks, folder), folder, "revenue_cube")
+    for key in ("order_id", "customer_id", "_piece"):
+        assert fixed_task_counts(written, key) == {customers}

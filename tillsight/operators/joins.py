@@ -28,6 +28,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`rows.join(table, on, how)` for rows in which some keys may be very common.
 
@@ -36,6 +37,8 @@ def lookup(
 
     Hot keys are measured on `skewed_like` if given: any batch frame with the same keys in about
     the same shares. Pass it when `rows` is a stream or is costly to compute.
+
+    `tasks` sets the number of tasks of a join by shuffle, which is otherwise left to Spark.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -53,6 +56,8 @@ def lookup(
     copied = join_null_safe(table, hot, keys, "left").withColumn(
         "_piece", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")
     )
+    if tasks:
+        dealt, copied = (side.repartition(tasks, *keys, "_piece") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece", "_pieces")
 
 

@@ -72,15 +72,19 @@ def clean(enriched: DataFrame) -> DataFrame:
     return complete_sales(positive_sales(normalize_dates(enriched)))
 
 
-def clean_lines(star: Star, *columns: str, lines: DataFrame | None = None) -> DataFrame:
+def clean_lines(
+    star: Star, *columns: str, lines: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """The named columns of the clean lines; those of `fact_sales` may be named too.
 
-    `lines`, a batch or a stream, is cleaned in place of the star's own sales.
+    `lines`, a batch or a stream, is cleaned in place of the star's own sales. If joining the
+    customers takes a shuffle, `tasks` sets its number of tasks.
     """
     details = [column for column in columns if column in CUSTOMER_DETAILS]
     customers = complete_customers(star).select("customer_id", *details)
     valid = valid_lines(star, lines)
-    return lookup(valid, customers, "customer_id", skewed_like=star.sales).select(*columns)
+    joined = lookup(valid, customers, "customer_id", skewed_like=star.sales, tasks=tasks)
+    return joined.select(*columns)
 
 
 def clean_summary(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_label, month_start
 from tillsight.functions.numbers import money_sum
+from tillsight.operators.grouping import group_in_tasks
 from tillsight.quality.cleaning import clean_lines, clean_summary
+from tillsight.session import tasks_for
 from tillsight.sources.star import Star
 
 _DIMENSIONS = ("month", "city", "category_id")
@@ -23,16 +25,27 @@ def revenue_cube(star: Star) -> DataFrame:
     There is a row for every subset of the three, with null meaning all. A plain cube with two
     distinct counts would make 24 copies of each line. Here each order and customer is counted in
     just one finest cell of each slice that they are in, after which all counts simply add up.
+
+    The steps that hold orders or customers get more tasks as the sales grow, not larger ones.
     """
+    tasks = tasks_for(star.sales.sparkSession, star.sales.count())
     month = month_start("order_date").alias("month")
     totals = [F.expr("sum(total_amount) AS total_amount"), F.expr("sum(quantity) AS quantity")]
-    by_customer = clean_summary(
-        star, lambda lines: lines.groupBy("customer_id", month, "category_id").agg(*totals), "city"
+
+    def customer_cells(lines: DataFrame) -> DataFrame:
+        keys = ("customer_id", "month", "category_id")
+        summed = group_in_tasks(lines.select("*", month), tasks, *keys).agg(*totals)
+        return summed.repartition(tasks, "customer_id")
+
+    by_customer = clean_summary(star, customer_cells, "city")
+    by_order = (
+        clean_lines(star, "order_id", "order_date", "city", "category_id", tasks=tasks)
+        .select("order_id", month, "city", "category_id")
+        .repartition(tasks, "order_id")
+        .distinct()
     )
-    lines = clean_lines(star, "order_id", "order_date", "city", "category_id")
-    by_order = lines.select("order_id", month, "city", "category_id").distinct()
-    cells = _counted_once(by_customer, "customer_id", *totals).join(
-        _counted_once(by_order, "order_id"), list(_DIMENSIONS)
+    cells = _counted_once(by_customer, "customer_id", *totals).unionByName(
+        _counted_once(by_order, "order_id"), allowMissingColumns=True
     )
 
     slices = []
