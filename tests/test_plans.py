@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support import assert_matches_definition, data_folder, simple_shop
+from tillsight.baskets.encoding import Catalogue
+from tillsight.baskets.sequences import next_order_transitions
 from tillsight.cli import folder_jobs
+from tillsight.sources.star import Star
 from tillsight.storage import concurrently
 
 JOBS = folder_jobs()
@@ -127,3 +130,15 @@ def test_the_cube_gets_more_tasks_for_more_lines(small_tasks, tmp_path, written)
     assert_matches_definition(JOBS["revenue_cube"](small_tasks, folder), folder, "revenue_cube")
     for key in ("order_id", "customer_id", "_piece"):
         assert fixed_task_counts(written, key) == {customers}
+
+
+@pytest.mark.parametrize(("task_pairs", "key"), [(100, "customer_id"), (99, "item_b")])
+def test_transitions_get_more_tasks_for_more_pairs(small_tasks, tmp_path, written, task_pairs, key):
+    customers = small_tasks.sparkContext.defaultParallelism // 5 + 5
+    folder = regulars_shop(tmp_path, customers)
+    star = Star.from_folder(small_tasks, folder)
+    lines = star.sales.join(star.products, "product_id")
+    found = next_order_transitions(lines, Catalogue(star.products), task_pairs=task_pairs)
+    assert_matches_definition(found, folder, "next_order_transitions")
+    # A customer's hundred pairs fill five tasks.
+    assert 5 * customers in fixed_task_counts(written, key)

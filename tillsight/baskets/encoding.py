@@ -25,9 +25,17 @@ def item_code() -> Column:
     return F.xxhash64("product_name").alias("item")
 
 
-def item_sets(lines: DataFrame, *keys: str) -> DataFrame:
-    """The sorted, distinct `items` of each key's lines. The catalogue bounds their number."""
-    return lines.groupBy(*keys).agg(F.sort_array(F.collect_set(item_code())).alias("items"))
+def item_sets(lines: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """The sorted, distinct `items` of each key's lines. The catalogue bounds their number.
+
+    `tasks` sets the number of tasks that gather the sets, which is otherwise left to Spark.
+    """
+    coded = lines.select(*keys, item_code())
+    if tasks:
+        # Repeats are dropped as they arrive, so a key with very many lines is never sorted whole.
+        coded = coded.repartition(tasks, *keys).distinct()
+    gather = F.collect_list if tasks else F.collect_set
+    return coded.groupBy(*keys).agg(F.sort_array(gather("item")).alias("items"))
 
 
 class Catalogue:

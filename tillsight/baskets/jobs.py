@@ -12,6 +12,7 @@ from tillsight.customers.rfm import clean_rfm, rfm_scores
 from tillsight.defaults import LONG_TAIL_COUNT, LONG_TAIL_SUPPORT, MIN_LIFT, MIN_SUPPORT, RUN_DATE
 from tillsight.operators.joins import lookup
 from tillsight.quality.cleaning import clean_lines, clean_summary, valid_lines
+from tillsight.session import tasks_for
 from tillsight.sources.schema import DELIVERIES
 from tillsight.sources.star import Star
 from tillsight.storage import materialize, output_folder, save
@@ -180,8 +181,10 @@ def next_order_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per earlier and later product seen five times or more; the two may be the same.
     """
     star = Star.from_folder(spark, data_dir)
-    lines = clean_lines(star, "customer_id", "order_date", "order_id", "product_name")
-    return sequences.next_order_transitions(lines, Catalogue(star.products))
+    tasks = tasks_for(spark, star.sales.count())
+    visit = ("customer_id", "order_date", "order_id")
+    lines = clean_lines(star, *visit, "product_name", tasks=tasks)
+    return sequences.next_order_transitions(lines, Catalogue(star.products), tasks=tasks)
 
 
 def category_adoption_paths(spark: SparkSession, data_dir: str) -> DataFrame:

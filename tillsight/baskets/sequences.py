@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from tillsight.baskets.encoding import Catalogue, item_sets
 from tillsight.functions.numbers import required_count
 from tillsight.operators.cooccurrence import item_counts, meetings
+from tillsight.operators.grouping import group_in_tasks
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_neighbours
 from tillsight.operators.patterns import frequent_sequences
+from tillsight.session import tasks_for
 from tillsight.storage import materialize, materialize_all, materialize_measured
 
 
 def next_order_transitions(
-    lines: DataFrame, catalogue: Catalogue, min_steps: int = 5, task_pairs: int = 100_000
+    lines: DataFrame,
+    catalogue: Catalogue,
+    min_steps: int = 5,
+    task_pairs: int = 100_000,
+    tasks: int | None = None,
 ) -> DataFrame:
     """How often, and for how many customers, one product is followed by another in the next visit.
 
@@ -23,26 +29,34 @@ def next_order_transitions(
 
     A customer's steps are expanded in one task, which then passes on only totals per pair. Just the
     few customers with more than `task_pairs` pairs are spread out, and shuffled pair by pair.
+    Both kinds get tasks in proportion to their pairs. `tasks` is the number that gather visits.
     """
-    sequence = ["order_date", "order_id"]
-    visits = item_sets(lines, "customer_id", *sequence)
-    steps, longest = materialize_measured(
+    spark, sequence = lines.sparkSession, ["order_date", "order_id"]
+    visits = item_sets(lines, "customer_id", *sequence, tasks=tasks)
+    pairs = "coalesce(sum(bigint(size(items)) * size(next_items)), 0)"
+    steps, longest, all_pairs = materialize_measured(
         with_neighbours(visits, "customer_id", sequence, ["items"])
         .where("next IS NOT NULL")
         .selectExpr("customer_id", "items", "next.items AS next_items"),
         "coalesce(max(size(items)), 0)",
+        pairs,
     )
-    pairs = F.expr("sum(bigint(size(items)) * size(next_items)) AS pairs")
-    work = steps.groupBy("customer_id").agg(pairs)
-    busy = materialize(work.where(F.col("pairs") > task_pairs).select("customer_id"))
-    whole = lookup(steps, busy, "customer_id", "left_anti").repartition("customer_id")
-    spread = lookup(steps, busy, "customer_id", "left_semi")
+    work = steps.groupBy("customer_id").agg(F.expr(f"{pairs} AS pairs"))
+    busy, busy_pairs = materialize_measured(
+        work.where(F.col("pairs") > task_pairs), "coalesce(sum(pairs), 0)"
+    )
+    whole = lookup(steps, busy, "customer_id", "left_anti").repartition(
+        tasks_for(spark, all_pairs - busy_pairs), "customer_id"
+    )
+    busy_tasks = tasks_for(spark, busy_pairs)
+    spread = lookup(steps, busy, "customer_id", "left_semi").repartition(busy_tasks)
     own_pair = ("customer_id", "item_a", "item_b")
+    spread_pairs = meetings(spread, "items", "next_items", longest).select(*own_pair)
     transitions, departures = materialize_all(
         meetings(whole, "items", "next_items")
         .groupBy(*own_pair)
         .count()
-        .union(meetings(spread, "items", "next_items", longest).groupBy(*own_pair).count())
+        .union(group_in_tasks(spread_pairs, busy_tasks, *own_pair).count())
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("step_count"), F.count("*").alias("customers"))
         .where(F.col("step_count") >= min_steps),
