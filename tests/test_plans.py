@@ -142,3 +142,11 @@ def test_transitions_get_more_tasks_for_more_pairs(small_tasks, tmp_path, writte
     assert_matches_definition(found, folder, "next_order_transitions")
     # A customer's hundred pairs fill five tasks.
     assert 5 * customers in fixed_task_counts(written, key)
+
+
+def test_the_master_table_gets_more_tasks_for_more_lines(small_tasks, tmp_path, written):
+    customers = small_tasks.sparkContext.defaultParallelism + 3
+    folder, name = regulars_shop(tmp_path, customers), "customer_master_table"
+    assert_matches_definition(JOBS[name](small_tasks, folder), folder, name)
+    for key in ("product_name", "customer_id"):
+        assert fixed_task_counts(written, key) == {customers}

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillsight.customers.rfm import segment_customers
 from tillsight.functions.dates import days_since, month_label, months_apart
 from tillsight.functions.numbers import MONEY, money_or_zero, money_sum
+from tillsight.operators.grouping import group_in_tasks
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_position, with_running_totals
 from tillsight.quality.cleaning import complete_customers, valid_lines
+from tillsight.session import tasks_for
 from tillsight.sources.star import Star
 from tillsight.storage import materialize
 
@@ -119,15 +121,18 @@ def rfm_net_of_returns(lines: DataFrame, returns: DataFrame, as_of: date) -> Dat
 def master_table(star: Star, as_of: date) -> DataFrame:
     """One wide row per account: segment, value, cohort, favourite category and returns.
 
-    One scan of the sales sums them both by order and by product.
+    One scan of the sales sums them both by order and by product. These sums are nearly as many as
+    the lines, so they get more tasks as the sales grow, not larger ones.
     """
-    by_order, by_product = ["order_id", "order_date"], ["category_id", "product_name"]
-    groups = [["customer_id", *by_order], ["customer_id", *by_product]]
-    totals = materialize(
-        valid_lines(star)
-        .groupingSets(groups, "customer_id", *by_order, *by_product)
-        .agg(money_sum("total_amount").alias("total_amount"))
+    tasks = tasks_for(star.sales.sparkSession, star.sales.count())
+    keys = ("order_id", "order_date", "category_id", "product_name")
+    by_order = "order_id, order_date, NULL, NULL"
+    by_product = "NULL, NULL, category_id, product_name"
+    amounts = valid_lines(star).selectExpr(
+        "customer_id", "total_amount", f"stack(2, {by_order}, {by_product}) AS ({', '.join(keys)})"
     )
+    spend = money_sum("total_amount").alias("total_amount")
+    totals = materialize(group_in_tasks(amounts, tasks, "customer_id", *keys).agg(spend))
     purchases = (
         orders_with_returns(totals.where("order_id IS NOT NULL"), star.returns)
         .groupBy("customer_id")
@@ -142,6 +147,7 @@ def master_table(star: Star, as_of: date) -> DataFrame:
     )
     tastes = (
         totals.where("order_id IS NULL")
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id", "category_id")
         .agg(F.sum("total_amount").alias("spend"), F.collect_list("product_name").alias("names"))
         .groupBy("customer_id")
