@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_shop import odd_shop
 from tests.support import write_tables
@@ -52,3 +54,17 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty_shop"), {})
+
+
+@pytest.fixture
+def scanned(monkeypatch) -> list[Path]:
+    """Gathers the folders that each frame reads when it is stored as Parquet during the test."""
+    folders, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        files = writer._df.inputFiles()
+        folders.extend({Path(unquote(urlparse(file).path)).parent for file in files})
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return folders

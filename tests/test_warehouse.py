@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import shutil
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -23,7 +25,7 @@ from tillsight.customers.jobs import customer_segments, monthly_segment_history
 from tillsight.plans import analysis, reporting
 from tillsight.quality.jobs import clean_sales
 from tillsight.sources.csv_files import read_csv
-from tillsight.sources.schema import SALES, SALES_TABLES, STORES
+from tillsight.sources.schema import SALES, SALES_TABLES, STAR_TABLES, STORES
 from tillsight.warehouse import jobs
 from tillsight.warehouse.catalog import Warehouse, with_rejection
 from tillsight.warehouse.published import Publisher
@@ -87,6 +89,34 @@ def test_a_stopped_warehouse_run_can_be_started_again(spark, odd_folder, tmp_pat
     assert analyst.sql("SELECT * FROM rfm_report(current_date())").count() == rows["rfm_report"]
 
 
+def test_stored_reports_share_their_sums_and_keep_their_rows(
+    sharded, odd_folder, tmp_path, scanned
+):
+    out, loaded = tmp_path / "warehouse", str(tmp_path / "loaded")
+    totals = reporting.sql_reports_run(sharded, odd_folder, str(out), "shared_sums")
+    # Details, orders and products, and one search for hot keys per dimension.
+    assert scanned.count(out / SALES.name) == 3 + 3
+
+    assert_matches_definition(totals, odd_folder, "sql_reports_run")
+    for table in STAR_TABLES:
+        shutil.copytree(out / table.name, table.path(loaded))
+    for name, *_ in totals.collect():
+        assert_matches_definition(sharded.read.parquet(f"{out}/reports/{name}"), loaded, name)
+    for name in ("labelled_rfm", "rfm_report"):
+        spend = pq.read_table(out / "reports" / name)["monetary"].drop_null().to_pylist()
+        assert spend == sorted(spend, reverse=True)
+
+
+def test_the_published_view_follows_sales_loaded_after_the_run(spark, tmp_path):
+    folder = simple_shop(tmp_path / "in", [(1, 1, "a", "2024-01-01", None)])
+    totals = reporting.sql_reports_run(spark, folder, str(tmp_path / "warehouse"), "followed")
+    assert {row[1:] for row in totals.collect()} == {(1, None)}
+    line = spark.sql("VALUES (2, 1, 0, 1, '2024-01-02', 1, 5)")
+    Warehouse.open(spark, "followed").load_table(SALES, line)
+    profile = spark.table("followed.customer_profile")
+    assert values(profile.select("total_orders", "total_spent")) == [(2, 5)]
+
+
 def test_a_stopped_analysis_run_can_be_started_again(spark, odd_folder, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(analysis, "write_summary", stop)

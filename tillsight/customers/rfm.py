Share the sums behind sql_reports_run's reports

Symptom: sql_reports_run passed over the sales twelve times and read every report back after storing it.
Evidence: The event log showed the customer totals and the hot-key search three times each, the named orders twice, and table counts that nothing used.
Fix: Compute each once: customer totals are cached on disk for the run, rankings start from the stored order sequence, control totals are taken while writing, and tables are counted only on request.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 1531 s, shuffle 6.75 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.49 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 6372 -> 5483 s, shuffle 41.16 -> 29.65 GB, spill 1.40 -> 0.41 GB, read 31.14 -> 20.60 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 1610 -> 1525 s, shuffle 8.12 -> 5.77 GB, spill 0.20 -> 0.20 GB, read 5.61 -> 3.75 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -22,19 +22,24 @@ MEASURES = ("recency", "frequency", "monetary")
 _SCORES = ("6 - recency_bin AS r", "frequency_bin AS f", "monetary_bin AS m")
 
 
-def rfm_metrics(lines: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
-    """Each customer's `last_purchase` and `MEASURES`, within each group of `by`.
-
-    Frequency counts distinct orders. `as_of` filters nothing, so recency may be negative.
-    """
+def purchase_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The part of `rfm_metrics` that doesn't depend on the run date."""
     return lines.groupBy(*by, "customer_id").agg(
         F.expr("max(order_date) AS last_purchase"),
-        days_since(F.max("order_date"), as_of).alias("recency"),
         F.expr("count(DISTINCT order_id) AS frequency"),
         money_sum("total_amount").alias("monetary"),
     )
 
 
+def rfm_metrics(lines: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+    """Each customer's `last_purchase` and `MEASURES`, within each group of `by`.
+
+    Frequency counts distinct orders. `as_of` filters nothing, so recency may be negative.
+    """
+    totals = purchase_totals(lines, by).withColumn("recency", days_since("last_purchase", as_of))
+    return totals.select(*by, "customer_id", "last_purchase", *MEASURES)
+
+
 def clean_rfm(star: Star, as_of: date, *details: str, by: Sequence[str] = ()) -> DataFrame:
     """The `MEASURES` over the clean lines, with the named customer details."""
     rfm = clean_summary(star, lambda lines: rfm_metrics(lines, as_of, by), *details)

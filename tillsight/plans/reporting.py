@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.customers.rfm import rfm_metrics
+from tillsight.customers.rfm import purchase_totals, rfm_metrics
 from tillsight.defaults import RUN_DATE
 from tillsight.functions.numbers import WIDE_MONEY
 from tillsight.sources.schema import STAR_TABLES
 from tillsight.sources.star import Star, check_inputs
-from tillsight.storage import concurrently, materialize, save
+from tillsight.storage import cached, concurrently, save
 from tillsight.warehouse import reports
 from tillsight.warehouse.catalog import Warehouse
 from tillsight.warehouse.published import Publisher
 
+# Each report, and the column whose total reconciles it with the others.
+_AMOUNTS = {
+    "order_details": "total_amount",
+    "rfm_raw": "monetary",
+    "customer_profile_view": "total_spent",
+    "customer_rankings": "total_spent",
+    "order_sequence": "total_amount",
+    "labelled_rfm": "monetary",
+    "top_product_per_category": "total_revenue",
+    "rfm_report": "monetary",
+}
+
 
 def sql_reports_run(
     spark: SparkSession,
@@ -37,30 +50,38 @@ def sql_reports_run(
     warehouse.rebuild(Star.from_folder(spark, data_dir))
     star, publisher = warehouse.star(), Publisher.in_warehouse(warehouse)
     publisher.live_profile_view()
-    measures = materialize(rfm_metrics(star.sales, as_of))
+    written = {name: Observation() for name in _AMOUNTS}
+
+    def store(name: str, report: DataFrame) -> DataFrame:
+        totals = F.count("*").alias("rows"), F.sum(_AMOUNTS[name]).alias("amount")
+        return save(report.observe(written[name], *totals), f"{warehouse.location}/reports/{name}")
+
+    def store_sequence_and_rankings() -> None:
+        orders = store("order_sequence", reports.order_sequence(star))
+        store("customer_rankings", reports.customer_rankings(star, orders))
 
-    # Each report, and the column whose total reconciles it with the others.
-    standing = {
-        "order_details": (partial(reports.order_details, star), "total_amount"),
-        "rfm_raw": (lambda: measures, "monetary"),
-        "customer_profile_view": (partial(publisher.profile_view, as_of), "total_spent"),
-        "customer_rankings": (partial(reports.customer_rankings, star), "total_spent"),
-        "order_sequence": (partial(reports.order_sequence, star), "total_amount"),
-        "labelled_rfm": (partial(reports.labelled_rfm, measures, star.customers), "monetary"),
-        "top_product_per_category": (
-            partial(reports.top_product_per_category, star),
-            "total_revenue",
-        ),
-        "rfm_report": (partial(publisher.rfm_report, as_of), "monetary"),
-    }
+    # Planning this join first finds the busy accounts once, instead of once in each thread.
+    details = reports.order_details(star)
+    # The measures, their bands, the view and the function all start from these totals.
+    with cached(purchase_totals(star.sales)):
+        measures = rfm_metrics(star.sales, as_of)
+        steps = [
+            store_sequence_and_rankings,
+            lambda: store("order_details", details),
+            lambda: store("rfm_raw", measures),
+            lambda: store("customer_profile_view", publisher.profile_view(as_of)),
+            lambda: store("labelled_rfm", reports.labelled_rfm(measures, star.customers)),
+            lambda: store("top_product_per_category", reports.top_product_per_category(star)),
+            lambda: store("rfm_report", publisher.rfm_report(as_of)),
+        ]
+        concurrently(spark, steps)
+    totals = [_control_total(name, **observed.get) for name, observed in written.items()]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*totals)))
 
-    def store(name: str) -> DataFrame:
-        build, amount = standing[name]
-        return save(build(), f"{warehouse.location}/reports/{name}").selectExpr(
-            f"'{name}' AS report",
-            "count(*) AS row_count",
-            f"CAST(sum({amount}) AS {WIDE_MONEY}) AS amount_total",
-        )
 
-    totals = concurrently(spark, [partial(store, name) for name in standing])
-    return materialize(reduce(DataFrame.union, totals))
+def _control_total(report: str, rows: int, amount: Decimal | None) -> Column:
+    return F.struct(
+        F.lit(report).alias("report"),
+        F.lit(rows).cast("bigint").alias("row_count"),
+        F.lit(amount).cast(WIDE_MONEY).alias("amount_total"),
+    )

@@ -1,6 +1,7 @@
 """Intermediate tables and default outputs, kept in the folder that the cluster shares.
 
-Nothing here lives on an executor, so losing one never loses a result.
+Only `cached` rows live on an executor, and Spark can compute those again, so losing one never loses
+a result.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import cache, partial
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +103,21 @@ def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[DataFrame, *t
     return table, *[values[name] for name in named]
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute `df` once for all plans in the block that contain it, on the executors' disks.
+
+    Unlike a scratch table, it keeps its partitioning, and stored views and functions use it too.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Readers that start together could otherwise each compute it.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove it afterwards, as endless jobs must."""

@@ -13,14 +13,7 @@ from tillsight.operators.joins import lookup
 from tillsight.quality.audits import key_violations
 from tillsight.sources.schema import STAR_TABLES, Table
 from tillsight.sources.star import Star, qualified
-from tillsight.storage import (
-    concurrently,
-    make_folder,
-    materialize,
-    materialize_measured,
-    output_folder,
-    save,
-)
+from tillsight.storage import concurrently, make_folder, materialize_measured, output_folder, save
 
 PROFILE_VIEW = "customer_profile"
 LIVE_VIEW = "live_customer_profile"
@@ -67,11 +60,12 @@ class Warehouse:
     def rebuild(self, source: Star) -> DataFrame:
         """Create the six tables anew and load them; returns one row of counts per table.
 
-        Rows that break a key or a text limit are kept under `<location>/rejected`.
+        Rows that break a key or a text limit are kept under `<location>/rejected`. The stored
+        tables are counted when the result is read.
         """
         self.create_star_schema()
         loads = [partial(self._reload, table, source.scan_table(table)) for table in STAR_TABLES]
-        return materialize(reduce(DataFrame.union, concurrently(self.spark, loads)))
+        return reduce(DataFrame.union, concurrently(self.spark, loads))
 
     def create_star_schema(self) -> None:
         """Drop the profile views and the six tables, and create the tables again, empty."""

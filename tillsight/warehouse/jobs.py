@@ -10,7 +10,7 @@ from tillsight.customers.rfm import rfm_metrics
 from tillsight.defaults import RUN_DATE
 from tillsight.sources.schema import SALES, SALES_FEED
 from tillsight.sources.star import Star
-from tillsight.storage import output_folder
+from tillsight.storage import materialize, output_folder
 from tillsight.warehouse import reports
 from tillsight.warehouse.catalog import Warehouse
 from tillsight.warehouse.feeds import FeedLoader
@@ -24,7 +24,8 @@ def star_schema_load(
 
     One row per table. A row that breaks a key or a text limit is set aside whole, never cut short.
     """
-    return Warehouse.open(spark, database, output_dir).rebuild(Star.from_folder(spark, data_dir))
+    warehouse = Warehouse.open(spark, database, output_dir)
+    return materialize(warehouse.rebuild(Star.from_folder(spark, data_dir)))
 
 
 def sales_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

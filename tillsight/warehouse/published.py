@@ -18,11 +18,12 @@ from tillsight.warehouse.catalog import LIVE_VIEW, PROFILE_VIEW, Warehouse
 
 RFM_FUNCTION = "rfm_report"
 
+# This has the plan of `purchase_totals`, so Spark reads those instead while they are cached.
 _PURCHASES = """
     SELECT customer_id,
            max(order_date) AS last_purchase,
            count(DISTINCT order_id) AS frequency,
-           sum(total_amount) AS monetary
+           CAST(sum(total_amount) AS DECIMAL(20,2)) AS monetary
     FROM {sales}
     GROUP BY customer_id"""
 

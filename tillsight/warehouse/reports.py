@@ -35,24 +35,25 @@ def sales_with_customer(rows: DataFrame, star: Star) -> DataFrame:
     return lookup(rows, names, "customer_id", skewed_like=star.sales)
 
 
-def spend_by_name(star: Star) -> DataFrame:
-    """`total_spent` and `total_orders` per customer name, so namesakes merge."""
-    orders = star.sales.groupBy("customer_id", "order_id").agg(
-        money_sum("total_amount").alias("total_amount")
-    )
-    return (
-        sales_with_customer(orders, star)
-        .groupBy("customer_name")
-        .agg(
-            money_sum("total_amount").alias("total_spent"),
-            F.count_distinct("order_id").alias("total_orders"),
+def spend_by_name(star: Star, named_orders: DataFrame | None = None) -> DataFrame:
+    """`total_spent` and `total_orders` per customer name, so namesakes merge.
+
+    Passing the star's stored `order_sequence` as `named_orders` saves summing and joining again.
+    """
+    if named_orders is None:
+        orders = star.sales.groupBy("customer_id", "order_id").agg(
+            money_sum("total_amount").alias("total_amount")
         )
+        named_orders = sales_with_customer(orders, star)
+    return named_orders.groupBy("customer_name").agg(
+        money_sum("total_amount").alias("total_spent"),
+        F.count_distinct("order_id").alias("total_orders"),
     )
 
 
-def customer_rankings(star: Star) -> DataFrame:
+def customer_rankings(star: Star, named_orders: DataFrame | None = None) -> DataFrame:
     """Every customer name's rank by spend, with and without gaps, and by number of orders."""
-    totals = materialize(spend_by_name(star))
+    totals = materialize(spend_by_name(star, named_orders))
     return with_ranks(
         totals,
         ranks={"spend_rank": "total_spent", "frequency_rank": "total_orders"},
