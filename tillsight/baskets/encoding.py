@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import cooccurrence
 from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import with_position
-from tillsight.quality.cleaning import clean_lines
+from tillsight.quality.cleaning import clean_lines, complete_products
 from tillsight.sources.star import Star
 from tillsight.storage import materialize_all, materialize_measured
 
@@ -78,9 +78,18 @@ class Baskets:
         return cls(*measured, Catalogue(products))
 
     @classmethod
-    def of_orders(cls, star: Star) -> Baskets:
-        """One basket per order with a clean line."""
-        lines = clean_lines(star, "order_id", "product_name")
+    def of_orders(cls, star: Star, orders: DataFrame | None = None) -> Baskets:
+        """One basket per order with a clean line.
+
+        `orders`, the valid lines' stored `product_ids` per customer and order, are read in place
+        of those lines.
+        """
+        if orders is None:
+            lines = clean_lines(star, "order_id", "product_name")
+        else:
+            clean = clean_lines(star, "order_id", "product_ids", valid=orders)
+            held = clean.selectExpr("order_id", "explode(product_ids) AS product_id")
+            lines = lookup(held, complete_products(star), "product_id", skewed_like=star.sales)
         return cls.store(item_sets(lines, "order_id"), star.products)
 
     def item_counts(self, by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,27 +23,38 @@ MEASURES = ("recency", "frequency", "monetary")
 _SCORES = ("6 - recency_bin AS r", "frequency_bin AS f", "monetary_bin AS m")
 
 
-def purchase_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def purchase_totals(lines: DataFrame, by: Sequence[str] = (), per_order: bool = False) -> DataFrame:
     """The part of `rfm_metrics` that doesn't depend on the run date."""
+    count = F.count if per_order else F.count_distinct
     return lines.groupBy(*by, "customer_id").agg(
         F.expr("max(order_date) AS last_purchase"),
-        F.expr("count(DISTINCT order_id) AS frequency"),
+        count("order_id").alias("frequency"),
         money_sum("total_amount").alias("monetary"),
     )
 
 
-def rfm_metrics(lines: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+def rfm_metrics(
+    lines: DataFrame, as_of: date, by: Sequence[str] = (), per_order: bool = False
+) -> DataFrame:
     """Each customer's `last_purchase` and `MEASURES`, within each group of `by`.
 
     Frequency counts distinct orders. `as_of` filters nothing, so recency may be negative.
+    `per_order` says that no customer's order has two rows, which saves a shuffle.
     """
-    totals = purchase_totals(lines, by).withColumn("recency", days_since("last_purchase", as_of))
+    recency = days_since("last_purchase", as_of)
+    totals = purchase_totals(lines, by, per_order).withColumn("recency", recency)
     return totals.select(*by, "customer_id", "last_purchase", *MEASURES)
 
 
-def clean_rfm(star: Star, as_of: date, *details: str, by: Sequence[str] = ()) -> DataFrame:
-    """The `MEASURES` over the clean lines, with the named customer details."""
-    rfm = clean_summary(star, lambda lines: rfm_metrics(lines, as_of, by), *details)
+def clean_rfm(
+    star: Star, as_of: date, *details: str, by: Sequence[str] = (), orders: DataFrame | None = None
+) -> DataFrame:
+    """The `MEASURES` over the clean lines, with the named customer details.
+
+    `orders`, stored `order_totals` of the star's valid lines, are read in place of those.
+    """
+    measure = partial(rfm_metrics, as_of=as_of, by=by, per_order=orders is not None)
+    rfm = clean_summary(star, measure, *details, valid=orders)
     return rfm.select(*by, "customer_id", *MEASURES, *details)
 
 

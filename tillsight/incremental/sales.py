@@ -49,5 +49,9 @@ class StoredSales:
         """The lines that the table started with."""
         return self._read().where("feed_id IS NULL").drop("feed_id")
 
+    def appended(self) -> DataFrame:
+        """The lines that the feed has added."""
+        return self._read().where("feed_id IS NOT NULL").drop("feed_id")
+
     def _read(self) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(self._path)

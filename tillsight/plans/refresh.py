@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.baskets.encoding import Baskets
 from tillsight.baskets.rules import export_rules
@@ -13,7 +14,8 @@ from tillsight.customers.rfm import clean_rfm, rfm_scores, segment_customers
 from tillsight.defaults import MIN_LIFT, MIN_SUPPORT, REFRESH_DATE, RUN_DATE
 from tillsight.incremental.accounts import CustomerDimension
 from tillsight.incremental.sales import StoredSales
-from tillsight.quality.cleaning import CUSTOMER_DETAILS, clean_summary
+from tillsight.quality.cleaning import CUSTOMER_DETAILS, clean_summary, valid_lines
+from tillsight.session import small_splits
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.schema import CUSTOMER_FEED, SALES_FEED, SALES_TABLES
 from tillsight.sources.star import Star, check_inputs
@@ -57,28 +59,60 @@ def warehouse_refresh_run(
         fixed = {"dim_products": source.products, "dim_store": source.stores}
         return Star.from_frames(dim_customers=accounts, fact_sales=lines, **fixed)
 
-    star = star_of(*concurrently(spark, [merge_accounts, append_lines]))
-    original = star_of(dimension.accounts.read_batch(0), sales.original())
+    # Gathering the orders sorts each split of the stored sales.
+    with small_splits(spark):
+        star = star_of(*concurrently(spark, [merge_accounts, append_lines]))
+        original = star_of(dimension.accounts.read_batch(0), sales.original())
+        orders = materialize(_valid_orders(star, original.sales, sales.appended()))
+
+    def score_original() -> DataFrame:
+        totals = orders.where("old_date IS NOT NULL").selectExpr(
+            "customer_id", "order_id", "old_date AS order_date", "old_amount AS total_amount"
+        )
+        return rfm_scores(clean_rfm(original, compared_with, orders=totals))
 
     def export_segments() -> DataFrame:
-        segments = segment_customers(clean_rfm(star, as_of, *CUSTOMER_DETAILS))
+        totals = orders.withColumn("order_date", F.array_max("days"))
+        segments = segment_customers(clean_rfm(star, as_of, *CUSTOMER_DETAILS, orders=totals))
         write_csv(segments, f"{folder}/customer_segments")
         return segments
 
     def export_retention() -> None:
-        matrix = retention_matrix(clean_summary(star, monthly_activity))
+        # The matrix counts buyers, so it needs no amount per day.
+        days = orders.selectExpr("customer_id", "explode(days) order_date", "NULL total_amount")
+        matrix = retention_matrix(clean_summary(star, monthly_activity, valid=days))
         write_csv(matrix, f"{folder}/retention_matrix")
 
     steps = [
-        lambda: rfm_scores(clean_rfm(original, compared_with)),
+        score_original,
         export_segments,
         export_retention,
-        lambda: export_rules(Baskets.of_orders(star), folder, min_support, min_lift),
+        lambda: export_rules(Baskets.of_orders(star, orders), folder, min_support, min_lift),
     ]
     before, after, *_ = concurrently(spark, steps)
     return _segment_changes(before, after)
 
 
+def _valid_orders(star: Star, old: DataFrame, fed: DataFrame) -> DataFrame:
+    """All that both scorings, the cohorts and the baskets need, in one row per customer and order.
+
+    `old_date` and `old_amount` leave out the fed lines. Customers aren't checked yet, since the
+    merge may have changed whose lines are clean.
+    """
+    lines = old.selectExpr("*", "true AS is_old").union(fed.selectExpr("*", "false"))
+    return (
+        valid_lines(star, lines)
+        .groupBy("customer_id", "order_id")
+        .agg(
+            F.expr("collect_set(product_id) AS product_ids"),
+            F.expr("collect_set(order_date) AS days"),
+            F.expr("sum(total_amount) AS total_amount"),
+            F.expr("max(if(is_old, order_date, NULL)) AS old_date"),
+            F.expr("sum(if(is_old, total_amount, NULL)) AS old_amount"),
+        )
+    )
+
+
 def _segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     previous = before.selectExpr(
         "customer_id", "segment AS previous_segment", "monetary AS previous_monetary"

@@ -73,30 +73,41 @@ def clean(enriched: DataFrame) -> DataFrame:
 
 
 def clean_lines(
-    star: Star, *columns: str, lines: DataFrame | None = None, tasks: int | None = None
+    star: Star,
+    *columns: str,
+    lines: DataFrame | None = None,
+    tasks: int | None = None,
+    valid: DataFrame | None = None,
 ) -> DataFrame:
     """The named columns of the clean lines; those of `fact_sales` may be named too.
 
     `lines`, a batch or a stream, is cleaned in place of the star's own sales. If joining the
     customers takes a shuffle, `tasks` sets its number of tasks.
+
+    Given `valid`, a stored rollup of `valid_lines`, only its rows' customers are left to check.
     """
     details = [column for column in columns if column in CUSTOMER_DETAILS]
     customers = complete_customers(star).select("customer_id", *details)
-    valid = valid_lines(star, lines)
-    joined = lookup(valid, customers, "customer_id", skewed_like=star.sales, tasks=tasks)
+    rows, skewed_like = (valid_lines(star, lines), star.sales) if valid is None else (valid, valid)
+    joined = lookup(rows, customers, "customer_id", skewed_like=skewed_like, tasks=tasks)
     return joined.select(*columns)
 
 
 def clean_summary(
-    star: Star, summarize: Callable[[DataFrame], DataFrame], *details: str
+    star: Star,
+    summarize: Callable[[DataFrame], DataFrame],
+    *details: str,
+    valid: DataFrame | None = None,
 ) -> DataFrame:
     """A summary of the clean lines that keeps `customer_id`, with the named customer details.
 
     Cleaning keeps or drops a customer as a whole, so the one large dimension is joined to the
     summary instead of to every line. The summary must have few rows per customer.
+
+    `valid`, a stored rollup of `valid_lines`, is summarized in their place.
     """
     customers = complete_customers(star).select("customer_id", *details)
-    return summarize(valid_lines(star)).join(customers, "customer_id")
+    return summarize(valid_lines(star) if valid is None else valid).join(customers, "customer_id")
 
 
 def clean_amounts(star: Star, *columns: str) -> DataFrame:
@@ -127,10 +138,7 @@ def valid_lines(star: Star, lines: DataFrame | None = None) -> DataFrame:
     valid = positive_sales(star.sales if lines is None else lines).where(
         "order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL"
     )
-    for dimension in (
-        _filled(star.products, "product_id", "product_name", "category_id"),
-        _filled(star.stores, "store_id", "store_city"),
-    ):
+    for dimension in (complete_products(star), _filled(star.stores, "store_id", "store_city")):
         valid = lookup(valid, dimension, dimension.columns[0], skewed_like=star.sales)
     return valid
 
@@ -140,6 +148,11 @@ def complete_customers(star: Star) -> DataFrame:
     return _filled(star.customers, "customer_id", *CUSTOMER_DETAILS)
 
 
+def complete_products(star: Star) -> DataFrame:
+    """The products whose lines can be clean."""
+    return _filled(star.products, "product_id", "product_name", "category_id")
+
+
 def _filled(dimension: DataFrame, *columns: str) -> DataFrame:
     present = " AND ".join(f"{column} IS NOT NULL" for column in columns)
     return dimension.where(present).selectExpr(*columns)

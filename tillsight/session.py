@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give the block's scan tasks no more bytes than a shuffle task, for scans that sort.
+
+    Parquet files that are written in the block can be split as finely.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    split, row_group = "spark.sql.files.maxPartitionBytes", "parquet.block.size"
+    limits = map(spark.conf.get, [split, "spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+    size = min(map(as_bytes, limits))
+    previous = {key: spark.conf.get(key, None) for key in (split, row_group)}
+    try:
+        for key in previous:
+            spark.conf.set(key, size)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to use every core, and to give each `spark.tillsight.taskRows` rows at most.
 
