@@ -128,6 +128,24 @@ def test_transitions_are_the_same_whichever_customers_are_spread(spark, odd_fold
     assert_matches_definition(found, odd_folder, "next_order_transitions")
 
 
+@pytest.mark.parametrize("session", ["spark", "sharded"])
+def test_baskets_keep_odd_names_and_repeated_ids(request, tmp_path, session):
+    # These names are made up. UTF-16 would sort the last two the other way round.
+    names = ["b", None, "", "B", "b ", "b", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}"]
+    products = [(n, name, 1, 1) for n, name in enumerate(names)]
+    products += [(0, "b", 1, 1), (3, "second name", 1, 1), (4, "a", None, 1)]
+    sales = [
+        (order, buyer, product, 1, "2024-01-01", 1, 1)
+        for order, buyer in [(1, 1), (1, 2), (2, 2), (2, 3), (3, None), (4, 9)]
+        for product in (None, *range(order - 1, 10))
+    ]
+    accounts = [(n, "Ann", None if n == 3 else "Port", "North", None) for n in (1, 2, 2, 3)]
+    tables = {"fact_sales": sales, "dim_products": products, "dim_customers": accounts}
+    folder = simple_shop(tmp_path, [], **tables)
+    baskets = jobs.order_baskets(request.getfixturevalue(session), folder)
+    assert_matches_definition(baskets, folder, "order_baskets")
+
+
 def test_matrix_decodes_to_the_baskets_with_its_stored_columns(spark, odd_folder, tmp_path):
     matrix = jobs.basket_matrix(spark, odd_folder, str(tmp_path))
     names = dict(spark.read.parquet(str(tmp_path / "basket_matrix_columns")).collect())

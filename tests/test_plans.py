@@ -106,6 +106,17 @@ def test_small_dimensions_are_joined_without_shuffling_the_lines(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_baskets_are_joined_and_gathered_without_their_text(spark, odd_folder):
+    plan = JOBS["order_baskets"](spark, odd_folder)._jdf.queryExecution().optimizedPlan()
+    steps = []
+    while plan.children().nonEmpty():
+        if plan.nodeName() in ("Join", "Aggregate"):
+            steps.append(plan.schema().catalogString())
+        plan = plan.children().head()
+    assert len(steps) == 4
+    assert not [columns for columns in steps if "string" in columns]
+
+
 def test_a_sample_per_segment_is_limited_before_the_shuffle(spark, odd_folder):
     plan = physical_plan(JOBS["segment_scatter_sample"](spark, odd_folder))
     assert "row_number(), 200, Partial" in plan

Shuffle numbers instead of product names in order_baskets

Symptom: order_baskets shuffled 201 MB for about 50 MB of input.
Evidence: Product names crossed both shuffles as text: 96 MB into the customer join and 102 MB into the grouping by order.
Fix: When the catalogue is within the broadcast limit, carry each name as its place among the sorted names and spell it out in the finished basket; the join's smaller partitions are not merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 433 s, shuffle 2.07 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 445 -> 84 MB; at 6 GB of input CPU 1421 -> 1416 s, shuffle 12.36 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 411 -> 306 MB; with hot keys, at 1 GB of input CPU 461 -> 435 s, shuffle 2.20 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 445 -> 84 MB.

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import cooccurrence
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.operators.ordering import with_position
 from tillsight.quality.cleaning import clean_lines, complete_products
+from tillsight.session import shuffle_partitions
 from tillsight.sources.star import Star
 from tillsight.storage import materialize_all, materialize_measured
 
@@ -127,6 +128,34 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_baskets(star: Star) -> DataFrame:
+    """`order_baskets` of the clean lines.
+
+    If the catalogue is within the broadcast limit, each name crosses the shuffles as its place
+    among the sorted names, and is spelled out only in the finished baskets.
+    """
+    products = complete_products(star)
+    if not fits_broadcast(products):
+        return order_baskets(clean_lines(star, "order_id", "product_name"))
+
+    place = F.dense_rank().over(Window.orderBy("product_name"))
+    numbered = Star.from_frames(
+        fact_sales=star.sales,
+        dim_customers=star.customers,
+        dim_store=star.stores,
+        dim_products=products.withColumn("product_name", place),
+    )
+    # Spark would merge the smaller partitions, and so give each task more lines to sort.
+    tasks = shuffle_partitions(star.sales.sparkSession)
+    names = products.selectExpr("sort_array(collect_set(product_name))").scalar()
+    return (
+        order_baskets(clean_lines(numbered, "order_id", "product_name", tasks=tasks))
+        .withColumn("names", names)
+        .withColumn("items", F.expr("transform(items, place -> element_at(names, place))"))
+        .drop("names")
+    )
+
+
 def matrix_columns(baskets: Baskets) -> DataFrame:
     """The baskets' product names with their `column_number`, from 0 in code point order."""
     names = baskets.catalogue.names.join(baskets.item_counts(), "item", "left_semi")

@@ -21,7 +21,7 @@ from tillsight.storage import materialize, output_folder, save
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn order lines into one basket of product names per order."""
     star = Star.from_folder(spark, data_dir)
-    return encoding.order_baskets(clean_lines(star, "order_id", "product_name"))
+    return encoding.clean_baskets(star)
 
 
 def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
